@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # (space, tab, CR, LF and the other control characters).
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# Java regular expressions: ``\z`` is the very end of the text (``$`` would
+# also match before a final line break).
+_INTEGER = r"^[+-]?[0-9]+\z"
+_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -32,7 +34,7 @@ def split_fields(text: Column | str, separator: str) -> Column:
     """
     text = col_of(text)
     sep = re.escape(separator)
-    stripped = F.regexp_replace(text, f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(text, f"(?:{sep})+\\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when((F.length(text) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))

@@ -40,9 +40,9 @@ ORDER_ITEM_COLUMNS = ["file_name", "line_no", "order_id", "product_name", "price
 ORDER_SHIPPING_COLUMNS = ["file_name", "line_no", "order_id", "order_date", "address"]
 
 # Access-log time: dd/MM/yyyy:HH:mm:ss, two digits each except the year.
-ACCESS_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ACCESS_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # Order time: yyyy-MM-dd HH:mm:ss local time.
-ORDER_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ORDER_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 ORDER_ZONE = "+08:00"
 
 
@@ -58,9 +58,30 @@ def _trimmed(fields: Column, index: int) -> Column:
     return trim_control(field(fields, index))
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Compute each column once, even under later filters on the columns.
+
+    A filter such as ``reject_reason IS NULL`` would otherwise be pushed
+    below the projection with every parsing expression inlined into it, and
+    the parse would run twice per row. Passing the row through a one-element
+    ``inline`` keeps filters on parsed columns above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def _with_fields(df: DataFrame, text: Column, separator: str) -> DataFrame:
+    """Add the split fields ``_f`` in a projection of their own.
+
+    Splitting is not cheap, so the optimizer keeps this projection apart
+    and each line is split once, not once per field read from it.
+    """
+    return df.withColumn("_f", split_fields(text, separator))
+
+
 def parse_user_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Comma-separated ``user,item,category,behavior,epoch_seconds,session``."""
-    f = split_fields(F.col(line_col), ",")
+    lines = _with_fields(lines, F.col(line_col), ",")
+    f = F.col("_f")
     parsed = lines.select(
         "file_name", "line_no", F.col(line_col).alias("raw"),
         F.size(f).alias("_n"),
@@ -79,7 +100,7 @@ def parse_user_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_secs").isNull(), "time is not a 64-bit integer"),
         (F.col("ts").isNull(), "time out of range"),
     )
-    return parsed.withColumn(REASON, reason).drop("_n", "_secs")
+    return settled(parsed.withColumn(REASON, reason).drop("_n", "_secs"))
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -87,7 +108,8 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     A doubled space yields an empty field, which shifts later fields.
     """
-    f = split_fields(F.col(line_col), " ")
+    lines = _with_fields(lines, F.col(line_col), " ")
+    f = F.col("_f")
     time_text = _trimmed(f, 3)
     parsed = lines.select(
         "file_name", "line_no", F.col(line_col).alias("raw"),
@@ -102,12 +124,13 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_n") < 7, "fewer than 7 fields"),
         (F.col("ts").isNull(), "time is not a valid dd/MM/yyyy:HH:mm:ss"),
     )
-    return parsed.withColumn(REASON, reason).drop("_n")
+    return settled(parsed.withColumn(REASON, reason).drop("_n"))
 
 
 def parse_ad_clicks(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Comma-separated ``user,ad,province,city,epoch_seconds``."""
-    f = split_fields(F.col(line_col), ",")
+    lines = _with_fields(lines, F.col(line_col), ",")
+    f = F.col("_f")
     parsed = lines.select(
         "file_name", "line_no", F.col(line_col).alias("raw"),
         F.size(f).alias("_n"),
@@ -124,12 +147,13 @@ def parse_ad_clicks(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_secs").isNull(), "time is not a 64-bit integer"),
         (F.col("ts").isNull(), "time out of range"),
     )
-    return parsed.withColumn(REASON, reason).drop("_n", "_secs")
+    return settled(parsed.withColumn(REASON, reason).drop("_n", "_secs"))
 
 
 def parse_logins(log: DataFrame, line_col: str = "line") -> DataFrame:
     """Shipped login lines ``user,ip,outcome,epoch_seconds`` with their envelope."""
-    f = split_fields(F.col(line_col), ",")
+    log = _with_fields(log, F.col(line_col), ",")
+    f = F.col("_f")
     parsed = log.select(
         "received_at", "host", F.col(line_col).alias("raw"),
         F.size(f).alias("_n"),
@@ -144,12 +168,13 @@ def parse_logins(log: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_secs").isNull(), "time is not a 64-bit integer"),
         (F.col("ts").isNull(), "time out of range"),
     )
-    return parsed.withColumn(REASON, reason).drop("_n", "_secs")
+    return settled(parsed.withColumn(REASON, reason).drop("_n", "_secs"))
 
 
 def parse_order_amounts(lines: DataFrame, line_col: str = "line", zone: str = ORDER_ZONE) -> DataFrame:
     """Tab-separated order lines: field 1 is the amount, field 6 the local time."""
-    f = split_fields(F.col(line_col), "\t")
+    lines = _with_fields(lines, F.col(line_col), "\t")
+    f = F.col("_f")
     time_text = _trimmed(f, 6)
     ts = parse_datetime(time_text, ORDER_TIME_PATTERN, (1, 2, 3, 4, 5, 6), zone)
     parsed = lines.select(
@@ -164,13 +189,14 @@ def parse_order_amounts(lines: DataFrame, line_col: str = "line", zone: str = OR
         (F.col("amount").isNull(), "amount is not a decimal with up to 2 places"),
         (F.col("ts").isNull(), "time is not a valid yyyy-MM-dd HH:mm:ss"),
     )
-    return parsed.withColumn(REASON, reason).drop("_n")
+    return settled(parsed.withColumn(REASON, reason).drop("_n"))
 
 
 def parse_order_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Untrimmed ``order_id,product_name,price``; an empty line is an all-null item."""
     text = F.col(line_col)
-    f = split_fields(text, ",")
+    lines = _with_fields(lines, text, ",")
+    f = F.col("_f")
     empty = text == ""
     parsed = lines.select(
         "file_name", "line_no", text.alias("raw"), empty.alias("_empty"),
@@ -184,15 +210,16 @@ def parse_order_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("order_id").isNull(), "order_id is not a 64-bit integer"),
         (F.col("price").isNull(), "price is not a decimal with up to 2 places"),
     ))
-    return (parsed.withColumn(REASON, reason)
-            .withColumn("product_name", F.when(~F.col("_empty"), F.col("product_name")))
-            .drop("_n", "_empty"))
+    return settled(parsed.withColumn(REASON, reason)
+                   .withColumn("product_name", F.when(~F.col("_empty"), F.col("product_name")))
+                   .drop("_n", "_empty"))
 
 
 def parse_order_shipping(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Untrimmed ``order_id,order_date,address``; an empty line is an all-null record."""
     text = F.col(line_col)
-    f = split_fields(text, ",")
+    lines = _with_fields(lines, text, ",")
+    f = F.col("_f")
     empty = text == ""
     parsed = lines.select(
         "file_name", "line_no", text.alias("raw"), empty.alias("_empty"),
@@ -205,10 +232,10 @@ def parse_order_shipping(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_n") < 3, "fewer than 3 fields"),
         (F.col("order_id").isNull(), "order_id is not a 64-bit integer"),
     ))
-    return (parsed.withColumn(REASON, reason)
-            .withColumn("order_date", F.when(~F.col("_empty"), F.col("order_date")))
-            .withColumn("address", F.when(~F.col("_empty"), F.col("address")))
-            .drop("_n", "_empty"))
+    return settled(parsed.withColumn(REASON, reason)
+                   .withColumn("order_date", F.when(~F.col("_empty"), F.col("order_date")))
+                   .withColumn("address", F.when(~F.col("_empty"), F.col("address")))
+                   .drop("_n", "_empty"))
 
 
 def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
