@@ -1,0 +1,137 @@
+"""Keyed state kept across micro-batches with ``applyInPandasWithState``.
+
+Each function groups a stream by its key and hands every key's new rows
+(one micro-batch at a time, as Arrow batches) to a small pandas function
+together with that key's state. Rows are sorted within the micro-batch;
+micro-batches are taken in arrival order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventflow.operators.fraud import ALERT, CLICK_CAP, DROP, PASS
+from eventflow.operators.logins import FAIL, LOGIN_MESSAGE, WITHIN_SECONDS
+
+MICROS_PER_DAY = 86_400_000_000
+
+RUNNING_SUM_SCHEMA = "seq long, key long, running_sum long"
+TAGGED_CLICK_SCHEMA = ("file_name string, line_no long, user_id long, ad_id long, province string, "
+                       "ts timestamp, day date, click_no long, status string")
+WARNING_SCHEMA = "user_id long, first_fail_time long, last_fail_time long, message string"
+
+
+def running_sum_stream(values: DataFrame, key: str = "key", order_col: str = "seq",
+                       value_col: str = "value") -> DataFrame:
+    """Per row, the key's sum of non-null values so far; the sum is the key's state."""
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order_col, kind="stable")
+        before = state.get[0] if state.exists else 0
+        sums = before + rows[value_col].fillna(0).astype("int64").cumsum()
+        state.update((int(sums.iloc[-1]),))
+        yield pd.DataFrame({"seq": rows[order_col].astype("int64"), "key": k[0], "running_sum": sums})
+
+    return values.groupBy(key).applyInPandasWithState(
+        step, RUNNING_SUM_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
+
+
+def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
+    """Tags clicks pass, alert or drop with per-user-and-ad daily counts in state.
+
+    ``clicks`` must carry a watermark on ``ts``. The state holds the count of
+    every UTC day still open for the key and is cleared once the watermark
+    passes the end of the latest counted day.
+    """
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.sort_values(["ts", "file_name", "line_no"], kind="stable")
+        days, counts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        per_day = dict(zip(days, counts))
+        micros = rows["ts"].astype("datetime64[us]").astype("int64")
+        day_numbers = (micros // MICROS_PER_DAY).astype("int64")
+        click_no = []
+        for day in day_numbers:
+            per_day[int(day)] = per_day.get(int(day), 0) + 1
+            click_no.append(per_day[int(day)])
+        watermark_day = state.getCurrentWatermarkMs() * 1000 // MICROS_PER_DAY
+        per_day = {d: c for d, c in per_day.items() if d >= watermark_day}
+        state.update((list(per_day), [per_day[d] for d in per_day]))
+        latest = max(per_day) if per_day else watermark_day
+        state.setTimeoutTimestamp((latest + 1) * MICROS_PER_DAY // 1000 + 1)
+        numbers = pd.Series(click_no, index=rows.index, dtype="int64")
+        status = numbers.map(lambda n: PASS if n <= cap else (ALERT if n == cap + 1 else DROP))
+        yield pd.DataFrame({
+            "file_name": rows["file_name"], "line_no": rows["line_no"], "user_id": k[0], "ad_id": k[1],
+            "province": rows["province"], "ts": rows["ts"],
+            "day": pd.to_datetime(day_numbers * MICROS_PER_DAY, unit="us").dt.date,
+            "click_no": numbers, "status": status,
+        })
+
+    return clicks.groupBy("user_id", "ad_id").applyInPandasWithState(
+        step, TAGGED_CLICK_SCHEMA, "days array<long>, counts array<long>", "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def login_failure_stream(events: DataFrame, within_seconds: int = WITHIN_SECONDS,
+                         message: str = LOGIN_MESSAGE) -> DataFrame:
+    """Warnings for neighbouring fails, releasing each user's events in order.
+
+    ``events`` carries a watermark on ``ts``. A user's events wait in state
+    until the watermark passes them, since a delayed event may still fall
+    between two fails; released events are ordered by ``ts, received_at,
+    raw`` and compared with the last released one. Exact repeats of a shipped
+    row are dropped while they wait.
+    """
+    window = within_seconds * 1_000_000
+
+    columns = ["outcome", "ts_us", "rx_us", "host", "raw"]
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            *held, last_outcome, last_us = state.get
+            parts = [pd.DataFrame(dict(zip(columns, (list(c) for c in held))))]
+        else:
+            parts, last_outcome, last_us = [], None, None
+        if not state.hasTimedOut:
+            for batch in batches:
+                if len(batch):
+                    parts.append(pd.DataFrame({
+                        "outcome": batch["outcome"],
+                        "ts_us": batch["ts"].astype("datetime64[us]").astype("int64"),
+                        "rx_us": batch["received_at"].astype("datetime64[us]").astype("int64"),
+                        "host": batch["host"], "raw": batch["raw"]}))
+        pending = (pd.concat(parts, ignore_index=True).drop_duplicates(["rx_us", "host", "raw"])
+                   if parts else pd.DataFrame({c: [] for c in columns}))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        pending = pending.sort_values(["ts_us", "rx_us", "raw"], kind="stable")
+        ready = pending[pending["ts_us"] <= watermark_us]
+        rest = pending[pending["ts_us"] > watermark_us]
+        warnings = []
+        for outcome, ts_us in zip(ready["outcome"], ready["ts_us"]):
+            if outcome == FAIL and last_outcome == FAIL and int(ts_us) - int(last_us) < window:
+                warnings.append((int(last_us) // 1_000_000, int(ts_us) // 1_000_000))
+            last_outcome, last_us = outcome, int(ts_us)
+        if len(rest) == 0 and (last_us is None or last_us < watermark_us - window):
+            state.remove()
+        else:
+            state.update(tuple(rest[c].tolist() for c in columns) + (last_outcome, last_us))
+            wake = int(rest["ts_us"].min()) if len(rest) else watermark_us + window
+            state.setTimeoutTimestamp(max(wake, watermark_us) // 1000 + 1)
+        if warnings:
+            yield pd.DataFrame({"user_id": k[0], "first_fail_time": [w[0] for w in warnings],
+                                "last_fail_time": [w[1] for w in warnings], "message": message})
+
+    return events.groupBy("user_id").applyInPandasWithState(
+        step, WARNING_SCHEMA,
+        "outcomes array<string>, ts_us array<long>, rx_us array<long>, hosts array<string>, "
+        "raws array<string>, last_outcome string, last_us long", "append",
+        GroupStateTimeout.EventTimeTimeout)
