@@ -16,21 +16,46 @@ SLOT_MULTIPLIER = 78
 _MAX_DIGITS = 20  # "-9223372036854775808" is the longest 64-bit decimal text
 
 
-def visitor_slot(user_id: Column | str, bits: int = SLOT_BITS) -> Column:
-    """Slot of a 64-bit user id, as a branch-free arithmetic expression.
-
-    The id text is left-padded with U+0000 to a fixed width. A leading code
-    of 0 keeps ``h`` at 0, so padding does not change the result and the
-    loop unrolls into one flat expression that generated code evaluates
-    without lambdas.
-    """
-    uid = F.col(user_id) if isinstance(user_id, str) else user_id
+def _slot_of_text(uid: Column, bits: int) -> Column:
+    """Slot computed over the characters of the id text (any sign)."""
     cap = F.lit(1 << bits)
     padded = F.lpad(uid.cast("string"), _MAX_DIGITS, "\u0000")
     h = F.lit(0).cast("bigint")
     for i in range(1, _MAX_DIGITS + 1):
+        # A leading U+0000 has code 0 and keeps h at 0, so padding is harmless.
         h = (h * SLOT_MULTIPLIER + F.ascii(F.substring(padded, i, 1))) % cap
-    return F.when(uid.isNotNull(), h)
+    return h
+
+
+def _slot_of_digits(uid: Column, bits: int) -> Column:
+    """Slot of a non-negative id from its decimal digits, without building text.
+
+    With ``P[k] = 78**k mod 2**bits``, the slot is the sum over the digits
+    ``d_k`` (k counted from the last digit) of ``(code('0') + d_k) * P[k]``,
+    reduced mod ``2**bits``. Every term is a long, and digits come from
+    exact integer remainders.
+    """
+    modulus = 1 << bits
+    total = F.lit(0).cast("bigint")
+    for k in range(_MAX_DIGITS - 1):
+        scale = 10 ** k
+        if k < _MAX_DIGITS - 2:
+            digit = ((F.pmod(uid, F.lit(scale * 10)) - F.pmod(uid, F.lit(scale))) / F.lit(scale)).cast("bigint")
+        else:
+            digit = ((uid - F.pmod(uid, F.lit(scale))) / F.lit(scale)).cast("bigint")
+        term = (F.lit(ord("0")) + digit) * F.lit(pow(SLOT_MULTIPLIER, k, modulus))
+        total = total + (term if k == 0 else F.when(uid >= F.lit(scale), term).otherwise(F.lit(0)))
+    return total % F.lit(modulus)
+
+
+def visitor_slot(user_id: Column | str, bits: int = SLOT_BITS) -> Column:
+    """Slot of a 64-bit user id, as plain arithmetic inside generated code.
+
+    Non-negative ids (the usual case) use the digit form; negative ids fall
+    back to the character form, which also covers the leading '-'.
+    """
+    uid = F.col(user_id) if isinstance(user_id, str) else user_id
+    return F.when(uid >= 0, _slot_of_digits(uid, bits)).when(uid < 0, _slot_of_text(uid, bits))
 
 
 def visitor_slot_py(user_id: int, bits: int = SLOT_BITS) -> int:

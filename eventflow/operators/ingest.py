@@ -2,7 +2,7 @@
 
 Each ``parse_*`` function takes the raw table and returns one row per
 input record holding the typed columns, the raw text and a ``reject_reason``
-(null for accepted records). :func:`accepted` and :func:`rejected` split
+(null for accepted records), as lazy column expressions. :func:`accepted` and :func:`rejected` split
 that into the clean table and the quarantine rows, so a bad line never
 fails a job and every record lands on exactly one side.
 
@@ -100,7 +100,7 @@ def parse_user_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_secs").isNull(), "time is not a 64-bit integer"),
         (F.col("ts").isNull(), "time out of range"),
     )
-    return settled(parsed.withColumn(REASON, reason).drop("_n", "_secs"))
+    return parsed.withColumn(REASON, reason).drop("_n", "_secs")
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -124,7 +124,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_n") < 7, "fewer than 7 fields"),
         (F.col("ts").isNull(), "time is not a valid dd/MM/yyyy:HH:mm:ss"),
     )
-    return settled(parsed.withColumn(REASON, reason).drop("_n"))
+    return parsed.withColumn(REASON, reason).drop("_n")
 
 
 def parse_ad_clicks(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -147,7 +147,7 @@ def parse_ad_clicks(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_secs").isNull(), "time is not a 64-bit integer"),
         (F.col("ts").isNull(), "time out of range"),
     )
-    return settled(parsed.withColumn(REASON, reason).drop("_n", "_secs"))
+    return parsed.withColumn(REASON, reason).drop("_n", "_secs")
 
 
 def parse_logins(log: DataFrame, line_col: str = "line") -> DataFrame:
@@ -168,7 +168,7 @@ def parse_logins(log: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_secs").isNull(), "time is not a 64-bit integer"),
         (F.col("ts").isNull(), "time out of range"),
     )
-    return settled(parsed.withColumn(REASON, reason).drop("_n", "_secs"))
+    return parsed.withColumn(REASON, reason).drop("_n", "_secs")
 
 
 def parse_order_amounts(lines: DataFrame, line_col: str = "line", zone: str = ORDER_ZONE) -> DataFrame:
@@ -189,7 +189,7 @@ def parse_order_amounts(lines: DataFrame, line_col: str = "line", zone: str = OR
         (F.col("amount").isNull(), "amount is not a decimal with up to 2 places"),
         (F.col("ts").isNull(), "time is not a valid yyyy-MM-dd HH:mm:ss"),
     )
-    return settled(parsed.withColumn(REASON, reason).drop("_n"))
+    return parsed.withColumn(REASON, reason).drop("_n")
 
 
 def parse_order_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -210,9 +210,9 @@ def parse_order_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("order_id").isNull(), "order_id is not a 64-bit integer"),
         (F.col("price").isNull(), "price is not a decimal with up to 2 places"),
     ))
-    return settled(parsed.withColumn(REASON, reason)
-                   .withColumn("product_name", F.when(~F.col("_empty"), F.col("product_name")))
-                   .drop("_n", "_empty"))
+    return (parsed.withColumn(REASON, reason)
+            .withColumn("product_name", F.when(~F.col("_empty"), F.col("product_name")))
+            .drop("_n", "_empty"))
 
 
 def parse_order_shipping(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -232,15 +232,18 @@ def parse_order_shipping(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.col("_n") < 3, "fewer than 3 fields"),
         (F.col("order_id").isNull(), "order_id is not a 64-bit integer"),
     ))
-    return settled(parsed.withColumn(REASON, reason)
-                   .withColumn("order_date", F.when(~F.col("_empty"), F.col("order_date")))
-                   .withColumn("address", F.when(~F.col("_empty"), F.col("address")))
-                   .drop("_n", "_empty"))
+    return (parsed.withColumn(REASON, reason)
+            .withColumn("order_date", F.when(~F.col("_empty"), F.col("order_date")))
+            .withColumn("address", F.when(~F.col("_empty"), F.col("address")))
+            .drop("_n", "_empty"))
 
 
 def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """The accepted records of a parsed table, with the given columns."""
-    return parsed.where(F.col(REASON).isNull()).select(*columns)
+    """The accepted records of a parsed table, with the given columns.
+
+    Only the requested columns (and the reason) are computed, once per record.
+    """
+    return settled(parsed.select(*columns, REASON)).where(F.col(REASON).isNull()).drop(REASON)
 
 
 def file_locator() -> Column:
@@ -257,7 +260,6 @@ def topic_locator() -> Column:
 
 def rejected(parsed: DataFrame, source: str, locator: Column) -> DataFrame:
     """Quarantine rows ``source, locator, raw, reason`` of a parsed table."""
-    return parsed.where(F.col(REASON).isNotNull()).select(
-        F.lit(source).alias("source"), locator.alias("locator"),
-        F.col("raw"), F.col(REASON).alias("reason"),
-    )
+    keyed = settled(parsed.select(locator.alias("locator"), "raw", REASON))
+    return keyed.where(F.col(REASON).isNotNull()).select(
+        F.lit(source).alias("source"), "locator", "raw", F.col(REASON).alias("reason"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventflow.functions import visitor_slot
 from eventflow.operators.running import running_total, time_chunk
 from eventflow.operators.windows import with_window_end
+from eventflow.sinks.tables import materialize
 
 HOUR = 3600
 DAY = 86400
@@ -64,9 +65,12 @@ def running_unique_slots(visits: DataFrame, seconds: int = HOUR, chunk_seconds:
     each window and slot is found by a ``min`` aggregate (combinable, so a
     crawler's many rows do not pile up), then marker rows for those firsts
     are merged with all rows and a chunked running count of markers gives
-    each row's value.
+    each row's value. The visiting rows feed four branches, so they are
+    written once and re-read rather than parsed four times.
     """
-    rows = with_window_end(visits, "ts", seconds).withColumn("slot", visitor_slot("user_id"))
+    rows = materialize(with_window_end(visits, "ts", seconds)
+                       .select("window_end", "ts", "file_name", "line_no", visitor_slot("user_id").alias("slot")),
+                       "visiting_rows")
     firsts = (rows.groupBy("window_end", "slot")
               .agg(F.min(F.struct("ts", "file_name", "line_no")).alias("f"))
               .select("window_end", F.col("f.ts").alias("ts"), F.col("f.file_name").alias("file_name"),

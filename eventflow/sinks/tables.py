@@ -23,6 +23,19 @@ from eventflow.session import new_work_dir
 from eventflow.sinks.files import remove_own_folder
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return a reader of it.
+
+    For intermediate results read by several branches of a plan: the
+    branches scan the written columns instead of each recomputing (and
+    re-parsing) the input, and the lineage is cut at this point.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing any earlier content."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -160,3 +160,12 @@ def test_enriched_json_keeps_unknown_keys(spark):
                    (1, 1): {"x": 1, "dt": "d", "area": "AREA_1"},
                    (2, 0): {"dt": "d"}}
     assert parsed.where("reject_reason is not null").count() == 1
+
+
+def test_slot_hash_over_many_ids(spark):
+    rng = random.Random(11)
+    ids = [0, 9, 10, 99, 100, 10 ** 18 - 1, 10 ** 18, 9223372036854775807, -9223372036854775808, -1, -10]
+    ids += [rng.randint(0, 10 ** rng.randint(1, 18)) for _ in range(500)]
+    ids += [rng.randint(-(10 ** 12), 0) for _ in range(50)]
+    got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id long").select(visitor_slot("id")).collect()]
+    assert got == [visitor_slot_py(i) for i in ids]
