@@ -2,13 +2,19 @@
 
 Clicks are numbered within (user, ad, UTC day) in ``ts, file_name,
 line_no`` order. Clicks up to the cap pass, the first click over it raises
-the alert, later ones are dropped. Numbering uses the chunked running
-count, so a click bot's burst is spread over tasks by second.
+the alert, later ones are dropped.
+
+* Tagging every click needs every click's number: it uses the chunked
+  running count, so a click bot's burst is spread over tasks by second.
+* The passed clicks and the alerts only need the first ``cap + 1`` clicks
+  of a group: ``row_number() <= cap + 1`` lets each task keep at most that
+  many rows per group before the shuffle, so even a group holding a third
+  of all clicks moves at most ``cap + 1`` rows per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions import utc_date
@@ -42,8 +48,22 @@ def click_cap_filter(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
                                           "click_no", "status")
 
 
+def first_clicks(clicks: DataFrame, keep: int) -> DataFrame:
+    """The first ``keep`` clicks of every user, ad and UTC day, with ``day, click_no``."""
+    dated = clicks.withColumn("day", utc_date("ts"))
+    order = Window.partitionBy("user_id", "ad_id", "day").orderBy("ts", "file_name", "line_no")
+    return (dated.withColumn("click_no", F.row_number().over(order).cast("bigint"))
+            .where(F.col("click_no") <= keep))
+
+
+def capped_clicks(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
+    """The first ``cap + 1`` clicks per group, tagged pass or alert (the rest would be drops)."""
+    status = F.when(F.col("click_no") <= cap, PASS).otherwise(ALERT)
+    return first_clicks(clicks, cap + 1).withColumn("status", status)
+
+
 def blacklist_alerts(tagged: DataFrame, cap: int = CLICK_CAP, message: str = ALERT_MESSAGE) -> DataFrame:
-    """One alert per user, ad and day over the cap, from tagged clicks."""
+    """One alert per user, ad and day over the cap, from tagged (or capped) clicks."""
     return tagged.where(F.col("status") == ALERT).select(
         "user_id", "ad_id", "day", "ts", "file_name", "line_no",
         F.lit(message.format(cap=cap)).alias("message"))
@@ -58,5 +78,5 @@ def clicks_by_province(clicks: DataFrame, size_seconds: int = PROVINCE_WINDOW_SE
 
 def passed_clicks_by_province(tagged: DataFrame, size_seconds: int = PROVINCE_WINDOW_SECONDS,
                               slide_seconds: int = PROVINCE_SLIDE_SECONDS) -> DataFrame:
-    """Province counts of the clicks that passed the cap."""
+    """Province counts of the clicks that passed the cap (from tagged or capped clicks)."""
     return clicks_by_province(tagged.where(F.col("status") == PASS), size_seconds, slide_seconds)

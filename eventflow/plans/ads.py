@@ -19,9 +19,13 @@ def click_cap_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.click_cap_filter(ingest_ad_clicks(spark, tables_dir))
 
 
+def capped_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.capped_clicks(ingest_ad_clicks(spark, tables_dir))
+
+
 def blacklist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per user, ad and UTC day with more than 100 clicks."""
-    return fraud.blacklist_alerts(tagged_clicks(spark, tables_dir))
+    return fraud.blacklist_alerts(capped_clicks(spark, tables_dir))
 
 
 def ad_clicks_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,17 +35,17 @@ def ad_clicks_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_click_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks that passed the daily cap, per province in 1 h windows sliding by 5 s."""
-    return fraud.passed_clicks_by_province(tagged_clicks(spark, tables_dir))
+    return fraud.passed_clicks_by_province(capped_clicks(spark, tables_dir))
 
 
 def run_ad_click_job(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
     """The whole ad job as a batch: province counts, alerts and rejected lines as tables.
 
-    The tagged clicks are written once and both outputs are read from them,
-    so the cap is computed a single time.
+    The capped clicks (first 101 of each user, ad and day) are written once
+    and both outputs are read from them, so the cap is computed a single time.
     """
-    tagged_path = f"{output_dir}/tagged_clicks"
-    replace_table(tagged_clicks(spark, tables_dir), tagged_path)
+    tagged_path = f"{output_dir}/capped_clicks"
+    replace_table(capped_clicks(spark, tables_dir), tagged_path)
     tagged = spark.read.parquet(tagged_path)
     replace_table(fraud.passed_clicks_by_province(tagged), f"{output_dir}/province_clicks")
     replace_table(fraud.blacklist_alerts(tagged), f"{output_dir}/alerts")

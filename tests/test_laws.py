@@ -78,3 +78,15 @@ def test_stored_window_counts_equal_slot_counts(spark, small_dir):
     assert stored.groupBy("window_end").count().where("count > 1").count() == 0
     expected = visitors.unique_visitors_bitmap(spark, small_dir)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_job_runs_publish_results_and_rejects(spark, small_dir, tmp_path):
+    from eventflow.plans import publish
+
+    publish.run_page_views(spark, small_dir, str(tmp_path / "pv"))
+    publish.run_page_views(spark, small_dir, str(tmp_path / "pv"))  # a rerun replaces the tables
+    result = spark.read.parquet(str(tmp_path / "pv" / "result"))
+    assert result.exceptAll(visitors.page_views_hourly(spark, small_dir)).count() == 0
+    assert result.count() == visitors.page_views_hourly(spark, small_dir).count()
+    rejected = spark.read.parquet(str(tmp_path / "pv" / "rejected"))
+    assert set(r.source for r in rejected.collect()) == {"behavior_log"}
