@@ -32,7 +32,7 @@ from eventflow.streaming.stateful import click_cap_stream, login_failure_stream,
 
 WATERMARK_DELAY = "10 seconds"
 LOGIN_WATERMARK_DELAY = "1 minute"
-ARCHIVE_TRIGGER = "20 seconds"
+ARCHIVE_TRIGGER = "5 seconds"
 ARCHIVE_LINES_PER_FILE = 32
 ETL_TRIGGER = "60 seconds"
 TAGGED_SCHEMA = ("file_name string, line_no bigint, user_id bigint, ad_id bigint, province string, "
@@ -220,9 +220,16 @@ def start_processing_time_sums(values: DataFrame, output: str, checkpoint: str,
         F.lit(None).cast("string").alias("item"), "total"))
 
 
-def start_archive(messages: DataFrame, output: str, checkpoint: str, trigger: dict,
+def start_archive(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                   lines_per_file: int = ARCHIVE_LINES_PER_FILE) -> StreamingQuery:
-    """Message values unchanged as UTF-8 text lines in hourly folders of small files."""
+    """Message values unchanged as UTF-8 text lines in hourly folders of small files.
+
+    The folder is the UTC hour of the message's own time, so reruns agree.
+    Files are rolled small: every micro-batch (a checkpoint every 5 s by
+    default) starts new files, and no file holds more than
+    ``lines_per_file`` lines (about 1 KiB of short messages).
+    """
+    trigger = trigger or {"processingTime": ARCHIVE_TRIGGER}
     lines = messages.select(F.col("value"), utc_text(F.col("kafka_ts"), "yyyy-MM-dd--HH").alias("bucket"))
     return (lines.writeStream.format("text").outputMode("append").partitionBy("bucket")
             .option("maxRecordsPerFile", lines_per_file).option("checkpointLocation", checkpoint)
@@ -236,14 +243,16 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_enrichment(messages: DataFrame, lookup: RefreshingLookup, output: str, checkpoint: str,
-                     trigger: dict, rejects: str | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, rejects: str | None = None) -> StreamingQuery:
     """The ETL job: flatten, stamp with dt and the area of the current lookup, store.
 
     ``lookup`` yields the latest ``snapshot_at, area, countries`` rows and is
     loaded before the first message is processed. Each micro-batch writes its
     elements (and rejected messages) under its batch id, so a batch replayed
     after a restart replaces its own output and nothing is lost or repeated.
+    By default a micro-batch (and checkpoint) runs every 60 s.
     """
+    trigger = trigger or {"processingTime": ETL_TRIGGER}
     lookup.current()
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -90,3 +90,34 @@ def test_job_runs_publish_results_and_rejects(spark, small_dir, tmp_path):
     assert result.count() == visitors.page_views_hourly(spark, small_dir).count()
     rejected = spark.read.parquet(str(tmp_path / "pv" / "rejected"))
     assert set(r.source for r in rejected.collect()) == {"behavior_log"}
+
+
+def test_refreshing_lookup_keeps_last_good_snapshot(spark):
+    from eventflow.sources.lookup import NoSnapshotError, RefreshingLookup
+
+    now = [0.0]
+    reads = []
+    frames = {
+        "empty": spark.createDataFrame([], "area string"),
+        "one": spark.createDataFrame([("AREA_1",)], "area string"),
+        "two": spark.createDataFrame([("AREA_2",)], "area string"),
+    }
+
+    def read():
+        reads.append(now[0])
+        return frames[script[len(reads) - 1]]
+
+    script = ["empty", "one", "empty", "two"]
+    lookup = RefreshingLookup(read, interval_seconds=60, clock=lambda: now[0])
+    with pytest.raises(NoSnapshotError):
+        lookup.current()
+    now[0] = 30
+    with pytest.raises(NoSnapshotError):
+        lookup.current()  # not due yet: no new read
+    now[0] = 61
+    assert lookup.current().first().area == "AREA_1"
+    now[0] = 122
+    assert lookup.current().first().area == "AREA_1"  # an empty read keeps the last snapshot
+    now[0] = 183
+    assert lookup.current().first().area == "AREA_2"
+    assert reads == [0.0, 61, 122, 183]
