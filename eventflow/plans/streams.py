@@ -78,6 +78,25 @@ def running_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("seq bigint, key bigint, running_sum bigint").parquet(out)
 
 
+def running_concat_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running value texts per key from keyed_values read as a stream."""
+    out = _run(jobs.start_running_concat, spark, "running_concat", _stream(spark, tables_dir, "keyed_values"))
+    return spark.read.schema("seq bigint, key bigint, contents string").parquet(out)
+
+
+def count_window_avg_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Averages of complete runs of three values per key from keyed_values read as a stream."""
+    out = _run(jobs.start_run_averages, spark, "run_averages", _stream(spark, tables_dir, "keyed_values"))
+    return spark.read.schema("key bigint, run_no bigint, last_seq bigint, avg double").parquet(out)
+
+
+def running_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token occurrence with its word's count so far, from word_lines read as a stream."""
+    out = _run(jobs.start_running_word_count, spark, "running_words", _stream(spark, tables_dir, "word_lines"))
+    return spark.read.schema("kafka_partition int, kafka_offset bigint, pos int, word string, count bigint") \
+        .parquet(out)
+
+
 def running_daily_total_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each UTC+8 day's total as last updated by the order stream."""
     out = _run(jobs.start_daily_revenue, spark, "daily_revenue", _stream(spark, tables_dir, "order_amount_log"))

@@ -28,7 +28,14 @@ from eventflow.operators import enrich, fraud, ingest, traffic, visitors, words
 from eventflow.operators.windows import pane_counts, sliding_from_panes, top_n
 from eventflow.sinks.tables import append_batch
 from eventflow.sources.lookup import RefreshingLookup
-from eventflow.streaming.stateful import click_cap_stream, login_failure_stream, running_sum_stream
+from eventflow.streaming.stateful import (
+    click_cap_stream,
+    login_failure_stream,
+    run_average_stream,
+    running_concat_stream,
+    running_sum_stream,
+    running_word_count_stream,
+)
 
 WATERMARK_DELAY = "10 seconds"
 LOGIN_WATERMARK_DELAY = "1 minute"
@@ -140,6 +147,21 @@ def start_running_sum(values: DataFrame, output: str, checkpoint: str, trigger:
     return _file_sink(running_sum_stream(values), output, checkpoint, trigger)
 
 
+def start_running_concat(values: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Each key's values so far as text after every row, the text held in state."""
+    return _file_sink(running_concat_stream(values), output, checkpoint, trigger)
+
+
+def start_run_averages(values: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Averages of complete runs of three values per key, the open run held in state."""
+    return _file_sink(run_average_stream(values), output, checkpoint, trigger)
+
+
+def start_running_word_count(messages: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Each token occurrence with its word's count so far, the counts held in state."""
+    return _file_sink(running_word_count_stream(words.tokenize(messages)), output, checkpoint, trigger)
+
+
 def start_daily_revenue(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                         delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Each UTC+8 day's total, updated as order lines arrive."""

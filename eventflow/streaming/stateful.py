@@ -40,6 +40,76 @@ def running_sum_stream(values: DataFrame, key: str = "key", order_col: str = "se
         step, RUNNING_SUM_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
 
 
+RUNNING_CONCAT_SCHEMA = "seq long, key long, contents string"
+RUN_AVERAGE_SCHEMA = "key long, run_no long, last_seq long, avg double"
+RUNNING_WORD_SCHEMA = "kafka_partition int, kafka_offset long, pos int, word string, count long"
+
+
+def running_concat_stream(values: DataFrame, prefix: str = "Contains_", separator: str = " _ ",
+                          key: str = "key", order_col: str = "seq", value_col: str = "value") -> DataFrame:
+    """Per row, ``prefix`` and the key's non-null values so far; the joined text is the state."""
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order_col, kind="stable")
+        text = state.get[0] if state.exists else ""
+        contents = []
+        for value in rows[value_col]:
+            if not pd.isna(value):
+                text = f"{text}{separator}{int(value)}" if text else str(int(value))
+            contents.append(prefix + text)
+        state.update((text,))
+        yield pd.DataFrame({"seq": rows[order_col].astype("int64"), "key": k[0], "contents": contents})
+
+    return values.groupBy(key).applyInPandasWithState(
+        step, RUNNING_CONCAT_SCHEMA, "text string", "append", GroupStateTimeout.NoTimeout)
+
+
+def run_average_stream(values: DataFrame, run_length: int = 3, key: str = "key", order_col: str = "seq",
+                       value_col: str = "value") -> DataFrame:
+    """Mean of each complete run of ``run_length`` non-null values per key.
+
+    The state holds the open run (its count and sum) and the number of runs
+    completed so far; a run may span micro-batches.
+    """
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order_col, kind="stable")
+        rows = rows[rows[value_col].notna()]
+        count, total, done = state.get if state.exists else (0, 0, 0)
+        out = []
+        for seq, value in zip(rows[order_col], rows[value_col]):
+            count, total = count + 1, total + int(value)
+            if count == run_length:
+                done += 1
+                out.append((done, int(seq), total / run_length))
+                count, total = 0, 0
+        state.update((count, total, done))
+        if out:
+            yield pd.DataFrame({"key": k[0], "run_no": [o[0] for o in out], "last_seq": [o[1] for o in out],
+                                "avg": [o[2] for o in out]})
+
+    return values.groupBy(key).applyInPandasWithState(
+        step, RUN_AVERAGE_SCHEMA, "open_count long, open_sum long, runs long", "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def running_word_count_stream(tokens: DataFrame) -> DataFrame:
+    """Every token occurrence with its word's count so far; the count is the word's state."""
+    order = ["kafka_ts", "kafka_partition", "kafka_offset", "pos"]
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        before = state.get[0] if state.exists else 0
+        counts = before + pd.Series(range(1, len(rows) + 1), index=rows.index, dtype="int64")
+        state.update((int(counts.iloc[-1]),))
+        yield pd.DataFrame({"kafka_partition": rows["kafka_partition"].astype("int32"),
+                            "kafka_offset": rows["kafka_offset"], "pos": rows["pos"].astype("int32"),
+                            "word": k[0], "count": counts})
+
+    return tokens.withColumnRenamed("token", "word").groupBy("word").applyInPandasWithState(
+        step, RUNNING_WORD_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
+
+
 def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
     """Tags clicks pass, alert or drop with per-user-and-ad daily counts in state.
 

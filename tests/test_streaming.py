@@ -95,3 +95,28 @@ def test_login_stream_finds_batch_pairs(spark, tmp_path):
     got = sorted((r.user_id, r.first_fail_time - base, r.last_fail_time - base)
                  for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == [(1, 0, 1), (1, 1, 2), (3, 500, 501)]
+
+
+def test_keyed_value_streams_equal_batch(spark, small_dir, tmp_path):
+    values = read_table(spark, small_dir, "keyed_values")
+    split_table(values, tmp_path / "in", 4, "seq")
+    stream = stream_of(spark, tmp_path / "in", "keyed_values")
+    concat = jobs.start_running_concat(stream, str(tmp_path / "c"), str(tmp_path / "cc"), DRAIN)
+    concat.awaitTermination()
+    averages = jobs.start_run_averages(stream_of(spark, tmp_path / "in", "keyed_values"), str(tmp_path / "a"),
+                                       str(tmp_path / "ac"), DRAIN)
+    averages.awaitTermination()
+    want_concat = running.running_concat(values, "key", "seq", "value").select("seq", "key", "contents")
+    assert rows(spark.read.parquet(str(tmp_path / "c"))) == rows(want_concat)
+    got_avg = spark.read.parquet(str(tmp_path / "a"))
+    assert rows(got_avg) == rows(running.count_window_average(values, "key", "seq", "value"))
+
+
+def test_running_word_count_stream_equals_batch(spark, small_dir, tmp_path):
+    messages = read_table(spark, small_dir, "word_lines")
+    split_table(messages, tmp_path / "in", 3, "kafka_ts")
+    query = jobs.start_running_word_count(stream_of(spark, tmp_path / "in", "word_lines"), str(tmp_path / "out"),
+                                          str(tmp_path / "cp"), DRAIN)
+    query.awaitTermination()
+    want = words.running_word_count(words.tokenize(messages))
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(want)
