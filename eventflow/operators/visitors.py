@@ -3,7 +3,7 @@
 Exact visitor counts use Spark's distinct aggregation, which first groups
 by window and user (collapsing a crawler's rows map-side) and then counts,
 so no window's users are gathered in one place. The slot-based count keeps
-the reference bitmap semantics: distinct hash slots of users, a lower bound
+the bitmap job's semantics: distinct hash slots of users, a lower bound
 of exact visitors.
 """
 
