@@ -32,9 +32,11 @@ def split_fields(text: Column | str, separator: str) -> Column:
     Leading and inner empty fields are kept. An empty text gives one empty
     field and a text made only of separators gives none.
     """
+    if len(separator) != 1:
+        raise ValueError("the separator must be one character")
     text = col_of(text)
     sep = re.escape(separator)
-    stripped = F.regexp_replace(text, f"(?:{sep})+\\z", "")
+    stripped = F.rtrim(text, F.lit(separator))
     return (
         F.when(text.isNull(), F.lit(None))
         .when((F.length(text) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))

@@ -12,6 +12,9 @@ TOPIC_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts
 KEYED_VALUES_SCHEMA = "seq bigint, key bigint, value bigint, arrived_at timestamp"
 AREA_LOOKUP_SCHEMA = "snapshot_at timestamp, area string, countries string"
 
+# Below this input size a single-task scan is cheaper than a shuffle.
+SPREAD_MIN_BYTES = 512 * 1024
+
 TABLE_SCHEMAS = {
     "behavior_log": FILE_LINES_SCHEMA,
     "access_log": FILE_LINES_SCHEMA,
@@ -32,8 +35,35 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table (Parquet) by name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Batch read of one landed table (Parquet) by name, spread over the cores.
+
+    A table landed as a file with a single row group is read by one task;
+    parsing it would then use one core. Such a scan is spread round-robin
+    over the default parallelism first, unless it is too small to be worth
+    a shuffle. Inputs that already split into enough tasks are read as they
+    are, with no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df, spark.sparkContext.defaultParallelism)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a file-based DataFrame reads."""
+    from eventflow.sinks.files import filesystem
+
+    total = 0
+    for uri in df.inputFiles():
+        fs, path = filesystem(uri)
+        total += fs.get_file_info(path).size or 0
+    return total
+
+
+def spread(df: DataFrame, tasks: int, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Repartition ``df`` round-robin into ``tasks`` when it has fewer partitions
+    and reads at least ``min_bytes``."""
+    if df.rdd.getNumPartitions() >= tasks or input_bytes(df) < min_bytes:
+        return df
+    return df.repartition(tasks)
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
