@@ -34,6 +34,10 @@ class JsonLinesTarget:
     def open(self, partition_id: int) -> "_JsonLinesWriter":
         return _JsonLinesWriter(self.root, partition_id)
 
+    def for_batch(self, batch_id: int) -> "JsonLinesTarget":
+        """The target for one micro-batch: a replayed batch replaces its own files."""
+        return JsonLinesTarget(f"{self.root}/batch={batch_id}")
+
 
 class _JsonLinesWriter:
     def __init__(self, root: str, partition_id: int):
@@ -84,4 +88,5 @@ def deliver_in_groups(df: DataFrame, target, threshold: int = 2) -> int:
 
 def read_delivered(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The rows a :class:`JsonLinesTarget` received, with their ``group_id``."""
-    return spark.read.schema(f"{schema}, group_id string").json(root.rstrip("/") + "/part-*.jsonl")
+    return (spark.read.schema(f"{schema}, group_id string").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "part-*.jsonl").json(root.rstrip("/")))

@@ -286,3 +286,19 @@ def start_enrichment(messages: DataFrame, lookup: RefreshingLookup, output: str,
 
     return (messages.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
             .foreachBatch(write).start())
+
+
+def start_grouped_delivery(rows: DataFrame, target, checkpoint: str, trigger: dict,
+                           threshold: int = 2) -> StreamingQuery:
+    """Deliver each micro-batch to ``target`` in groups of ``threshold``.
+
+    The last, smaller group of every partition of every micro-batch is
+    flushed with it, so rows are never held back between batches.
+    """
+    from eventflow.sinks.grouped import deliver_in_groups
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        deliver_in_groups(batch, target.for_batch(batch_id), threshold)
+
+    return (rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+            .foreachBatch(deliver).start())

@@ -120,3 +120,18 @@ def test_running_word_count_stream_equals_batch(spark, small_dir, tmp_path):
     query.awaitTermination()
     want = words.running_word_count(words.tokenize(messages))
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(want)
+
+
+def test_grouped_delivery_of_a_stream(spark, small_dir, tmp_path):
+    from eventflow.sinks.grouped import JsonLinesTarget, read_delivered
+
+    values = read_table(spark, small_dir, "keyed_values")
+    split_table(values, tmp_path / "in", 3, "seq")
+    target = JsonLinesTarget(str(tmp_path / "target"))
+    stream = stream_of(spark, tmp_path / "in", "keyed_values").select("seq", "key", "value")
+    jobs.start_grouped_delivery(stream, target, str(tmp_path / "cp"), DRAIN, threshold=2).awaitTermination()
+    delivered = read_delivered(spark, target.root, "seq bigint, key bigint, value bigint")
+    assert delivered.count() == values.count()
+    assert delivered.select("seq").distinct().count() == values.count()
+    per_group = delivered.withColumn("f", F.input_file_name()).groupBy("f", "group_id").count()
+    assert per_group.agg(F.max("count")).first()[0] <= 2
