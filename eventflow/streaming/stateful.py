@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventflow.operators.fraud import ALERT, CLICK_CAP, DROP, PASS
@@ -123,11 +124,10 @@ def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
             state.remove()
             return
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["ts", "file_name", "line_no"], kind="stable")
+        rows = rows.sort_values(["ts_us", "file_name", "line_no"], kind="stable")
         days, counts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
         per_day = dict(zip(days, counts))
-        micros = rows["ts"].astype("datetime64[us]").astype("int64")
-        day_numbers = (micros // MICROS_PER_DAY).astype("int64")
+        day_numbers = (rows["ts_us"] // MICROS_PER_DAY).astype("int64")
         click_no = []
         for day in day_numbers:
             per_day[int(day)] = per_day.get(int(day), 0) + 1
@@ -146,6 +146,9 @@ def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
             "click_no": numbers, "status": status,
         })
 
+    # Instants enter the pandas function as epoch microseconds, so no time
+    # zone conversion can shift a click into another day.
+    clicks = clicks.withColumn("ts_us", F.unix_micros("ts"))
     return clicks.groupBy("user_id", "ad_id").applyInPandasWithState(
         step, TAGGED_CLICK_SCHEMA, "days array<long>, counts array<long>", "append",
         GroupStateTimeout.EventTimeTimeout)
@@ -174,11 +177,7 @@ def login_failure_stream(events: DataFrame, within_seconds: int = WITHIN_SECONDS
         if not state.hasTimedOut:
             for batch in batches:
                 if len(batch):
-                    parts.append(pd.DataFrame({
-                        "outcome": batch["outcome"],
-                        "ts_us": batch["ts"].astype("datetime64[us]").astype("int64"),
-                        "rx_us": batch["received_at"].astype("datetime64[us]").astype("int64"),
-                        "host": batch["host"], "raw": batch["raw"]}))
+                    parts.append(batch[columns])
         pending = (pd.concat(parts, ignore_index=True).drop_duplicates(["rx_us", "host", "raw"])
                    if parts else pd.DataFrame({c: [] for c in columns}))
         watermark_us = state.getCurrentWatermarkMs() * 1000
@@ -200,6 +199,8 @@ def login_failure_stream(events: DataFrame, within_seconds: int = WITHIN_SECONDS
             yield pd.DataFrame({"user_id": k[0], "first_fail_time": [w[0] for w in warnings],
                                 "last_fail_time": [w[1] for w in warnings], "message": message})
 
+    events = events.select("user_id", "outcome", F.unix_micros("ts").alias("ts_us"),
+                           F.unix_micros("received_at").alias("rx_us"), "host", "raw", "ts")
     return events.groupBy("user_id").applyInPandasWithState(
         step, WARNING_SCHEMA,
         "outcomes array<string>, ts_us array<long>, rx_us array<long>, hosts array<string>, "

@@ -121,3 +121,32 @@ def test_refreshing_lookup_keeps_last_good_snapshot(spark):
     now[0] = 183
     assert lookup.current().first().area == "AREA_2"
     assert reads == [0.0, 61, 122, 183]
+
+
+@pytest.mark.parametrize("job", ["page_views", "daily_total", "click_days", "login_locators", "running_total"])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, job):
+    from eventflow.plans import ads, revenue
+
+    def result():
+        if job == "page_views":
+            df = visitors.page_views_hourly(spark, small_dir)
+        elif job == "daily_total":
+            df = revenue.daily_order_total(spark, small_dir)
+        elif job == "click_days":
+            df = ads.click_cap_filter(spark, small_dir)
+        elif job == "login_locators":
+            df = ingestion.quarantine_bad_lines(spark, small_dir).where("source = 'login_log'")
+        else:
+            df = revenue.running_daily_total(spark, small_dir)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c).cast("string").alias(c)
+                for c, t in df.dtypes]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    in_utc = result()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        elsewhere = result()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert elsewhere == in_utc
