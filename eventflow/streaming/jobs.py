@@ -107,15 +107,26 @@ def read_visitor_slots(latest: DataFrame) -> DataFrame:
     return latest.groupBy("window_end").agg(F.sum("slots").cast("bigint").alias("uv"))
 
 
+def watermarked_counts(rows: DataFrame, ts_col: str, size: str, slide: str | None, keys: list[str],
+                       delay: str = WATERMARK_DELAY, count_col: str = "count") -> DataFrame:
+    """Rows per event-time window and keys, with a watermark.
+
+    The watermark is the greatest event time seen minus ``delay``. A window
+    is emitted (append mode) once the watermark passes its end, and rows
+    arriving for windows already closed are dropped.
+    """
+    return (rows.withWatermark(ts_col, delay)
+            .groupBy(F.window(ts_col, size, slide or size), *keys)
+            .agg(F.count(F.lit(1)).alias(count_col))
+            .select(F.col("window.end").alias("window_end"), *keys, count_col))
+
+
 def start_url_views(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                     delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Hits per URL in 10 s windows sliding by 5 s; rows for closed windows are dropped."""
     hits = ingest.accepted(ingest.parse_access_log(lines), ingest.ACCESS_LOG_COLUMNS)
-    views = (hits.withWatermark("ts", delay)
-             .groupBy(F.window("ts", f"{traffic.URL_WINDOW_SECONDS} seconds",
-                               f"{traffic.URL_SLIDE_SECONDS} seconds"), "url")
-             .agg(F.count(F.lit(1)).alias("views"))
-             .select(F.col("window.end").alias("window_end"), "url", "views"))
+    views = watermarked_counts(hits, "ts", f"{traffic.URL_WINDOW_SECONDS} seconds",
+                               f"{traffic.URL_SLIDE_SECONDS} seconds", ["url"], delay, "views")
     return _file_sink(views, output, checkpoint, trigger)
 
 

@@ -135,3 +135,28 @@ def test_grouped_delivery_of_a_stream(spark, small_dir, tmp_path):
     assert delivered.select("seq").distinct().count() == values.count()
     per_group = delivered.withColumn("f", F.input_file_name()).groupBy("f", "group_id").count()
     assert per_group.agg(F.max("count")).first()[0] <= 2
+
+
+def test_watermark_drops_rows_of_closed_windows(spark, tmp_path):
+    # Batches of event times (seconds): the 51 arrives after the watermark
+    # passed 100 and is dropped; the 101 still counts in its open window.
+    batches = [[50, 150], [151], [152], [101, 51], [1000]]
+    for i, times in enumerate(batches):
+        (spark.createDataFrame([(t,) for t in times], "s long")
+         .select(F.timestamp_seconds("s").alias("ts"), F.lit("k").alias("k"))
+         .coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
+        time.sleep(0.05)
+    stream = spark.readStream.schema("ts timestamp, k string").option("maxFilesPerTrigger", 1) \
+        .parquet(str(tmp_path / "in"))
+    counts = jobs.watermarked_counts(stream, "ts", "100 seconds", None, ["k"], delay="0 seconds")
+    query = (counts.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp"))
+             .trigger(availableNow=True).start(str(tmp_path / "out")))
+    query.awaitTermination()
+    got = {r.window_end: r["count"] for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got[dt_utc(100)] == 1 and got[dt_utc(200)] == 4
+
+
+def dt_utc(seconds):
+    import datetime as dt
+
+    return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).replace(tzinfo=None)
