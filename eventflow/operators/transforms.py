@@ -10,6 +10,17 @@ from eventflow.operators.windows import tumbling_count, with_window_end
 TEMP_SUFFIX = "_temp"
 
 
+def pair_with(df: DataFrame, key_col: str, value: int = 1, key_name: str = "key",
+              value_name: str = "value") -> DataFrame:
+    """One-to-one map of each row to a ``(key, value)`` pair, such as ``(word, 1)``."""
+    return df.select(F.col(key_col).alias(key_name), F.lit(value).cast("bigint").alias(value_name))
+
+
+def render_text(df: DataFrame, pattern: str, *cols: str, out: str = "text") -> DataFrame:
+    """One-to-one map of each row to text with a printf-style pattern, e.g. ``"%s,%d"``."""
+    return df.select(F.format_string(pattern, *[F.col(c) for c in cols]).alias(out))
+
+
 def filter_even(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Keep rows whose value is not null and even."""
     return df.where(F.col(value_col).isNotNull() & (F.pmod(F.col(value_col), F.lit(2)) == 0))
@@ -47,5 +58,5 @@ def window_sum(df: DataFrame, ts_col: str, seconds: int, value_col: str = "value
             .agg(F.sum(value_col).cast("bigint").alias("total"), F.count(F.lit(1)).alias("rows")))
 
 
-__all__ = ["filter_even", "suffix_columns", "union_all", "connect_numbers_and_texts", "window_sum",
-           "tumbling_count"]
+__all__ = ["pair_with", "render_text", "filter_even", "suffix_columns", "union_all",
+           "connect_numbers_and_texts", "window_sum", "tumbling_count"]

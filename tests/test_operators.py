@@ -169,3 +169,11 @@ def test_slot_hash_over_many_ids(spark):
     ids += [rng.randint(-(10 ** 12), 0) for _ in range(50)]
     got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id long").select(visitor_slot("id")).collect()]
     assert got == [visitor_slot_py(i) for i in ids]
+
+
+def test_pairs_and_rendered_text(spark):
+    from eventflow.operators.transforms import pair_with, render_text
+
+    df = spark.createDataFrame([("hadoop", 3), ("flink", 5)], "word string, n long")
+    assert [tuple(r) for r in pair_with(df, "word").collect()] == [("hadoop", 1), ("flink", 1)]
+    assert [r.text for r in render_text(df, "%s=%d", "word", "n").collect()] == ["hadoop=3", "flink=5"]
