@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.windows import tumbling_count, with_window_end
+from eventflow.operators.windows import with_window_end
 
 TEMP_SUFFIX = "_temp"
 
@@ -59,4 +59,4 @@ def window_sum(df: DataFrame, ts_col: str, seconds: int, value_col: str = "value
 
 
 __all__ = ["pair_with", "render_text", "filter_even", "suffix_columns", "union_all",
-           "connect_numbers_and_texts", "window_sum", "tumbling_count"]
+           "connect_numbers_and_texts", "window_sum"]

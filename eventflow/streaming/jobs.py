@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.functions import utc_text, visitor_slot
 from eventflow.functions.time import MICROS
 from eventflow.operators import enrich, fraud, ingest, traffic, visitors, words
-from eventflow.operators.windows import pane_counts, sliding_from_panes, top_n
+from eventflow.operators.windows import sliding_from_panes, top_n
 from eventflow.sinks.tables import append_batch
 from eventflow.sources.lookup import RefreshingLookup
 from eventflow.streaming.stateful import (
