@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.operators import enrich
 from eventflow.plans.ingestion import parsed_score_messages
@@ -41,7 +42,9 @@ def enrich_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_area_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted message with the snapshot current at its arrival and that snapshot's area."""
-    return enrich.enrich_area_as_of(parsed_score_messages(spark, tables_dir), area_lookup(spark, tables_dir))
+    messages = read_table(spark, tables_dir, "score_messages")
+    last_arrival = messages.agg(F.max("kafka_ts")).scalar()
+    return enrich.enrich_area_as_of(enrich.parse_messages(messages), area_lookup(spark, tables_dir), last_arrival)
 
 
 def etl_enrich_json(spark: SparkSession, tables_dir: str) -> DataFrame:
