@@ -26,6 +26,7 @@ from eventflow.functions import utc_text, visitor_slot
 from eventflow.functions.time import MICROS
 from eventflow.operators import enrich, fraud, ingest, traffic, visitors, words
 from eventflow.operators.windows import sliding_from_panes, top_n
+from eventflow.sinks.files import filesystem
 from eventflow.sinks.tables import append_batch
 from eventflow.sources.lookup import RefreshingLookup
 from eventflow.streaming.stateful import (
@@ -313,3 +314,25 @@ def start_grouped_delivery(rows: DataFrame, target, checkpoint: str, trigger: di
 
     return (rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
             .foreachBatch(deliver).start())
+
+
+def start_ad_job(spark: SparkSession, lines: DataFrame, output_dir: str, trigger: dict) -> list[StreamingQuery]:
+    """The whole ad job as three concurrent queries sharing one stored table of tagged clicks.
+
+    1. raw click lines -> clicks tagged by the daily cap (state per user and ad);
+    2. tagged clicks -> passed clicks per province per sliding hour;
+    3. tagged clicks -> alerts, in their own sink.
+
+    A streaming query has one sink, so the tagged clicks are stored once and
+    read by the two downstream queries as a file stream.
+    """
+    tagged_dir = f"{output_dir}/tagged"
+    tagging = start_click_tagging(lines, tagged_dir, f"{output_dir}/checkpoints/tagged", trigger)
+    fs, path = filesystem(tagged_dir)
+    fs.create_dir(path, recursive=True)
+    tagged = spark.readStream.schema(TAGGED_SCHEMA).parquet(tagged_dir)
+    counts = start_province_counts(tagged, f"{output_dir}/province_counts",
+                                   f"{output_dir}/checkpoints/province_counts", trigger)
+    alerts = start_alerts(spark.readStream.schema(TAGGED_SCHEMA).parquet(tagged_dir), f"{output_dir}/alerts",
+                          f"{output_dir}/checkpoints/alerts", trigger)
+    return [tagging, counts, alerts]

@@ -160,3 +160,23 @@ def dt_utc(seconds):
     import datetime as dt
 
     return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_concurrent_ad_job(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "ad_click_log")
+    split_table(lines, tmp_path / "in", 2, "line_no")
+    queries = jobs.start_ad_job(spark, stream_of(spark, tmp_path / "in", "ad_click_log"), str(tmp_path / "job"),
+                                {"processingTime": "500 milliseconds"})
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    tagged = spark.read.parquet(str(tmp_path / "job" / "tagged"))
+    assert tagged.count() == ingest.accepted(ingest.parse_ad_clicks(lines), ingest.AD_CLICK_COLUMNS).count()
+    stored = spark.read.parquet(str(tmp_path / "job" / "province_counts"))
+    passed_panes = stored.agg(F.sum("clicks")).first()[0] or 0
+    assert passed_panes <= 720 * tagged.where("status = 'pass'").count()
+    alerts = spark.read.parquet(str(tmp_path / "job" / "alerts"))
+    assert alerts.count() == tagged.where("status = 'alert'").count()
