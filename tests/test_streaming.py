@@ -180,3 +180,33 @@ def test_concurrent_ad_job(spark, small_dir, tmp_path):
     assert passed_panes <= 720 * tagged.where("status = 'pass'").count()
     alerts = spark.read.parquet(str(tmp_path / "job" / "alerts"))
     assert alerts.count() == tagged.where("status = 'alert'").count()
+
+
+def stop_after(query, batches):
+    while (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1
+           or query.status["isTriggerActive"]):
+        assert query.exception() is None
+        time.sleep(0.05)
+    query.stop()
+
+
+def test_stateful_streams_resume_from_checkpoint(spark, small_dir, tmp_path):
+    values = read_table(spark, small_dir, "keyed_values")
+    split_table(values, tmp_path / "in", 8, "seq")
+    stop_after(jobs.start_running_sum(stream_of(spark, tmp_path / "in", "keyed_values"), str(tmp_path / "out"),
+                                      str(tmp_path / "cp"), {"processingTime": "2 seconds"}), 2)
+    # Usually two of eight files are done here; a slow machine may do more.
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+    jobs.start_running_sum(stream_of(spark, tmp_path / "in", "keyed_values"), str(tmp_path / "out"),
+                           str(tmp_path / "cp"), DRAIN).awaitTermination()
+    want = running.running_sum(values, "key", "seq", "value").select("seq", "key", "running_sum")
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(want)
+
+    messages = read_table(spark, small_dir, "word_lines")
+    split_table(messages, tmp_path / "words", 8, "kafka_ts")
+    stop_after(jobs.start_word_count(stream_of(spark, tmp_path / "words", "word_lines"), str(tmp_path / "wc"),
+                                     str(tmp_path / "wcp"), {"processingTime": "2 seconds"}), 2)
+    jobs.start_word_count(stream_of(spark, tmp_path / "words", "word_lines"), str(tmp_path / "wc"),
+                          str(tmp_path / "wcp"), DRAIN).awaitTermination()
+    got = read_latest(spark, str(tmp_path / "wc"), ["word"], "word string, count bigint")
+    assert rows(got) == rows(words.word_count(words.tokenize(messages)))
