@@ -5,21 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import fraud
-from eventflow.plans.ingestion import ingest_ad_clicks, parsed_ad_clicks
 from eventflow.operators.ingest import file_locator, rejected
+from eventflow.plans.ingestion import ingest_ad_clicks, parsed_ad_clicks
 from eventflow.sinks.tables import replace_table
 
 
-def tagged_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fraud.tag_clicks(ingest_ad_clicks(spark, tables_dir))
-
-
 def click_cap_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every click numbered in its user, ad and UTC day and tagged pass, alert or drop."""
     return fraud.click_cap_filter(ingest_ad_clicks(spark, tables_dir))
 
 
 def capped_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 101 clicks of every user, ad and UTC day, tagged pass or alert."""
     return fraud.capped_clicks(ingest_ad_clicks(spark, tables_dir))
 
 
