@@ -150,3 +150,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert elsewhere == in_utc
+
+
+def test_ad_job_writes_counts_alerts_and_rejects(spark, small_dir, tmp_path):
+    from eventflow.plans import ads
+
+    ads.run_ad_click_job(spark, small_dir, str(tmp_path / "ads"))
+    counts = spark.read.parquet(str(tmp_path / "ads" / "province_clicks"))
+    assert counts.exceptAll(ads.ad_click_fraud(spark, small_dir)).count() == 0
+    assert counts.count() == ads.ad_click_fraud(spark, small_dir).count()
+    alerts = spark.read.parquet(str(tmp_path / "ads" / "alerts"))
+    assert alerts.count() == ads.blacklist_alerts(spark, small_dir).count()
+    rejected = spark.read.parquet(str(tmp_path / "ads" / "rejected"))
+    total = read_table(spark, small_dir, "ad_click_log").count()
+    assert rejected.count() + ingestion.ingest_ad_clicks(spark, small_dir).count() == total
