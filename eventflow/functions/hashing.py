@@ -17,14 +17,14 @@ _MAX_DIGITS = 20  # "-9223372036854775808" is the longest 64-bit decimal text
 
 
 def _slot_of_text(uid: Column, bits: int) -> Column:
-    """Slot computed over the characters of the id text (any sign)."""
+    """Slot computed over the characters of the id text (any sign).
+
+    A fold over the characters keeps the generated code small; an unrolled
+    form would make the whole projection too large for the JIT compiler.
+    """
     cap = F.lit(1 << bits)
-    padded = F.lpad(uid.cast("string"), _MAX_DIGITS, "\u0000")
-    h = F.lit(0).cast("bigint")
-    for i in range(1, _MAX_DIGITS + 1):
-        # A leading U+0000 has code 0 and keeps h at 0, so padding is harmless.
-        h = (h * SLOT_MULTIPLIER + F.ascii(F.substring(padded, i, 1))) % cap
-    return h
+    chars = F.split(uid.cast("string"), "")
+    return F.aggregate(chars, F.lit(0).cast("bigint"), lambda h, c: (h * SLOT_MULTIPLIER + F.ascii(c)) % cap)
 
 
 def _slot_of_digits(uid: Column, bits: int) -> Column:
