@@ -61,9 +61,17 @@ def input_bytes(df: DataFrame) -> int:
 def spread(df: DataFrame, tasks: int, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Repartition ``df`` round-robin into ``tasks`` when it has fewer partitions
     and reads at least ``min_bytes``."""
-    if df.rdd.getNumPartitions() >= tasks or input_bytes(df) < min_bytes:
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as they are
         return df
-    return df.repartition(tasks)
+    if partitions >= tasks:
+        return df
+    try:
+        small = input_bytes(df) < min_bytes
+    except OSError:  # file system not reachable from Python: assume it is worth spreading
+        small = False
+    return df if small else df.repartition(tasks)
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
