@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: ingestion, windows, running aggregates and domain logic."""

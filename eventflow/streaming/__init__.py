@@ -1,0 +1 @@
+"""Streaming forms of the jobs: watermarked windows, keyed state and restartable sinks."""
