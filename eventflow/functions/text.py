@@ -97,7 +97,8 @@ def parse_datetime(text: Column | str, pattern: str, order: tuple[int, ...], zon
     """
     text = col_of(text)
     y, mo, d, h, mi, s = (F.regexp_extract(text, pattern, g).try_cast("int") for g in order)
+    # A second of 60 would roll over into the next minute; it is not a real time.
     return F.when(
-        text.rlike(pattern),
+        text.rlike(pattern) & (s < 60),
         F.try_make_timestamp(y, mo, d, h, mi, s.cast("decimal(16,6)"), F.lit(zone)),
     )

@@ -177,3 +177,15 @@ def test_pairs_and_rendered_text(spark):
     df = spark.createDataFrame([("hadoop", 3), ("flink", 5)], "word string, n long")
     assert [tuple(r) for r in pair_with(df, "word").collect()] == [("hadoop", 1), ("flink", 1)]
     assert [r.text for r in render_text(df, "%s=%d", "word", "n").collect()] == ["hadoop=3", "flink=5"]
+
+
+def test_date_times_do_not_roll_over(spark):
+    from eventflow.functions import parse_datetime
+    from eventflow.operators.ingest import ORDER_TIME_PATTERN
+
+    texts = ["2024-03-05 10:00:00", "2024-02-30 12:00:00", "2024-03-05 25:61:00", "2024-03-05 10:00:60",
+             "2024/03/05 10:00:00", "2024-03-05", "2024-02-29 23:59:59"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select(parse_datetime("t", ORDER_TIME_PATTERN, (1, 2, 3, 4, 5, 6), "+08:00")).collect()]
+    assert [g is not None for g in got] == [True, False, False, False, False, False, True]
+    assert got[0] == ts(1709604000)  # 10:00 at UTC+8 is 02:00 UTC
