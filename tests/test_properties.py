@@ -57,3 +57,23 @@ def test_results_survive_other_partitioning(spark, medium_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert first == second
+
+
+def test_hot_key_is_spread_over_chunks(spark, small_dir):
+    from pyspark.sql import Window
+
+    from eventflow.operators import running
+    from eventflow.sources.tables import read_table
+
+    base = read_table(spark, small_dir, "keyed_values")
+    # Built from the table: a copy of every row moved to key 1 after the
+    # original rows, so key 1 holds more than half of all rows.
+    hot = base.unionByName(base.withColumn("seq", F.col("seq") + 10_000_000).withColumn("key", F.lit(1).cast("bigint")))
+    got = running.running_sum(hot, "key", "seq", "value", chunk_rows=128)
+    plain = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = hot.select("seq", "key", F.coalesce(F.sum("value").over(plain), F.lit(0)).alias("running_sum"))
+    assert Counter(tuple(r) for r in got.select("seq", "key", "running_sum").collect()) == \
+        Counter(tuple(r) for r in want.collect())
+    chunk_sizes = (hot.where("key = 1").groupBy(running.seq_chunk("seq", 128).alias("c")).count()
+                   .agg(F.count(F.lit(1)).alias("chunks"), F.max("count").alias("largest")).first())
+    assert chunk_sizes.chunks > 2 and chunk_sizes.largest <= 128
