@@ -77,3 +77,22 @@ def test_hot_key_is_spread_over_chunks(spark, small_dir):
     chunk_sizes = (hot.where("key = 1").groupBy(running.seq_chunk("seq", 128).alias("c")).count()
                    .agg(F.count(F.lit(1)).alias("chunks"), F.max("count").alias("largest")).first())
     assert chunk_sizes.chunks > 2 and chunk_sizes.largest <= 128
+
+
+def test_hot_click_group_numbers_and_cap(spark, small_dir):
+    from pyspark.sql import Window
+
+    from eventflow.operators import fraud
+
+    clicks = ingestion.ingest_ad_clicks(spark, small_dir)
+    # Built from the table: every click moved into one user, ad and day,
+    # keeping its time of day, so one group holds all clicks.
+    hot = (clicks.withColumn("user_id", F.lit(7).cast("bigint")).withColumn("ad_id", F.lit(9).cast("bigint"))
+           .withColumn("ts", F.timestamp_seconds(F.lit(1_709_856_000) + F.unix_seconds("ts") % 86400)))
+    tagged = fraud.tag_clicks(hot, cap=100)
+    order = Window.partitionBy("user_id", "ad_id").orderBy("ts", "file_name", "line_no")
+    want = hot.select("file_name", "line_no", F.row_number().over(order).cast("bigint").alias("click_no"))
+    assert Counter(tuple(r) for r in tagged.select("file_name", "line_no", "click_no").collect()) == \
+        Counter(tuple(r) for r in want.collect())
+    capped = fraud.capped_clicks(hot, cap=100)
+    assert capped.where("status = 'pass'").count() == 100 and capped.where("status = 'alert'").count() == 1
