@@ -4,6 +4,12 @@ Each function groups a stream by its key and hands every key's new rows
 (one micro-batch at a time, as Arrow batches) to a small pandas function
 together with that key's state. Rows are sorted within the micro-batch;
 micro-batches are taken in arrival order.
+
+A key's rows of one micro-batch meet in one task, so micro-batches should
+be bounded at the source (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``)
+such that even a key holding a large share of the traffic fits; the state
+itself stays small (a sum, a count per open day, an open run, the events
+still ahead of the watermark).
 """
 
 from __future__ import annotations
