@@ -7,9 +7,10 @@ micro-batches are taken in arrival order.
 
 A key's rows of one micro-batch meet in one task, so micro-batches should
 be bounded at the source (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``)
-such that even a key holding a large share of the traffic fits; the state
-itself stays small (a sum, a count per open day, an open run, the events
-still ahead of the watermark).
+such that even a key holding a large share of the traffic fits. The state
+is small (a sum, a count per open day, an open run, the events still ahead
+of the watermark), except the running text, which grows with its key just
+as that job's output does.
 """
 
 from __future__ import annotations
