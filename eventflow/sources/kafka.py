@@ -51,3 +51,11 @@ def write_topic(rows: DataFrame, bootstrap_servers: str, topic: str, checkpoint:
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("topic", topic)
             .option("checkpointLocation", checkpoint))
+
+
+def write_topic_batch(rows: DataFrame, bootstrap_servers: str, topic: str, value_col: str = "value") -> None:
+    """Write one batch of rows to ``topic`` as keyless records (at-least-once)."""
+    (encode_records(rows, value_col).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())

@@ -277,14 +277,17 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_enrichment(messages: DataFrame, lookup: RefreshingLookup, output: str, checkpoint: str,
-                     trigger: dict | None = None, rejects: str | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, rejects: str | None = None,
+                     publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """The ETL job: flatten, stamp with dt and the area of the current lookup, store.
 
     ``lookup`` yields the latest ``snapshot_at, area, countries`` rows and is
     loaded before the first message is processed. Each micro-batch writes its
     elements (and rejected messages) under its batch id, so a batch replayed
     after a restart replaces its own output and nothing is lost or repeated.
-    By default a micro-batch (and checkpoint) runs every 60 s.
+    By default a micro-batch (and checkpoint) runs every 60 s. ``publish``
+    also hands each batch's elements to an output such as a topic
+    (``sources.kafka.write_topic_batch``), read back from the stored batch.
     """
     trigger = trigger or {"processingTime": ETL_TRIGGER}
     lookup.current()
@@ -293,6 +296,9 @@ def start_enrichment(messages: DataFrame, lookup: RefreshingLookup, output: str,
         parsed = enrich.parse_messages(batch)
         country_map = enrich.invert_dimension(lookup.current()).select("country", "area")
         append_batch(enrich.enriched_elements(parsed, country_map), output, batch_id)
+        if publish:
+            stored = batch.sparkSession.read.parquet(output).where(F.col("batch_id") == batch_id)
+            publish(stored.drop("batch_id"), batch_id)
         if rejects:
             append_batch(ingest.rejected(parsed, "score_messages", ingest.topic_locator()), rejects, batch_id)
 

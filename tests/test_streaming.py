@@ -210,3 +210,24 @@ def test_stateful_streams_resume_from_checkpoint(spark, small_dir, tmp_path):
                           str(tmp_path / "wcp"), DRAIN).awaitTermination()
     got = read_latest(spark, str(tmp_path / "wc"), ["word"], "word string, count bigint")
     assert rows(got) == rows(words.word_count(words.tokenize(messages)))
+
+
+def test_enrichment_stream_publishes_each_batch(spark, small_dir, tmp_path):
+    from eventflow.operators import enrich
+    from eventflow.sources.lookup import RefreshingLookup
+
+    messages = read_table(spark, small_dir, "score_messages")
+    split_table(messages, tmp_path / "in", 3, "kafka_ts")
+    lookup_table = read_table(spark, small_dir, "area_lookup")
+    lookup = RefreshingLookup(lambda: enrich.latest_snapshot(lookup_table))
+    published = []
+
+    def publish(rows, batch_id):
+        published.append((batch_id, rows.count()))
+
+    jobs.start_enrichment(stream_of(spark, tmp_path / "in", "score_messages"), lookup, str(tmp_path / "out"),
+                          str(tmp_path / "cp"), DRAIN, publish=publish).awaitTermination()
+    country_map = enrich.invert_dimension(enrich.latest_snapshot(lookup_table)).select("country", "area")
+    want = enrich.enriched_elements(enrich.parse_messages(messages), country_map)
+    assert sum(n for _, n in published) == want.count()
+    assert len(published) >= 3
