@@ -106,6 +106,7 @@ def test_row_numbers_in_time_chunks(spark):
 
 
 def test_click_cap_tags(spark):
+    # Made-up clicks of one user and ad: 102 on one day, 1 on the next.
     base = 1_704_067_200  # midnight UTC
     rows = [("f", i, 7, 9, "p", "c", ts(base + i)) for i in range(102)] + [("f", 500, 7, 9, "p", "c", ts(base + 86400))]
     df = spark.createDataFrame(rows, "file_name string, line_no long, user_id long, ad_id long, "
@@ -118,6 +119,7 @@ def test_click_cap_tags(spark):
 
 
 def test_login_pairs(spark):
+    # Made-up login outcomes: (user, outcome, second).
     rows = [(1, "fail", 0), (1, "fail", 1), (1, "fail", 2), (2, "fail", 0), (2, "success", 1), (2, "fail", 2),
             (3, "fail", 0), (3, "fail", 3), (4, "fail", 58), (4, "fail", 61), (5, "FAIL", 0), (5, "fail", 1)]
     data = [(u, o, ts(1_700_000_000 + s), ts(1_700_000_100 + s), "h", f"{u},ip,{o},{s}") for u, o, s in rows]
