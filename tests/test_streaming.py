@@ -231,3 +231,20 @@ def test_enrichment_stream_publishes_each_batch(spark, small_dir, tmp_path):
     want = enrich.enriched_elements(enrich.parse_messages(messages), country_map)
     assert sum(n for _, n in published) == want.count()
     assert len(published) >= 3
+
+
+def test_processing_time_windows_keep_every_row(spark, small_dir, tmp_path):
+    messages = read_table(spark, small_dir, "word_lines")
+    values = read_table(spark, small_dir, "keyed_values")
+    split_table(messages, tmp_path / "words", 2, "kafka_ts")
+    split_table(values, tmp_path / "values", 2, "seq")
+    jobs.start_processing_time_words(stream_of(spark, tmp_path / "words", "word_lines"), str(tmp_path / "w"),
+                                     str(tmp_path / "wc"), DRAIN).awaitTermination()
+    jobs.start_processing_time_sums(stream_of(spark, tmp_path / "values", "keyed_values"), str(tmp_path / "s"),
+                                    str(tmp_path / "sc"), DRAIN).awaitTermination()
+    schema = "window_end timestamp, source string, item string, total bigint"
+    word_totals = read_latest(spark, str(tmp_path / "w"), ["window_end", "source", "item"], schema)
+    # Each token lies in two 10 s windows sliding by 5 s of its processing time.
+    assert word_totals.agg(F.sum("total")).first()[0] == 2 * words.tokenize(messages).count()
+    sums = read_latest(spark, str(tmp_path / "s"), ["window_end", "source", "item"], schema)
+    assert sums.agg(F.sum("total")).first()[0] == values.agg(F.sum("value")).first()[0]
