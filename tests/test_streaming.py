@@ -248,3 +248,20 @@ def test_processing_time_windows_keep_every_row(spark, small_dir, tmp_path):
     assert word_totals.agg(F.sum("total")).first()[0] == 2 * words.tokenize(messages).count()
     sums = read_latest(spark, str(tmp_path / "s"), ["window_end", "source", "item"], schema)
     assert sums.agg(F.sum("total")).first()[0] == values.agg(F.sum("value")).first()[0]
+
+
+def test_top_pages_stream_equals_batch_for_closed_windows(spark, small_dir, tmp_path):
+    from eventflow.operators import traffic
+
+    lines = read_table(spark, small_dir, "access_log")
+    hits = ingest.accepted(ingest.parse_access_log(lines), ingest.ACCESS_LOG_COLUMNS)
+    # Lines re-ordered by their own hit time, so no hit is late for the watermark.
+    ordered = hits.select("file_name", "line_no", "ts").join(lines, ["file_name", "line_no"])
+    split_table(ordered, tmp_path / "in", 4, "ts")
+    jobs.start_top_pages(stream_of(spark, tmp_path / "in", "access_log"), str(tmp_path / "out"),
+                         str(tmp_path / "cp"), DRAIN).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).drop("batch_id")
+    last_closed = got.agg(F.max("window_end")).first()[0]
+    want = traffic.top_pages(traffic.url_views_sliding(hits)).where(F.col("window_end") <= F.lit(last_closed))
+    assert got.count() > 0
+    assert rows(got) == rows(want)
