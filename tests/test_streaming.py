@@ -265,3 +265,45 @@ def test_top_pages_stream_equals_batch_for_closed_windows(spark, small_dir, tmp_
     want = traffic.top_pages(traffic.url_views_sliding(hits)).where(F.col("window_end") <= F.lit(last_closed))
     assert got.count() > 0
     assert rows(got) == rows(want)
+
+
+def test_visitor_streams_equal_batch_for_closed_windows(spark, small_dir, tmp_path):
+    from eventflow.operators import visitors
+
+    lines = read_table(spark, small_dir, "behavior_log")
+    rows_ = ingest.accepted(ingest.parse_user_behavior(lines), ingest.USER_BEHAVIOR_COLUMNS)
+    # Lines re-ordered by their own event time, so no row is late for the watermark.
+    ordered = rows_.select("file_name", "line_no", "ts").join(lines, ["file_name", "line_no"])
+    split_table(ordered, tmp_path / "in", 4, "ts")
+
+    def run(start, name):
+        start(stream_of(spark, tmp_path / "in", "behavior_log"), str(tmp_path / name), str(tmp_path / f"{name}cp"),
+              DRAIN).awaitTermination()
+        return str(tmp_path / name)
+
+    views = spark.read.parquet(run(jobs.start_page_views, "pv"))
+    uv = spark.read.parquet(run(jobs.start_unique_visitors, "uv"))
+    slots = jobs.read_visitor_slots(read_latest(spark, run(jobs.start_visitor_slots, "slots"),
+                                                ["window_end", "bucket"],
+                                                "window_end timestamp, bucket bigint, slots bigint"))
+    last_closed = views.agg(F.max("window_end")).first()[0]
+    closed = F.col("window_end") <= F.lit(last_closed)
+    assert rows(views) == rows(visitors.page_views(rows_).where(closed))
+    visits = visitors.filter_behavior(rows_)
+    assert rows(uv) == rows(visitors.unique_visitors(visits).where(F.col("window_end") <= F.lit(
+        uv.agg(F.max("window_end")).first()[0])))
+    assert rows(slots) == rows(visitors.unique_slots(visits))
+
+
+def test_daily_revenue_stream_equals_daily_totals(spark, small_dir, tmp_path):
+    from eventflow.operators import revenue
+
+    lines = read_table(spark, small_dir, "order_amount_log")
+    orders = ingest.accepted(ingest.parse_order_amounts(lines), ingest.ORDER_AMOUNT_COLUMNS)
+    # Lines re-ordered by their own order time, so no order is late for the watermark.
+    ordered = orders.select("file_name", "line_no", "ts").join(lines, ["file_name", "line_no"])
+    split_table(ordered, tmp_path / "in", 3, "ts")
+    jobs.start_daily_revenue(stream_of(spark, tmp_path / "in", "order_amount_log"), str(tmp_path / "out"),
+                             str(tmp_path / "cp"), DRAIN).awaitTermination()
+    got = read_latest(spark, str(tmp_path / "out"), ["day"], "day date, total decimal(18,2)")
+    assert rows(got) == rows(revenue.daily_order_total(orders))
