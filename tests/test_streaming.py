@@ -307,3 +307,22 @@ def test_daily_revenue_stream_equals_daily_totals(spark, small_dir, tmp_path):
                              str(tmp_path / "cp"), DRAIN).awaitTermination()
     got = read_latest(spark, str(tmp_path / "out"), ["day"], "day date, total decimal(18,2)")
     assert rows(got) == rows(revenue.daily_order_total(orders))
+
+
+def test_login_stream_equals_batch_before_the_watermark(spark, small_dir, tmp_path):
+    from eventflow.operators import logins
+
+    log = read_table(spark, small_dir, "login_log")
+    parsed = ingest.parse_logins(log)
+    events = ingest.accepted(parsed, [*ingest.LOGIN_COLUMNS, "raw"])
+    # Rows re-ordered by their own event time, so no event is late for the watermark.
+    ordered = events.select("received_at", "host", F.col("raw").alias("line"), "ts")
+    split_table(ordered, tmp_path / "in", 4, "ts")
+    jobs.start_login_warnings(stream_of(spark, tmp_path / "in", "login_log"), str(tmp_path / "out"),
+                              str(tmp_path / "cp"), DRAIN, delay="10 seconds").awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    horizon = events.agg(F.max(F.unix_seconds("ts"))).first()[0] - 10
+    want = logins.consecutive_failures(events).where(F.col("last_fail_time") < horizon)
+    assert got.count() > 0
+    assert rows(got.where(F.col("last_fail_time") < horizon)) == rows(want)
+    assert got.where(F.col("last_fail_time") >= horizon).count() == 0
