@@ -326,3 +326,22 @@ def test_login_stream_equals_batch_before_the_watermark(spark, small_dir, tmp_pa
     assert got.count() > 0
     assert rows(got.where(F.col("last_fail_time") < horizon)) == rows(want)
     assert got.where(F.col("last_fail_time") >= horizon).count() == 0
+
+
+def test_province_stream_equals_batch_for_closed_panes(spark, small_dir, tmp_path):
+    from eventflow.functions.time import floor_to
+
+    lines = read_table(spark, small_dir, "ad_click_log")
+    clicks = ingest.accepted(ingest.parse_ad_clicks(lines), ingest.AD_CLICK_COLUMNS)
+    # Lines re-ordered by their own click time, so no click is late for the watermark.
+    ordered = clicks.select("file_name", "line_no", "ts").join(lines, ["file_name", "line_no"])
+    split_table(ordered, tmp_path / "in", 3, "ts")
+    tagged_dir, counts_dir = str(tmp_path / "tagged"), str(tmp_path / "counts")
+    jobs.start_click_tagging(stream_of(spark, tmp_path / "in", "ad_click_log"), tagged_dir, str(tmp_path / "tc"),
+                             DRAIN, cap=2).awaitTermination()
+    tagged = spark.readStream.schema(jobs.TAGGED_SCHEMA).parquet(tagged_dir)
+    jobs.start_province_counts(tagged, counts_dir, str(tmp_path / "cc"), DRAIN).awaitTermination()
+    got = jobs.read_province_counts(spark.read.parquet(counts_dir))
+    watermark_us = clicks.agg(F.max(F.unix_micros("ts"))).first()[0] - 10_000_000
+    closed = fraud.tag_clicks(clicks, cap=2).where((floor_to("ts", 5) + F.lit(5_000_000)) <= F.lit(watermark_us))
+    assert rows(got) == rows(fraud.passed_clicks_by_province(closed))
