@@ -164,3 +164,24 @@ def test_ad_job_writes_counts_alerts_and_rejects(spark, small_dir, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "ads" / "rejected"))
     total = read_table(spark, small_dir, "ad_click_log").count()
     assert rejected.count() + ingestion.ingest_ad_clicks(spark, small_dir).count() == total
+
+
+def test_broadcast_only_after_size_check(spark, capsys):
+    from eventflow.operators.enrich import bounded_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big_rows = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+
+    def strategy(side):
+        capsys.readouterr()
+        facts.join(side, "k").explain()
+        return "BroadcastHashJoin" in capsys.readouterr().out
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert strategy(bounded_broadcast(small, max_rows=20))
+        assert not strategy(bounded_broadcast(big_rows, max_rows=20))
+        assert not strategy(bounded_broadcast(small, max_rows=20, max_bytes=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
