@@ -185,3 +185,13 @@ def test_broadcast_only_after_size_check(spark, capsys):
         assert not strategy(bounded_broadcast(small, max_rows=20, max_bytes=10))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from eventflow.__main__ import main
+    from eventflow.plans import revenue
+
+    main(["plans.revenue.daily_order_total", small_dir, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.exceptAll(revenue.daily_order_total(spark, small_dir)).count() == 0
+    assert written.count() == revenue.daily_order_total(spark, small_dir).count()
