@@ -195,3 +195,15 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     written = spark.read.parquet(str(tmp_path / "out"))
     assert written.exceptAll(revenue.daily_order_total(spark, small_dir)).count() == 0
     assert written.count() == revenue.daily_order_total(spark, small_dir).count()
+
+
+def test_upsert_replaces_updated_keys_and_keeps_the_rest(spark, tmp_path):
+    from eventflow.sinks.tables import upsert_rows
+
+    path = str(tmp_path / "table")
+    first = spark.createDataFrame([(1, 10, 0), (2, 20, 0), (3, 30, 1)], "k long, v long, part long")
+    upsert_rows(spark, first, path, ["k"], "part")
+    upsert_rows(spark, spark.createDataFrame([(2, 21, 0), (4, 40, 2)], "k long, v long, part long"), path, ["k"], "part")
+    upsert_rows(spark, spark.createDataFrame([(2, 21, 0), (4, 40, 2)], "k long, v long, part long"), path, ["k"], "part")
+    got = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
+    assert got == [(1, 10), (2, 21), (3, 30), (4, 40)]
