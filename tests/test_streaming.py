@@ -345,3 +345,15 @@ def test_province_stream_equals_batch_for_closed_panes(spark, small_dir, tmp_pat
     watermark_us = clicks.agg(F.max(F.unix_micros("ts"))).first()[0] - 10_000_000
     closed = fraud.tag_clicks(clicks, cap=2).where((floor_to("ts", 5) + F.lit(5_000_000)) <= F.lit(watermark_us))
     assert rows(got) == rows(fraud.passed_clicks_by_province(closed))
+
+
+def test_enrichment_refuses_to_start_without_a_lookup(spark, small_dir, tmp_path):
+    import pytest
+
+    from eventflow.sources.lookup import NoSnapshotError, RefreshingLookup
+
+    empty = RefreshingLookup(lambda: spark.createDataFrame([], "snapshot_at timestamp, area string, countries string"))
+    split_table(read_table(spark, small_dir, "score_messages"), tmp_path / "in", 1, "kafka_ts")
+    with pytest.raises(NoSnapshotError):
+        jobs.start_enrichment(stream_of(spark, tmp_path / "in", "score_messages"), empty, str(tmp_path / "out"),
+                              str(tmp_path / "cp"), DRAIN)
