@@ -191,3 +191,16 @@ def test_date_times_do_not_roll_over(spark):
            .select(parse_datetime("t", ORDER_TIME_PATTERN, (1, 2, 3, 4, 5, 6), "+08:00")).collect()]
     assert [g is not None for g in got] == [True, False, False, False, False, False, True]
     assert got[0] == ts(1709604000)  # 10:00 at UTC+8 is 02:00 UTC
+
+
+def test_text_lines_keep_inner_cr_and_empty_lines(spark, tmp_path):
+    from eventflow.sources.text_files import read_text_lines
+
+    folder = tmp_path / "files"
+    (folder / "a").mkdir(parents=True)
+    # Made-up file contents with an inner CR, a CR before the line break and empty lines.
+    (folder / "a" / "one.csv").write_bytes("x\ry\r\n\nz\n\n".encode("utf-8"))
+    (folder / "two.txt").write_bytes("café\tné\n".encode("utf-8"))
+    got = sorted((r.file, r.line) for r in read_text_lines(spark, str(folder)).collect())
+    assert got == sorted([("a/one.csv", "x\ry"), ("a/one.csv", ""), ("a/one.csv", "z"), ("a/one.csv", ""),
+                          ("two.txt", "café\tné")])
