@@ -26,7 +26,6 @@ from pyspark.sql.window import Window
 from eventflow.llm import documents
 from eventflow.llm.text_arrays import (LETTER_OR_DIGIT, lower_ascii, pieces, prefix_hashes, shingle_hashes,
                                        span_hashes, utf8, word_spans)
-from eventflow.sinks.tables import materialize
 
 WINDOW_WORDS = 10
 #: Windows are joined on shingles of this many words, or on all words of a shorter item.
@@ -145,15 +144,15 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     """
     spark = docs.sparkSession
     texts = documents.keyed(docs)
-    windows = materialize(benchmark_windows(items, window), "benchmark-windows")
+    windows = documents.stored(benchmark_windows(items, window), "benchmark-windows")
     shingles = windows.select("words", "items", F.inline("shingles"))
     counts = _shingle_counts(texts, _flags(spark, shingles))
     rarest = F.min_by(F.struct("hash", "size", "place"), F.struct(F.coalesce("n", F.lit(0)), "hash", "place"))
-    keys = materialize(shingles.join(counts, "hash", "left").groupBy("words")
+    keys = documents.stored(shingles.join(counts, "hash", "left").groupBy("words")
                        .agg(F.first("items").alias("items"), rarest.alias("key"))
                        .select(F.col("words").alias("window"), "items", "key.*"), "benchmark-keys")
 
-    read = materialize(_occurrences(texts, _flags(spark, keys), window), "benchmark-occurrences")
+    read = documents.stored(_occurrences(texts, _flags(spark, keys), window), "benchmark-occurrences")
     start = F.col("at") - F.col("place")
     size = F.size("window")
     at = (start - F.col("first") + 1).cast("int")

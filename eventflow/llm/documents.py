@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.sinks.tables import materialize
+
 #: The columns of the ``documents`` table.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -30,3 +35,25 @@ def join_rows(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame
     right = right.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     same = left["doc_id"].eqNullSafe(right["_doc_id"]) & (left["text_key"] == right["_text_key"])
     return left.join(right, same, how).drop("_doc_id", "_text_key")
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that a job's shuffles take as soon as the job has ended."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to the shared folder and read from there.
+
+    Later steps start from the files: nothing is computed twice, and a lost
+    executor costs no more than the step that it was working on.
+    """
+    with _dropping_shuffles(rows.sparkSession):
+        return materialize(rows, name)
