@@ -24,19 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventflow.llm import documents
+from eventflow.llm.flags import flag_table, flagged
 from eventflow.llm.text_arrays import (LETTER_OR_DIGIT, lower_ascii, pieces, prefix_hashes, shingle_hashes,
                                        span_hashes, utf8, word_spans)
 
 WINDOW_WORDS = 10
 #: Windows are joined on shingles of this many words, or on all words of a shorter item.
 SHINGLE_WORDS = 3
-#: Slots of the flag table that tells shingles of the benchmark from others (1 byte each).
-FLAG_SLOTS = 1 << 22
 
 _WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
 
 
-def _shingles(text: str) -> list[str]:
+def _words(text: str) -> list[str]:
     return _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
 
 
@@ -46,7 +45,7 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
         for batch in batches:
             rows = []
             for item_id, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                words = _shingles(text)
+                words = _words(text)
                 if not words:
                     continue
                 data, offsets = utf8(pa.array(words))
@@ -69,14 +68,9 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
 
 
 def _flags(spark: SparkSession, shingles: DataFrame):
-    """The sizes in use and, for each, a broadcast table of flags by shingle hash."""
-    slot = F.col("hash").bitwiseAND(F.lit(FLAG_SLOTS - 1))
-    slots = shingles.select("size", slot.alias("slot")).distinct().toPandas()  # at most FLAG_SLOTS for each size
-    tables = {}
-    for size, own in slots.groupby("size"):
-        tables[int(size)] = np.zeros(FLAG_SLOTS, bool)
-        tables[int(size)][own["slot"].to_numpy()] = True
-    return spark.sparkContext.broadcast(tables)
+    """For each shingle size in use, a broadcast table of flags by shingle hash."""
+    sizes = [row["size"] for row in shingles.select("size").distinct().collect()]  # at most SHINGLE_WORDS
+    return spark.sparkContext.broadcast({n: flag_table(shingles.where(F.col("size") == n), "hash") for n in sizes})
 
 
 def _flagged(batch: pa.RecordBatch, tables: dict[int, np.ndarray]):
@@ -88,7 +82,7 @@ def _flagged(batch: pa.RecordBatch, tables: dict[int, np.ndarray]):
     found = []
     for size, table in tables.items():
         joined = shingle_hashes(words, size)
-        at = np.flatnonzero(table[joined & np.uint64(FLAG_SLOTS - 1)])
+        at = np.flatnonzero(flagged(table, joined))
         text = np.searchsorted(before, at, "right") - 1
         inside = at + size <= before[text + 1]
         found.append((size, at[inside], text[inside], joined[at[inside]].view(np.int64)))

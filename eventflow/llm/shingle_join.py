@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm import documents
 from eventflow.llm.components import connected_components
+from eventflow.llm.flags import flag_table, flagged
 from eventflow.llm.prefix_tree import PrefixTree
 from eventflow.llm.text_arrays import (NOT_SPACE, as_lists, lower_ascii, mix, pieces, prefix_hashes, shingle_hashes,
                                        span_hashes, take_runs, utf8, word_spans)
@@ -88,14 +89,20 @@ def _beginnings(texts: DataFrame, size: int, percent: int) -> DataFrame:
                                  "first array<bigint>")
 
 
-def _whole_sets(texts: DataFrame, size: int) -> DataFrame:
+def _whole_sets(texts: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """The whole sets of the candidates; flags keep most other texts' sets from being moved to the join."""
+    flags = texts.sparkSession.sparkContext.broadcast(flag_table(candidates, "text_key"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
+            piece = piece.filter(pa.array(flagged(flags.value, piece.column("text_key").to_numpy())))
             hashes, offsets = _distinct_shingles(piece, size)
-            yield pa.RecordBatch.from_arrays([piece.column("set_key"), as_lists(hashes.view(np.int64), offsets,
-                                                                                pa.int64())], ["set_key", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), piece.column("text_key"), as_lists(hashes.view(np.int64), offsets, pa.int64())],
+                ["doc_id", "text_key", "shingles"])
 
-    return texts.mapInArrow(cut, "set_key bigint, shingles array<bigint>")
+    sets = texts.mapInArrow(cut, "doc_id bigint, text_key bigint, shingles array<bigint>")
+    return documents.join_rows(sets, candidates, "inner").select("set_key", "shingles")
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -117,7 +124,7 @@ def _ordered(sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.select("set_key", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
     ranked = (shingles.join(counts, "shingle").groupBy("set_key")
-              .agg(F.sort_array(F.collect_list(F.struct(F.col("n"), F.col("shingle"))), asc=False).alias("ranked")))
+              .agg(F.sort_array(F.collect_set(F.struct("n", "shingle")), asc=False).alias("ranked")))
     size = F.size("ranked")
     least = F.ceil(size * percent / F.lit(100)).cast("int")
     return (ranked.where(F.size(F.filter("ranked", lambda x: x["n"] > 1)) >= least)
@@ -174,8 +181,7 @@ def near_equal_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     texts = documents.keyed(docs)
     sets = documents.stored(_beginnings(texts, size, percent), "shingle-beginnings")
     candidates = documents.stored(_candidates(sets, percent), "shingle-candidates")
-    chosen = documents.join_rows(texts, candidates, "inner").dropDuplicates(["set_key"])
-    whole = documents.stored(_whole_sets(chosen, size), "shingle-sets")
+    whole = documents.stored(_whole_sets(texts, candidates, size), "shingle-sets")
     grouped = _grouped(documents.stored(_ordered(whole, percent), "ordered-shingles"))
     linked = connected_components(_links(grouped, percent))
     linked = linked.withColumnsRenamed({"node": "set_key", "component": "linked"})
