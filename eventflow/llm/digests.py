@@ -72,7 +72,8 @@ def level_ranks(texts: DataFrame) -> np.ndarray:
 def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the chosen windows of each text, and each text's offset in them.
 
-    A text shorter than a window is one feature as a whole.
+    A text whose windows fit one filter gives all of them, and one shorter than
+    a window is one feature as a whole.
     """
     prefixes, lengths = prefix_hashes(data), np.diff(offsets)
     whole = np.flatnonzero((lengths > 0) & (lengths < WINDOW))
@@ -84,12 +85,9 @@ def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple
         keys = ((ranks[entropy_levels(data)].astype(np.uint64) << np.uint64(54))
                 | ((own >> np.uint64(42)) << np.uint64(32)) | at.astype(np.uint64))
         windows = np.maximum(lengths - WINDOW + 1, 0)
-        few = np.flatnonzero((windows > 0) & (windows < NEIGHBOURHOOD))
-        many = np.flatnonzero(windows >= NEIGHBOURHOOD)
-        chosen = []
-        if len(few):
-            ends = np.stack([offsets[few], offsets[few] + windows[few]], axis=1).ravel()
-            chosen.append(np.minimum.reduceat(np.append(keys, np.uint64(2**64 - 1)), ends)[::2])
+        few = np.flatnonzero(windows < FILTER_FEATURES)
+        many = np.flatnonzero(windows >= FILTER_FEATURES)
+        chosen = [keys[take_runs(offsets[few], windows[few])]]
         size = 1
         while size < NEIGHBOURHOOD:  # a power of two
             keys, size = np.minimum(keys[:-size], keys[size:]) if len(keys) > size else keys, size * 2
