@@ -29,8 +29,9 @@ from eventflow.llm.text_arrays import (LETTER_OR_DIGIT, lower_ascii, pieces, pre
 #: Labelled texts of each class that the counts come from, and texts that set the score's weights, at most. They are
 #: chosen by a hash of their id.
 SAMPLE_TEXTS = 12_000
-#: Words and word pairs that the models keep, the most frequent ones; others are smoothed as unseen.
-MODEL_ENTRIES = 1_000_000
+#: Words and word pairs that the models keep, the most frequent ones. Those that neither class has seen more often than
+#: the discount say nothing and are left out before.
+MODEL_ENTRIES = 300_000
 #: What every count is lowered by before it speaks for its class; the shared counts take over the difference.
 DISCOUNT = 2.0
 THRESHOLD = 0.3
@@ -126,14 +127,15 @@ def _ratios(counts: DataFrame) -> tuple[np.ndarray, ...]:
                        *[F.sum(F.least(F.col(c), F.lit(DISCOUNT))) for c in ("toxic", "ordinary")]).first()
     if not totals[0] or not totals[1]:
         return tuple(np.zeros(0, np.uint64 if k % 2 == 0 else float) for k in range(4))
-    words = words.orderBy(both.desc(), "b").limit(MODEL_ENTRIES).toPandas().sort_values("b", key=_unsigned)
+    telling = F.greatest("toxic", "ordinary") > DISCOUNT
+    words = words.where(telling).orderBy(both.desc(), "b").limit(MODEL_ENTRIES).toPandas().sort_values("b", key=_unsigned)
     shared = words["classes"].to_numpy() / totals[2]
     chance = {c: np.maximum(words[c].to_numpy() - DISCOUNT, 0) / totals[k] + totals[3 + k] / totals[k] * shared
               for k, c in enumerate(("toxic", "ordinary"))}
     word_keys = _unsigned(words["b"]).to_numpy()
     word_ratio = np.log(chance["toxic"] / chance["ordinary"])
 
-    pairs = (counts.where(both > 1).orderBy(both.desc(), "pair").limit(MODEL_ENTRIES).toPandas()
+    pairs = (counts.where(telling).orderBy(both.desc(), "pair").limit(MODEL_ENTRIES).toPandas()
              .sort_values("pair", key=_unsigned))
     previous = pairs.groupby("a")
     at = np.minimum(np.searchsorted(word_keys, _unsigned(pairs["b"]).to_numpy()), len(word_keys) - 1)
