@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.sinks.files import remove_own_folder
 from eventflow.sinks.tables import materialize
 
 #: The columns of the ``documents`` table.
@@ -57,3 +58,10 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     with _dropping_shuffles(rows.sparkSession):
         return materialize(rows, name)
+
+
+def discard(rows: DataFrame) -> None:
+    """Delete the files behind rows that :func:`stored` returned, once nothing reads them any more."""
+    files = rows.inputFiles()
+    if files:
+        remove_own_folder(files[0].rpartition("/")[0])

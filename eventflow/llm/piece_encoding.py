@@ -95,12 +95,15 @@ class Encoder:
         starts = np.flatnonzero(data == 0x20)  # every text that is not empty starts with a space
         if not len(starts):
             return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-        ends = np.append(starts[1:], len(data))
+        ids, first = self.encode_words(data, starts, np.append(starts[1:], len(data)))
+        return ids, first[np.searchsorted(starts, offsets)]
+
+    def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and the offset of each word's ids; equal words are segmented once."""
         _, one, word = np.unique(span_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
         ids, first = self._segment(data, starts[one], ends[one])
         counts = np.diff(first)[word]
-        return (ids[take_runs(first[word], counts)],
-                np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)])
+        return ids[take_runs(first[word], counts)], np.append(0, np.cumsum(counts))
 
     def _segment(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words in a row and the offset of each word's ids."""

@@ -182,8 +182,10 @@ def near_equal_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = documents.stored(_beginnings(texts, size, percent), "shingle-beginnings")
     candidates = documents.stored(_candidates(sets, percent), "shingle-candidates")
     whole = documents.stored(_whole_sets(texts, candidates, size), "shingle-sets")
-    grouped = _grouped(documents.stored(_ordered(whole, percent), "ordered-shingles"))
-    linked = connected_components(_links(grouped, percent))
+    ordered = documents.stored(_ordered(whole, percent), "ordered-shingles")
+    documents.discard(whole)
+    linked = connected_components(_links(_grouped(ordered), percent))
+    documents.discard(ordered)
     linked = linked.withColumnsRenamed({"node": "set_key", "component": "linked"})
 
     classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
