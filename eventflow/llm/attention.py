@@ -78,7 +78,7 @@ class AttentionModel:
             out[place] = np.log10(np.einsum("nk,nk->n", gate[inside], distributions[targets[place]]) + 1e-30)
         return out
 
-    def train(self, windows: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.01, seed: int = 1) -> None:
+    def train(self, windows: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.03, seed: int = 1) -> None:
         """Adam on the mean log-likelihood of random windows of ``WINDOW`` + 1 ids each."""
         rng, w = np.random.default_rng(seed), self.w
         first = {name: np.zeros_like(x) for name, x in w.items()}
