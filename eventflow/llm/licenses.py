@@ -32,6 +32,9 @@ NOTICES = {
 SIMILARITY = 0.8
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 
+#: Words that most texts have; they sift lines only where a notice has too little else.
+COMMON_WORDS = {"a", "and", "by", "is", "of", "the", "this", "to", "under", "use"}
+
 _WORD = "[a-z0-9]+"
 
 
@@ -50,12 +53,12 @@ def _vectors(notices: dict[str, list[str]]) -> tuple[list[tuple[str, int, str, f
 def _telling(rows: list[tuple[str, int, str, float]], similarity: float) -> set[str]:
     """Words of which a line must have one: without a notice's heaviest words the cosine stays too small.
 
-    Of equally heavy words the longer ones are taken, which are rarer in other text.
+    Common words come last, and of equally heavy ones the longer, which are rarer in other text, come first.
     """
     telling = set()
     for k in {k for _, k, _, _ in rows}:
         left = 1.0
-        for _, _, word, weight in sorted((r for r in rows if r[1] == k), key=lambda r: (-r[3], -len(r[2]))):
+        for _, _, word, weight in sorted((r for r in rows if r[1] == k), key=lambda r: (r[2] in COMMON_WORDS, -r[3], -len(r[2]))):
             if left < similarity**2:
                 break
             telling.add(word)
