@@ -13,12 +13,15 @@ import numpy as np
 WINDOW = 32
 WIDTH = 16
 MIXTURE = 32
-_BLOCKED = np.float32(-1e9)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+def _softmax(x: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+    """Shares along the last axis, none for places that are not ``allowed``; one of each row must be."""
+    x = np.exp(np.clip(x, -60, 60))
+    if allowed is not None:
+        x *= allowed
+    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
+    return x
 
 
 class AttentionModel:
@@ -40,43 +43,64 @@ class AttentionModel:
                     "last": draw(WIDTH, WIDTH, scale=0.3), "distance": np.zeros(WINDOW, np.float32),
                     "mix": draw(WIDTH, MIXTURE, scale=0.3), "logits": logits.astype(np.float32)})
 
-    def _forward(self, ids: np.ndarray, texts: np.ndarray):
-        """Mixture weights after each id; attention stays in the same text and looks back only."""
-        w, length = self.w, ids.shape[1]
-        x = w["embed"][ids]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        back = np.arange(length)[:, None] - np.arange(length)
-        bias = np.where(back >= 0, w["distance"][np.maximum(back, 0)], _BLOCKED)
-        scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + bias
-        scores[texts[:, :, None] != texts[:, None, :]] = _BLOCKED
-        attention = _softmax(scores)
-        hidden = np.tanh(attention @ v + x @ w["last"])
-        return x, q, k, v, attention, hidden, _softmax(hidden @ w["mix"])
+    def _project(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The embedding of each id, and its query, key, value and own share of the hidden state."""
+        w = self.w
+        x = w["embed"][ids.ravel()]
+        parts = x @ np.concatenate([w["query"], w["key"], w["value"], w["last"]], axis=1)
+        return tuple(y.reshape(*ids.shape, WIDTH) for y in (x, *np.split(parts, 4, axis=1)))
+
+    def _attend(self, q: np.ndarray, k: np.ndarray, v: np.ndarray, own: np.ndarray, texts: np.ndarray):
+        """Mixture weights at the last positions of windows, as many as ``q`` has.
+
+        Attention stays in the same text and looks back only.
+        """
+        asked, length = q.shape[1], k.shape[1]
+        back = np.arange(length - asked, length)[:, None] - np.arange(length)
+        scores = q @ k.transpose(0, 2, 1)
+        scores /= np.float32(np.sqrt(WIDTH))
+        scores += self.w["distance"][np.maximum(back, 0)]
+        allowed = (back >= 0).astype(np.float32)
+        mixed = np.flatnonzero(texts[:, 0] != texts[:, -1])
+        if len(mixed):
+            allowed = np.repeat(allowed[None], len(q), axis=0)
+            allowed[mixed] *= texts[mixed, length - asked:, None] == texts[mixed, None, :]
+        attention = _softmax(scores, allowed)
+        hidden = np.tanh(attention @ v + own)
+        gate = _softmax(hidden.reshape(-1, WIDTH) @ self.w["mix"])
+        return attention, hidden, gate.reshape(*hidden.shape[:2], MIXTURE)
 
     def distributions(self) -> np.ndarray:
         """The chance of each id (rows) in each part of the mixture."""
         return np.ascontiguousarray(_softmax(self.w["logits"]).T)
 
-    def log10_chances(self, ids: np.ndarray, targets: np.ndarray, texts: np.ndarray,
-                      distributions: np.ndarray) -> np.ndarray:
+    def log10_chances(self, ids: np.ndarray, targets: np.ndarray, texts: np.ndarray, distributions: np.ndarray,
+                      firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of the chance of each target after the ids before it, for a stream of texts.
 
+        The second array has that of any of the ids that ``firsts`` marks.
         Windows overlap by half: every target is scored once, in the window that
         shows it the longest context.
         """
         count, half = len(ids), WINDOW // 2
-        out = np.empty(count)
-        padding = (-count) % half + half
+        out, first = np.empty(count, np.float32), np.empty(count, np.float32)
+        first_chances = distributions[firsts].sum(axis=0)
+        padding = (-count) % half
         ids, texts = np.pad(ids, (half, padding)), np.pad(texts, (half, padding), constant_values=-1)
         starts = np.arange(0, count, half)
         for some in np.array_split(starts, len(starts) // 256 + 1):
-            at = some[:, None] + np.arange(WINDOW)
-            gate = self._forward(ids[at], texts[at])[-1][:, half:].reshape(-1, MIXTURE)
-            place = (some[:, None] + np.arange(half)).ravel()
-            inside = place < count
-            place = place[inside]
-            out[place] = np.log10(np.einsum("nk,nk->n", gate[inside], distributions[targets[place]]) + 1e-30)
-        return out
+            if not len(some):
+                continue
+            span = slice(some[0], some[-1] + WINDOW)
+            _, q, k, v, own = self._project(ids[span])
+            at = (some - some[0])[:, None] + np.arange(WINDOW)
+            late = at[:, half:]
+            gate = self._attend(q[late], k[at], v[at], own[late], texts[span][at])[-1].reshape(-1, MIXTURE)
+            place = slice(some[0], min(some[-1] + half, count))
+            gate = gate[:place.stop - place.start]
+            out[place] = np.einsum("nk,nk->n", gate, distributions[targets[place]])
+            first[place] = gate @ first_chances
+        return np.log10(out + np.float32(1e-30)), np.log10(first + np.float32(1e-30))
 
     def train(self, windows: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.03, seed: int = 1) -> None:
         """Adam on the mean log-likelihood of random windows of ``WINDOW`` + 1 ids each."""
@@ -94,7 +118,8 @@ class AttentionModel:
     def _slopes(self, ids: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean negative log-likelihood."""
         w, size = self.w, ids.size
-        x, q, k, v, attention, hidden, gate = self._forward(ids, np.zeros_like(ids))
+        x, q, k, v, own = self._project(ids)
+        attention, hidden, gate = self._attend(q, k, v, own, np.zeros_like(ids))
         chances = _softmax(w["logits"])
         share = gate * chances[:, targets].transpose(1, 2, 0)
         share /= share.sum(axis=-1, keepdims=True) + 1e-30  # each part's responsibility for the target

@@ -69,6 +69,11 @@ class PieceTable:
                     scores[i] = -np.log(i + 1.0)
         return cls(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), scores, byte_ids)
 
+    def first_pieces(self) -> np.ndarray:
+        """Which ids can only start a word: those of pieces that begin with a space."""
+        first = np.append(self.data, np.uint8(0))[self.offsets[:-1]] == 0x20
+        return first & (np.diff(self.offsets) > 0)
+
     def probes(self) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length of pieces: the length, their sorted hashes, and the scores and ids in that order."""
         lengths = np.diff(self.offsets)

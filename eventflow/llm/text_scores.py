@@ -2,8 +2,8 @@
 
 A text is its words, in lower case, and an end. The words of all training texts
 are counted. A self-attention model over piece ids gives every word a chance
-from its context; for frequent words it is averaged with their share of the
-counts. The plain counts alone, smoothed, give the score to compare with.
+from its context, which is averaged with the word's share of the counts. The
+plain counts alone, smoothed, give the score to compare with.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ FREQUENT_WORDS = 200_000
 SAMPLE_TEXTS = 4_000
 SAMPLE_WINDOWS = 40_000
 SMOOTHING = 0.1
+#: What the attention model's chance of a word weighs against the word's share of the counts.
+CONTEXT_WEIGHT = 0.6
+#: Bytes of text that a task scores at once; words that occur again in them are cut into pieces once.
+SCORED_BYTES = 6 << 20
 _START, _END = 1, 2  # ids of the control pieces <s> and </s>
 
 
@@ -59,6 +63,26 @@ def _streams(encoder: Encoder, data, starts, ends, before):
     return inputs, targets, texts, words
 
 
+def _word_chances(model: AttentionModel, streams, distributions, firsts: np.ndarray, count: int) -> np.ndarray:
+    """log10 of the chance of each word, and of each text's end, after all before it.
+
+    A word ends where the next piece can only start another one. That chance
+    belongs to the word, and the next word's first piece is taken as given to
+    be a first one; so the chances of all words at one place add up to one.
+    """
+    inputs, targets, texts, word = streams
+    chances, first = model.log10_chances(inputs, targets, texts, distributions, firsts)
+    begins = np.flatnonzero(np.diff(word, prepend=-1))
+    chances[begins] -= first[begins]
+    later = begins[inputs[begins] != _START]
+    chances[later - 1] += first[later]
+    return np.bincount(word, chances, count)
+
+
+def _mixed(chance: Column, share: Column) -> Column:
+    return F.log10(CONTEXT_WEIGHT * F.pow(F.lit(10.0), F.greatest(chance, F.lit(-300.0))) + (1 - CONTEXT_WEIGHT) * share)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``hash, n``: how often each word occurs in the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +143,9 @@ def score_texts(docs: DataFrame, training: Column, table: PieceTable) -> DataFra
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights, keys, known = shared.value
         encoder, model = Encoder(PieceTable(*vocabulary)), AttentionModel(weights)
-        distributions = model.distributions()
-        for piece in pieces(batches):
+        distributions, firsts = model.distributions(), encoder.table.first_pieces()
+        firsts[_END] = True
+        for piece in pieces(batches, limit=SCORED_BYTES):
             data, starts, word_ends, before, words = _words(piece)
             number = np.diff(before)
             count = np.zeros(len(words), np.int64)
@@ -130,31 +155,35 @@ def score_texts(docs: DataFrame, training: Column, table: PieceTable) -> DataFra
             text = np.repeat(np.arange(len(number)), number)
             base = np.bincount(text, np.where(count > 0, np.log10((count + SMOOTHING) / below), 0), len(number))
             rare = np.flatnonzero(count == 0)
-            inputs, targets, texts_, word = _streams(encoder, data, starts, word_ends, before)
-            chances = model.log10_chances(inputs, targets, texts_, distributions)
-            by_word = np.bincount(word, chances, len(words) + len(number))
+            chance = _word_chances(model, _streams(encoder, data, starts, word_ends, before), distributions, firsts,
+                                   len(words) + len(number))
             share = np.insert(count, before[1:], ends) / max(total, 1)
-            by_word = np.log10(0.5 * 10.0**np.maximum(by_word, -300) + 0.5 * share)
-            scores = np.add.reduceat(by_word, before[:-1] + np.arange(len(number)))
+            mixed = np.log10(CONTEXT_WEIGHT * 10.0**np.maximum(chance, -300) + (1 - CONTEXT_WEIGHT) * share)
+            mixed[rare + text[rare]] = 0  # scored with their counts below
+            scores = np.add.reduceat(mixed, before[:-1] + np.arange(len(number)))
+            others = pa.StructArray.from_arrays([pa.array(words[rare].view(np.int64)), pa.array(chance[rare + text[rare]])],
+                                                ["hash", "chance"])
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("text_key"), pa.array(number + 1),
                  pa.array(np.bincount(text, count > 0, len(number)).astype(np.int64) + (ends > 0)),
                  pa.array(base + np.log10((ends + SMOOTHING) / below)), pa.array(scores),
-                 as_lists(words[rare].view(np.int64), np.searchsorted(rare, before), pa.int64())],
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, before), pa.int32()), others)],
                 ["doc_id", "text_key", "n_tokens", "known", "base", "score", "rare"])
 
     scored = documents.stored(texts.mapInArrow(
         score, "doc_id bigint, text_key bigint, n_tokens bigint, known bigint, base double, score double, "
-               "rare array<bigint>"), "text-scores")
+               "rare array<struct<hash: bigint, chance: double>>"), "text-scores")
     row = F.xxhash64("doc_id", "text_key")
-    rare = scored.dropDuplicates(["doc_id", "text_key"]).select(row.alias("row"), F.explode("rare").alias("hash"))
+    rare = scored.dropDuplicates(["doc_id", "text_key"]).select(row.alias("row"), F.inline("rare"))
     n = F.coalesce("n", F.lit(0))
     sums = rare.join(counts, "hash", "left").groupBy("row").agg(
-        F.sum((n > 0).cast("bigint")).alias("rare_known"), F.sum(F.log10((n + SMOOTHING) / below)).alias("rare_base"))
+        F.sum((n > 0).cast("bigint")).alias("rare_known"), F.sum(F.log10((n + SMOOTHING) / below)).alias("rare_base"),
+        F.sum(_mixed(F.col("chance"), n / max(total, 1))).alias("rare_score"))
     return (scored.drop("rare").withColumn("row", row).join(sums, "row", "left")
             .select("doc_id", "text_key", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("bigint").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+                    (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
 
 
 def language_scores(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
