@@ -46,9 +46,9 @@ class AttentionModel:
     def _project(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The embedding of each id, and its query, key, value and own share of the hidden state."""
         w = self.w
-        x = w["embed"][ids.ravel()]
+        x = np.take(w["embed"], ids.ravel(), axis=0)
         parts = x @ np.concatenate([w["query"], w["key"], w["value"], w["last"]], axis=1)
-        return tuple(y.reshape(*ids.shape, WIDTH) for y in (x, *np.split(parts, 4, axis=1)))
+        return tuple(np.ascontiguousarray(y).reshape(*ids.shape, WIDTH) for y in (x, *np.split(parts, 4, axis=1)))
 
     def _attend(self, q: np.ndarray, k: np.ndarray, v: np.ndarray, own: np.ndarray, texts: np.ndarray):
         """Mixture weights at the last positions of windows, as many as ``q`` has.
@@ -95,10 +95,11 @@ class AttentionModel:
             _, q, k, v, own = self._project(ids[span])
             at = (some - some[0])[:, None] + np.arange(WINDOW)
             late = at[:, half:]
-            gate = self._attend(q[late], k[at], v[at], own[late], texts[span][at])[-1].reshape(-1, MIXTURE)
+            windows = [np.take(x, places, axis=0) for x, places in ((q, late), (k, at), (v, at), (own, late), (texts[span], at))]
+            gate = self._attend(*windows)[-1].reshape(-1, MIXTURE)
             place = slice(some[0], min(some[-1] + half, count))
             gate = gate[:place.stop - place.start]
-            out[place] = np.einsum("nk,nk->n", gate, distributions[targets[place]])
+            out[place] = np.einsum("nk,nk->n", gate, np.take(distributions, targets[place], axis=0))
             first[place] = gate @ first_chances
         return np.log10(out + np.float32(1e-30)), np.log10(first + np.float32(1e-30))
 
