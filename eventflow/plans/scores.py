@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import enrich
 from eventflow.plans.ingestion import parsed_score_messages
 from eventflow.sources.kafka import encode_records
+from eventflow.sources.lookup import NoSnapshotError
 from eventflow.sources.tables import read_table
 
 
@@ -15,6 +16,14 @@ def area_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "area_lookup")
 
 
+def latest_area_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest snapshot of the area lookup; an error if the lookup was never filled."""
+    lookup = area_lookup(spark, tables_dir)
+    if lookup.isEmpty():
+        raise NoSnapshotError("the area lookup has no snapshot")
+    return enrich.latest_snapshot(lookup)
+
+
 def flatten_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per element of each message's data array, with the message dt."""
     return enrich.flatten_json_records(parsed_score_messages(spark, tables_dir))
@@ -22,7 +31,7 @@ def flatten_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the latest snapshot of the area lookup."""
-    return enrich.latest_snapshot(area_lookup(spark, tables_dir)).select("snapshot_at", "area", "countries")
+    return latest_area_lookup(spark, tables_dir).select("snapshot_at", "area", "countries")
 
 
 def invert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +40,7 @@ def invert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.invert_dimension(enrich.latest_snapshot(area_lookup(spark, tables_dir)))
+    return enrich.invert_dimension(latest_area_lookup(spark, tables_dir))
 
 
 def enrich_area(spark: SparkSession, tables_dir: str) -> DataFrame:

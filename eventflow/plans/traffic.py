@@ -24,5 +24,4 @@ def result_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top pages written to a Parquet table, replaced on rerun, and read back."""
     target = new_work_dir(spark, "top_pages")
     replace_table(top_pages(spark, tables_dir), target)
-    replace_table(top_pages(spark, tables_dir), target)
     return spark.read.parquet(target)

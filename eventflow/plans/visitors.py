@@ -66,17 +66,11 @@ def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-row slot counts applied as keyed updates to a stored table, read back.
-
-    The job is run twice into the same table to show that a rerun leaves
-    the same rows.
-    """
+    """Per-row slot counts applied as keyed updates to a stored table, read back."""
     path = new_work_dir(spark, "window_counts")
-    for _ in range(2):
-        updates = (running_unique_visitors(spark, tables_dir)
-                   .select("window_end", F.col("uv_so_far").alias("uv"),
-                           F.struct("uv_so_far").alias("update_order")))
-        store_window_counts(spark, updates, path)
+    updates = (running_unique_visitors(spark, tables_dir)
+               .select("window_end", F.col("uv_so_far").alias("uv"), F.struct("uv_so_far").alias("update_order")))
+    store_window_counts(spark, updates, path)
     return read_window_counts(spark, path)
 
 

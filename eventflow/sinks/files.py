@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark import SparkContext
+
 
 def filesystem(uri: str):
     """A ``pyarrow.fs`` file system and the path inside it for a folder URI or path."""
@@ -14,10 +16,26 @@ def filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def _hadoop(uri: str):
+    """Spark's own file system for a path, and the path in full; on the driver only."""
+    context = SparkContext.getOrCreate()
+    path = context._jvm.org.apache.hadoop.fs.Path(uri)
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
+
+
+def qualified(uri: str) -> str:
+    """The path with its scheme, as Spark resolves it: without one it is on the default file system."""
+    return _hadoop(uri)[1].toString()
+
+
+def make_folder(uri: str) -> None:
+    """Create a folder and those above it, where they are missing."""
+    files, path = _hadoop(uri)
+    files.mkdirs(path)
+
+
 def remove_own_folder(uri: str) -> None:
     """Delete a folder that the calling job created in the same run."""
-    from pyarrow import fs
-
-    filesystem_, path = filesystem(uri)
-    if filesystem_.get_file_info(path).type == fs.FileType.Directory:
-        filesystem_.delete_dir(path)
+    files, path = _hadoop(uri)
+    files.delete(path, True)

@@ -61,7 +61,9 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, path: str, keys: Sequen
     what it reads) and then replace their partitions in the table.
     """
     stored = _stored(spark, path)
-    merged = updates
+    own = new_work_dir(spark, "upsert-updates")
+    updates.write.parquet(own)
+    merged = updates = spark.read.parquet(own)
     if stored is not None:
         touched = updates.select(partition_col).distinct()
         kept = (stored.join(touched, partition_col, "left_semi")
@@ -72,6 +74,7 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, path: str, keys: Sequen
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     remove_own_folder(staging)
+    remove_own_folder(own)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:

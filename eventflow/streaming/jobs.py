@@ -26,7 +26,7 @@ from eventflow.functions import utc_text, visitor_slot
 from eventflow.functions.time import MICROS
 from eventflow.operators import enrich, fraud, ingest, traffic, visitors, words
 from eventflow.operators.windows import sliding_from_panes, top_n
-from eventflow.sinks.files import filesystem
+from eventflow.sinks.files import make_folder
 from eventflow.sinks.tables import append_batch
 from eventflow.sources.lookup import RefreshingLookup
 from eventflow.streaming.stateful import (
@@ -334,8 +334,7 @@ def start_ad_job(spark: SparkSession, lines: DataFrame, output_dir: str, trigger
     """
     tagged_dir = f"{output_dir}/tagged"
     tagging = start_click_tagging(lines, tagged_dir, f"{output_dir}/checkpoints/tagged", trigger)
-    fs, path = filesystem(tagged_dir)
-    fs.create_dir(path, recursive=True)
+    make_folder(tagged_dir)
     tagged = spark.readStream.schema(TAGGED_SCHEMA).parquet(tagged_dir)
     counts = start_province_counts(tagged, f"{output_dir}/province_counts",
                                    f"{output_dir}/checkpoints/province_counts", trigger)

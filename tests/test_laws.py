@@ -166,25 +166,53 @@ def test_ad_job_writes_counts_alerts_and_rejects(spark, small_dir, tmp_path):
     assert rejected.count() + ingestion.ingest_ad_clicks(spark, small_dir).count() == total
 
 
-def test_broadcast_only_after_size_check(spark, capsys):
-    from eventflow.operators.enrich import bounded_broadcast
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big_rows = spark.range(50).withColumnRenamed("id", "k")
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-
-    def strategy(side):
-        capsys.readouterr()
-        facts.join(side, "k").explain()
-        return "BroadcastHashJoin" in capsys.readouterr().out
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert strategy(bounded_broadcast(small, max_rows=20))
-        assert not strategy(bounded_broadcast(big_rows, max_rows=20))
-        assert not strategy(bounded_broadcast(small, max_rows=20, max_bytes=10))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_stored_lookup_may_be_replaced_emptied_or_damaged(spark, tmp_path):
+    from eventflow.sources.lookup import RefreshingLookup
+
+    path, schema = tmp_path / "areas", "area string"
+
+    def store(*areas):
+        spark.createDataFrame([(a,) for a in areas], schema).write.mode("overwrite").parquet(str(path))
+
+    def areas():
+        return sorted(r.area for r in lookup.current().collect())
+
+    lookup = RefreshingLookup(lambda: spark.read.schema(schema).parquet(str(path)), interval_seconds=0)
+    store("north", "south")
+    assert areas() == ["north", "south"]
+    store("east")
+    assert areas() == ["east"]
+    store()
+    assert areas() == ["east"]
+    # Made-up damage: the file is no Parquet at all.
+    (path / "part-damaged.parquet").write_bytes(b"not a table")
+    assert areas() == ["east"]
+    lookup_after = RefreshingLookup(lambda: spark.read.parquet(str(tmp_path / "missing")), interval_seconds=0)
+    assert not lookup_after.refresh()
+
+
+def test_jobs_fail_on_a_lookup_that_was_never_filled(spark, tmp_path):
+    from eventflow.plans import scores
+    from eventflow.sources.lookup import NoSnapshotError
+    from eventflow.sources.tables import AREA_LOOKUP_SCHEMA, TOPIC_SCHEMA
+
+    spark.createDataFrame([], AREA_LOOKUP_SCHEMA).write.parquet(str(tmp_path / "area_lookup.parquet"))
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(str(tmp_path / "score_messages.parquet"))
+    for job in (scores.dimension_snapshot, scores.enrich_area, scores.etl_enrich_json):
+        with pytest.raises(NoSnapshotError):
+            job(spark, str(tmp_path))
+
+
+def test_published_results_are_replaced(spark, tmp_path):
+    from eventflow.plans.visitors import read_window_counts, store_window_counts
+    from eventflow.sinks.tables import replace_table
+
+    for _ in range(2):
+        replace_table(spark.range(5), str(tmp_path / "result"))
+        counts = spark.sql("select timestamp_seconds(3600 * id) window_end, id uv, 0 update_order from range(1, 4)")
+        store_window_counts(spark, counts, str(tmp_path / "counts"))
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 5
+    assert sorted(r.uv for r in read_window_counts(spark, str(tmp_path / "counts")).collect()) == [1, 2, 3]
 
 
 def test_command_line_runs_a_job(spark, small_dir, tmp_path):

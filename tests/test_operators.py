@@ -86,14 +86,14 @@ def test_running_aggregates_with_tiny_chunks_match_brute_force(spark):
 
 
 def test_known_keyed_example(spark):
-    rows = [(0, 1, 3), (1, 1, 5), (2, 1, 7), (3, 2, 4), (4, 3, 2), (5, 2, 5), (6, 3, 5), (7, 3, 5), (8, 3, 5)]
+    rows = [(0, 10, 6), (1, 20, 2), (2, 10, 1), (3, 30, 7), (4, 10, 8), (5, 30, 7), (6, 20, 4), (7, 10, 9), (8, 30, 1)]
     df = spark.createDataFrame(rows, "seq long, key long, value long")
     sums = [r.running_sum for r in running.running_sum(df, "key", "seq", "value").orderBy("seq").collect()]
-    assert sums == [3, 8, 15, 4, 2, 9, 7, 12, 17]
+    assert sums == [6, 2, 7, 7, 15, 14, 6, 24, 15]
     texts = [r.contents for r in running.running_concat(df, "key", "seq", "value").orderBy("seq").collect()]
-    assert texts[2] == "Contains_3 _ 5 _ 7" and texts[8] == "Contains_2 _ 5 _ 5 _ 5"
+    assert texts[4] == "Contains_6 _ 1 _ 8" and texts[8] == "Contains_7 _ 7 _ 1"
     avgs = sorted((r.key, r.avg) for r in running.count_window_average(df, "key", "seq", "value").collect())
-    assert avgs == [(1, 5.0), (3, 4.0)]
+    assert avgs == [(10, 5.0), (30, 5.0)]
 
 
 def test_row_numbers_in_time_chunks(spark):
@@ -176,9 +176,9 @@ def test_slot_hash_over_many_ids(spark):
 def test_pairs_and_rendered_text(spark):
     from eventflow.operators.transforms import pair_with, render_text
 
-    df = spark.createDataFrame([("hadoop", 3), ("flink", 5)], "word string, n long")
-    assert [tuple(r) for r in pair_with(df, "word").collect()] == [("hadoop", 1), ("flink", 1)]
-    assert [r.text for r in render_text(df, "%s=%d", "word", "n").collect()] == ["hadoop=3", "flink=5"]
+    df = spark.createDataFrame([("amber", 3), ("cedar", 5)], "word string, n long")
+    assert [tuple(r) for r in pair_with(df, "word").collect()] == [("amber", 1), ("cedar", 1)]
+    assert [r.text for r in render_text(df, "%s=%d", "word", "n").collect()] == ["amber=3", "cedar=5"]
 
 
 def test_date_times_do_not_roll_over(spark):

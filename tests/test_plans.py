@@ -36,7 +36,7 @@ def test_capped_clicks_limit_groups_before_the_shuffle(spark, small_dir, capsys)
     assert "Expand" not in plan
 
 
-def test_enrichment_broadcasts_the_checked_lookup(spark, small_dir, capsys):
+def test_enrichment_broadcasts_the_small_lookup(spark, small_dir, capsys):
     plan = plan_of(scores.etl_enrich_json(spark, small_dir), capsys)
     assert "BroadcastHashJoin" in plan
     plan = plan_of(scores.enrich_area_as_of(spark, small_dir), capsys)
