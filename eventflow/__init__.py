@@ -13,7 +13,7 @@ import sys
 
 from pyspark import cloudpickle
 
-# Python code that runs inside tasks (grouped delivery, stateful stream
+# Python code that runs inside tasks (such as stateful stream
 # processors) is shipped with the task by value, so executors need no
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

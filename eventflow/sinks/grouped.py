@@ -1,92 +1,35 @@
-"""Delivering rows to an external target in fixed-size groups.
+"""Delivering rows in groups of a fixed size.
 
-Each partition of the input is delivered by its own task through
-``mapInArrow`` (Arrow batches, no per-row Python calls into Spark). Rows
-are sent in groups of ``threshold``; the last, smaller group of every
-partition is flushed when the partition ends, so no row is held back.
-
-A target names where the groups go. :class:`JsonLinesTarget` writes one
-JSON-lines file per partition through a temporary file that is renamed on
-completion, so a retried task replaces its own earlier output instead of
-adding to it.
+Neighbouring rows of a partition share a group. The last, smaller group of
+every partition ends with it, so no row is held back for a later delivery.
+Each delivery has a number and replaces what an earlier attempt of the same
+number left behind, however many partitions that one had.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.sinks.files import filesystem
-
-
-class JsonLinesTarget:
-    """A folder receiving one JSON-lines file per delivering partition."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def open(self, partition_id: int) -> "_JsonLinesWriter":
-        return _JsonLinesWriter(self.root, partition_id)
-
-    def for_batch(self, batch_id: int) -> "JsonLinesTarget":
-        """The target for one micro-batch: a replayed batch replaces its own files."""
-        return JsonLinesTarget(f"{self.root}/batch={batch_id}")
-
-
-class _JsonLinesWriter:
-    def __init__(self, root: str, partition_id: int):
-        self.fs, base = filesystem(root)
-        self.fs.create_dir(base, recursive=True)
-        self.final = f"{base}/part-{partition_id:05d}.jsonl"
-        self.temp = f"{base}/.part-{partition_id:05d}-{uuid.uuid4().hex}.tmp"
-        self.stream = self.fs.open_output_stream(self.temp)
-
-    def send(self, group_id: str, rows: list[dict]) -> None:
-        lines = "".join(json.dumps({**row, "group_id": group_id}, default=str) + "\n" for row in rows)
-        self.stream.write(lines.encode("utf-8"))
-
-    def close(self) -> None:
-        self.stream.close()
-        self.fs.move(self.temp, self.final)
-
+_ROW_BITS = 33  # of monotonically_increasing_id: the row's place in its partition
 
-def deliver_in_groups(df: DataFrame, target, threshold: int = 2) -> int:
-    """Send every row of ``df`` to ``target`` in groups of at most ``threshold``.
 
-    Returns the number of groups delivered.
-    """
+def in_groups(df: DataFrame, threshold: int = 2) -> DataFrame:
+    """Add ``group_id``, shared by at most ``threshold`` rows."""
     if threshold < 1:
         raise ValueError("threshold must be at least 1")
+    row = F.monotonically_increasing_id()
+    place = row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return df.withColumn("group_id", F.concat_ws("-", F.shiftright(row, _ROW_BITS).cast("string"),
+                                                 F.floor(place / threshold).cast("string")))
 
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition_id = TaskContext.get().partitionId()
-        writer = target.open(partition_id)
-        pending: list[dict] = []
-        sent = 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                pending.append(row)
-                if len(pending) == threshold:
-                    writer.send(f"{partition_id}-{sent}", pending)
-                    sent += 1
-                    pending = []
-        if pending:
-            writer.send(f"{partition_id}-{sent}", pending)
-            sent += 1
-        writer.close()
-        yield pa.RecordBatch.from_pydict({"groups": pa.array([sent], pa.int64())})
 
-    report = df.mapInArrow(deliver, "groups long")
-    return int(report.agg(F.sum("groups")).first()[0] or 0)
+def deliver_in_groups(df: DataFrame, target: str, threshold: int = 2, delivery: int = 0) -> None:
+    """Write the rows with their ``group_id`` as JSON lines to the folder of this delivery in ``target``."""
+    (in_groups(df, threshold).withColumn("delivery", F.lit(delivery).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").json(target))
 
 
-def read_delivered(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The rows a :class:`JsonLinesTarget` received, with their ``group_id``."""
-    return (spark.read.schema(f"{schema}, group_id string").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "part-*.jsonl").json(root.rstrip("/")))
+def read_delivered(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """All delivered rows with their ``group_id``, which is unique within a ``delivery``."""
+    return spark.read.schema(f"{schema}, group_id string, delivery bigint").json(target)

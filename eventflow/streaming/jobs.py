@@ -27,6 +27,7 @@ from eventflow.functions.time import MICROS
 from eventflow.operators import enrich, fraud, ingest, traffic, visitors, words
 from eventflow.operators.windows import sliding_from_panes, top_n
 from eventflow.sinks.files import make_folder
+from eventflow.sinks.grouped import deliver_in_groups
 from eventflow.sinks.tables import append_batch
 from eventflow.sources.lookup import RefreshingLookup
 from eventflow.streaming.stateful import (
@@ -40,6 +41,8 @@ from eventflow.streaming.stateful import (
 
 WATERMARK_DELAY = "10 seconds"
 LOGIN_WATERMARK_DELAY = "1 minute"
+#: How far ahead of the clock a click's time may take the watermark.
+CLOCK_AHEAD = "1 DAY"
 ARCHIVE_TRIGGER = "5 seconds"
 ARCHIVE_LINES_PER_FILE = 32
 ETL_TRIGGER = "60 seconds"
@@ -191,6 +194,9 @@ def start_click_tagging(lines: DataFrame, output: str, checkpoint: str, trigger:
                         delay: str = WATERMARK_DELAY, cap: int = fraud.CLICK_CAP) -> StreamingQuery:
     """Clicks tagged pass, alert or drop by the daily cap, counts held in state."""
     clicks = ingest.accepted(ingest.parse_ad_clicks(lines), ingest.AD_CLICK_COLUMNS)
+    # The click's own time stays in ts_us; a time far ahead of the clock must not move the watermark along.
+    clicks = (clicks.withColumn("ts_us", F.unix_micros("ts"))
+              .withColumn("ts", F.least("ts", F.current_timestamp() + F.expr(f"INTERVAL {CLOCK_AHEAD}"))))
     tagged = click_cap_stream(clicks.withWatermark("ts", delay), cap)
     return _file_sink(tagged, output, checkpoint, trigger)
 
@@ -306,17 +312,15 @@ def start_enrichment(messages: DataFrame, lookup: RefreshingLookup, output: str,
             .foreachBatch(write).start())
 
 
-def start_grouped_delivery(rows: DataFrame, target, checkpoint: str, trigger: dict,
+def start_grouped_delivery(rows: DataFrame, target: str, checkpoint: str, trigger: dict,
                            threshold: int = 2) -> StreamingQuery:
-    """Deliver each micro-batch to ``target`` in groups of ``threshold``.
+    """Deliver each micro-batch to the folder ``target`` in groups of ``threshold``.
 
     The last, smaller group of every partition of every micro-batch is
     flushed with it, so rows are never held back between batches.
     """
-    from eventflow.sinks.grouped import deliver_in_groups
-
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        deliver_in_groups(batch, target.for_batch(batch_id), threshold)
+        deliver_in_groups(batch, target, threshold, batch_id)
 
     return (rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
             .foreachBatch(deliver).start())

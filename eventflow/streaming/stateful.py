@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventflow.functions import utc_date
 from eventflow.operators.fraud import ALERT, CLICK_CAP, DROP, PASS
 from eventflow.operators.logins import FAIL, LOGIN_MESSAGE, WITHIN_SECONDS
 
 MICROS_PER_DAY = 86_400_000_000
 
 RUNNING_SUM_SCHEMA = "seq long, key long, running_sum long"
-TAGGED_CLICK_SCHEMA = ("file_name string, line_no long, user_id long, ad_id long, province string, "
-                       "ts timestamp, day date, click_no long, status string")
+NUMBERED_CLICK_SCHEMA = ("file_name string, line_no long, user_id long, ad_id long, province string, ts_us long, "
+                         "click_no long")
 WARNING_SCHEMA = "user_id long, first_fail_time long, last_fail_time long, message string"
 
 
@@ -121,7 +122,9 @@ def running_word_count_stream(tokens: DataFrame) -> DataFrame:
 def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
     """Tags clicks pass, alert or drop with per-user-and-ad daily counts in state.
 
-    ``clicks`` must carry a watermark on ``ts``. The state holds the count of
+    ``clicks`` must carry a watermark on ``ts``, and its own time as epoch
+    microseconds in ``ts_us``, which may lie beyond what pandas can hold as a
+    timestamp. The state holds the count of
     every UTC day still open for the key and is cleared once the watermark
     passes the end of the latest counted day.
     """
@@ -134,31 +137,24 @@ def click_cap_stream(clicks: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
         rows = rows.sort_values(["ts_us", "file_name", "line_no"], kind="stable")
         days, counts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
         per_day = dict(zip(days, counts))
-        day_numbers = (rows["ts_us"] // MICROS_PER_DAY).astype("int64")
-        click_no = []
-        for day in day_numbers:
-            per_day[int(day)] = per_day.get(int(day), 0) + 1
-            click_no.append(per_day[int(day)])
+        days = rows["ts_us"] // MICROS_PER_DAY
+        numbers = days.map(per_day).fillna(0).astype("int64") + days.groupby(days).cumcount() + 1
+        per_day |= {int(day): int(count) for day, count in numbers.groupby(days).max().items()}
         watermark_day = state.getCurrentWatermarkMs() * 1000 // MICROS_PER_DAY
         per_day = {d: c for d, c in per_day.items() if d >= watermark_day}
         state.update((list(per_day), [per_day[d] for d in per_day]))
         latest = max(per_day) if per_day else watermark_day
         state.setTimeoutTimestamp((latest + 1) * MICROS_PER_DAY // 1000 + 1)
-        numbers = pd.Series(click_no, index=rows.index, dtype="int64")
-        status = numbers.map(lambda n: PASS if n <= cap else (ALERT if n == cap + 1 else DROP))
-        yield pd.DataFrame({
-            "file_name": rows["file_name"], "line_no": rows["line_no"], "user_id": k[0], "ad_id": k[1],
-            "province": rows["province"], "ts": rows["ts"],
-            "day": pd.to_datetime(day_numbers * MICROS_PER_DAY, unit="us").dt.date,
-            "click_no": numbers, "status": status,
-        })
-
-    # Instants enter the pandas function as epoch microseconds, so no time
-    # zone conversion can shift a click into another day.
-    clicks = clicks.withColumn("ts_us", F.unix_micros("ts"))
-    return clicks.groupBy("user_id", "ad_id").applyInPandasWithState(
-        step, TAGGED_CLICK_SCHEMA, "days array<long>, counts array<long>", "append",
+        yield pd.DataFrame({"file_name": rows["file_name"], "line_no": rows["line_no"], "user_id": k[0], "ad_id": k[1],
+                            "province": rows["province"], "ts_us": rows["ts_us"], "click_no": numbers})
+
+    numbered = clicks.groupBy("user_id", "ad_id").applyInPandasWithState(
+        step, NUMBERED_CLICK_SCHEMA, "days array<long>, counts array<long>", "append",
         GroupStateTimeout.EventTimeTimeout)
+    status = F.when(F.col("click_no") <= cap, PASS).when(F.col("click_no") == cap + 1, ALERT).otherwise(DROP)
+    return (numbered.withColumn("ts", F.timestamp_micros("ts_us"))
+            .select("file_name", "line_no", "user_id", "ad_id", "province", "ts", utc_date("ts").alias("day"), "click_no",
+                    status.alias("status")))
 
 
 def login_failure_stream(events: DataFrame, within_seconds: int = WITHIN_SECONDS,

@@ -123,20 +123,44 @@ def test_running_word_count_stream_equals_batch(spark, small_dir, tmp_path):
 
 
 def test_grouped_delivery_of_a_stream(spark, small_dir, tmp_path):
-    from eventflow.sinks.grouped import JsonLinesTarget, read_delivered
+    from eventflow.sinks.grouped import read_delivered
 
     values = read_table(spark, small_dir, "keyed_values")
     split_table(values, tmp_path / "in", 3, "seq")
-    target = JsonLinesTarget(str(tmp_path / "target"))
+    target = str(tmp_path / "target")
     stream = stream_of(spark, tmp_path / "in", "keyed_values").select("seq", "key", "value")
     jobs.start_grouped_delivery(stream, target, str(tmp_path / "cp"), DRAIN, threshold=2).awaitTermination()
-    delivered = read_delivered(spark, target.root, "seq bigint, key bigint, value bigint")
+    delivered = read_delivered(spark, target, "seq bigint, key bigint, value bigint")
     assert delivered.count() == values.count()
     assert delivered.select("seq").distinct().count() == values.count()
     per_group = delivered.withColumn("f", F.input_file_name()).groupBy("f", "group_id").count()
     assert per_group.agg(F.max("count")).first()[0] <= 2
 
 
+def test_repeated_delivery_replaces_the_first_attempt(spark, tmp_path):
+    from eventflow.sinks.grouped import deliver_in_groups, read_delivered
+
+    target = str(tmp_path / "target")
+    deliver_in_groups(spark.range(20).repartition(5), target, 3, delivery=1)
+    deliver_in_groups(spark.range(100, 104), target, 3, delivery=2)
+    deliver_in_groups(spark.range(20).coalesce(1), target, 3, delivery=1)
+    delivered = read_delivered(spark, target, "id bigint")
+    assert sorted(r.id for r in delivered.collect()) == [*range(20), *range(100, 104)]
+    assert delivered.groupBy("delivery", "group_id").count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_click_with_a_time_in_milliseconds_is_tagged_like_others(spark, tmp_path):
+    # Made-up clicks; the third one's time is in milliseconds and so lies thousands of years ahead.
+    times = [1_700_000_000, 1_700_000_001, 1_700_000_001_000, 1_700_000_002]
+    lines = [("clicks", n, f"1,2,A,B,{t}") for n, t in enumerate(times)]
+    (spark.createDataFrame(lines, "file_name string, line_no bigint, line string").coalesce(1)
+     .write.parquet(str(tmp_path / "in")))
+    jobs.start_click_tagging(stream_of(spark, tmp_path / "in", "ad_click_log"), str(tmp_path / "out"),
+                             str(tmp_path / "cp"), DRAIN, cap=1).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).select("line_no", "click_no", "status")
+    assert rows(got) == Counter([(0, 1, "pass"), (1, 2, "alert"), (2, 1, "pass"), (3, 3, "drop")])
+
+
 def test_watermark_drops_rows_of_closed_windows(spark, tmp_path):
     # Batches of event times (seconds): the 51 arrives after the watermark
     # passed 100 and is dropped; the 101 still counts in its open window.
