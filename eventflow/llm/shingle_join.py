@@ -90,18 +90,19 @@ def _beginnings(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """The whole sets of the candidates; flags keep most other texts' sets from being moved to the join."""
-    flags = texts.sparkSession.sparkContext.broadcast(flag_table(candidates, "text_key"))
+    """The whole sets of the candidates; flags keep most other rows' sets from being moved to the join."""
+    row = F.xxhash64("doc_id", "text_key").alias("row")
+    flags = texts.sparkSession.sparkContext.broadcast(flag_table(candidates.select(row), "row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            piece = piece.filter(pa.array(flagged(flags.value, piece.column("text_key").to_numpy())))
+            piece = piece.filter(pa.array(flagged(flags.value, piece.column("row").to_numpy())))
             hashes, offsets = _distinct_shingles(piece, size)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("text_key"), as_lists(hashes.view(np.int64), offsets, pa.int64())],
                 ["doc_id", "text_key", "shingles"])
 
-    sets = texts.mapInArrow(cut, "doc_id bigint, text_key bigint, shingles array<bigint>")
+    sets = texts.select("*", row).mapInArrow(cut, "doc_id bigint, text_key bigint, shingles array<bigint>")
     return documents.join_rows(sets, candidates, "inner").select("set_key", "shingles")
 
 
@@ -120,16 +121,21 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _ordered(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets most of whose shingles occur in others: ``shingles`` from frequent to rare, and the rare ones to join on."""
-    shingles = sets.select("set_key", F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
-    ranked = (shingles.join(counts, "shingle").groupBy("set_key")
+    """Sets most of whose shingles occur in others.
+
+    ``size`` counts all shingles of a set, and ``shingles`` lists the shared
+    ones from frequent to rare with how often each occurs (``counts``).
+    ``rare`` are those of them to join on.
+    """
+    shingles = sets.select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").cast("int").alias("n")).where("n > 1")
+    # A set's shingles come from all partitions of the join, so that gathering them before the shuffle would not pay.
+    ranked = (shingles.join(counts, "shingle").repartition("set_key").groupBy("set_key", "size")
               .agg(F.sort_array(F.collect_set(F.struct("n", "shingle")), asc=False).alias("ranked")))
-    size = F.size("ranked")
-    least = F.ceil(size * percent / F.lit(100)).cast("int")
-    return (ranked.where(F.size(F.filter("ranked", lambda x: x["n"] > 1)) >= least)
-            .select("set_key", "ranked", F.transform(F.filter(F.slice("ranked", least, size), lambda x: x["n"] > 1),
-                                                     lambda x: x["shingle"]).alias("rare")))
+    least = F.ceil(F.col("size") * percent / F.lit(100)).cast("int")
+    return (ranked.where(F.size("ranked") >= least)
+            .select("set_key", "size", F.col("ranked.n").alias("counts"), F.col("ranked.shingle").alias("shingles"),
+                    F.slice("ranked.shingle", least, F.col("size")).alias("rare")))
 
 
 def _grouped(sets: DataFrame) -> DataFrame:
@@ -139,30 +145,33 @@ def _grouped(sets: DataFrame) -> DataFrame:
     links = rare.join(first, "shingle").select("a", F.col("set_key").alias("b")).distinct()
     groups = documents.stored(connected_components(links), "candidate-groups")
     members = (sets.drop("rare").join(groups, sets["set_key"] == groups["node"])
-               .select("set_key", "ranked", F.col("component").alias("group")))
-    blocks = (members.groupBy("group").agg(F.sum(F.size("ranked")).alias("n"))
+               .select("set_key", "size", "counts", "shingles", F.col("component").alias("group")))
+    blocks = (members.groupBy("group").agg(F.sum("size").alias("n"))
               .select("group", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("blocks")))
     block = F.pmod(F.hash("set_key"), F.col("blocks"))
     others: Column = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
     return (members.join(blocks, "group").withColumn("block", block).withColumn("other", F.explode(others))
-            .select("set_key", "ranked", "group", F.least("block", "other").alias("left"),
+            .select("set_key", "size", "counts", "shingles", "group", F.least("block", "other").alias("left"),
                     F.greatest("block", "other").alias("right")))
 
 
 def _links(grouped: DataFrame, percent: int) -> DataFrame:
     def join(group: pa.Table) -> pa.Table:
-        keys = group["set_key"].to_numpy()
-        ranked = group["ranked"].combine_chunks()
-        offsets = ranked.offsets.to_numpy()
-        counts, shingles = (x.to_numpy() for x in ranked.values.flatten())
-        counts, shingles = counts[offsets[0]:offsets[-1]], shingles[offsets[0]:offsets[-1]]
+        keys, sizes = group["set_key"].to_numpy(), group["size"].to_numpy()
+        lists = group["shingles"].combine_chunks()
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        shingles, counts = lists.flatten().to_numpy(), group["counts"].combine_chunks().flatten().to_numpy()
         order = np.lexsort((shingles, counts))[::-1]
         new = np.ones(len(order), np.int64)
         new[1:] = shingles[order][1:] != shingles[order][:-1]
         places = np.empty(len(order), np.int64)
         places[order] = np.cumsum(new) - 1
-        links = PrefixTree(np.split(places, offsets[1:-1] - offsets[0]), percent).links()
+        # Shingles of one set only are the rarest: they get places of their own after all others.
+        alone = sizes - np.diff(offsets)
+        places = np.insert(places, np.repeat(offsets[1:], alone), len(order) + np.arange(alone.sum()))
+        offsets = np.append(0, np.cumsum(sizes))
+        links = PrefixTree(np.split(places, offsets[1:-1]), percent).links()
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": keys[a], "b": keys[b]})
 
@@ -181,6 +190,8 @@ def near_equal_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     texts = documents.keyed(docs)
     sets = documents.stored(_beginnings(texts, size, percent), "shingle-beginnings")
     candidates = documents.stored(_candidates(sets, percent), "shingle-candidates")
+    beginnings, sets = sets, documents.stored(sets.drop("first"), "shingle-set-keys")
+    documents.discard(beginnings)
     whole = documents.stored(_whole_sets(texts, candidates, size), "shingle-sets")
     ordered = documents.stored(_ordered(whole, percent), "ordered-shingles")
     documents.discard(whole)
@@ -192,7 +203,7 @@ def near_equal_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     classes = classes.join(linked, "set_key", "left").withColumn("linked", F.coalesce("linked", "set_key"))
     smallest = classes.groupBy("linked").agg(F.min("first_id").alias("component_id"))
     named = classes.join(smallest, "linked").select("set_key", "component_id")
-    return (sets.drop("first").join(named, "set_key", "left")
+    return (sets.join(named, "set_key", "left")
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
