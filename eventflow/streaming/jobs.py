@@ -44,7 +44,6 @@ LOGIN_WATERMARK_DELAY = "1 minute"
 #: How far ahead of the clock a click's time may take the watermark.
 CLOCK_AHEAD = "1 DAY"
 ARCHIVE_TRIGGER = "5 seconds"
-ARCHIVE_LINES_PER_FILE = 32
 ETL_TRIGGER = "60 seconds"
 TAGGED_SCHEMA = ("file_name string, line_no bigint, user_id bigint, ad_id bigint, province string, "
                  "ts timestamp, day date, click_no bigint, status string")
@@ -261,18 +260,17 @@ def start_processing_time_sums(values: DataFrame, output: str, checkpoint: str,
 
 
 def start_archive(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                  lines_per_file: int = ARCHIVE_LINES_PER_FILE) -> StreamingQuery:
+                  lines_per_file: int | None = None) -> StreamingQuery:
     """Message values unchanged as UTF-8 text lines in hourly folders of small files.
 
     The folder is the UTC hour of the message's own time, so reruns agree.
-    Files are rolled small: every micro-batch (a checkpoint every 5 s by
-    default) starts new files, and no file holds more than
-    ``lines_per_file`` lines (about 1 KiB of short messages).
+    Files are rolled by time: every micro-batch (a checkpoint every 5 s by
+    default) starts new ones. ``lines_per_file`` limits their length too.
     """
     trigger = trigger or {"processingTime": ARCHIVE_TRIGGER}
     lines = messages.select(F.col("value"), utc_text(F.col("kafka_ts"), "yyyy-MM-dd--HH").alias("bucket"))
     return (lines.writeStream.format("text").outputMode("append").partitionBy("bucket")
-            .option("maxRecordsPerFile", lines_per_file).option("checkpointLocation", checkpoint)
+            .option("maxRecordsPerFile", lines_per_file or 0).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start(output))
 
 
