@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 VERSION = "WARC/1.1"
 SCHEMA = "headers array<struct<name: string, value: string>>, block binary"
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+#: A head needs no end tag, so what it holds is hidden by itself. A title that is not closed ends at the next tag.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)"
+                     r"|<title\b[^>]*>(?:(?:(?!<title\b).)*?</title\s*>|[^<]*)", re.S | re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|ul|ol|li|tr|table|article|section|nav|header|footer|title)\b[^>]*|br\b[^>]*)>",
                     re.I)
 _TAG = re.compile(r"<[^<>]*>")

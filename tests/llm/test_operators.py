@@ -209,6 +209,13 @@ def test_web_records_refer_to_their_response(spark):
     assert list(warc.parse(warc.serialise(fields, bytes(text["block"])) * 2)) == [(fields, bytes(text["block"]))] * 2
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title>", "<head><title>T</title></head>", "<head><title>T", "<title>T <b>U</b></title>",
+    "<HEAD><meta charset=utf-8><style>p {}</style><title>T</title><script>x</script>"])
+def test_pages_keep_their_text_whatever_their_head_leaves_out(head):
+    assert warc.page_text(f"<html>{head}<body><header>Top</header><p>All of the page.</p>") == "Top\nAll of the page."
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = [("LICENSE", "The MIT License (MIT)\n..."), ("a/b/COPYING", "Licensed under CC BY 4.0."), ("a/x.py", "code"),
              ("a/b/c/y.py", None), ("a/b/z.py", "# Licensed under the Apache License, Version 2.0.\ncode"), (None, "text")]
