@@ -178,14 +178,11 @@ def _links(grouped: DataFrame, percent: int) -> DataFrame:
     return grouped.groupBy("group", "left", "right").applyInArrow(join, "a bigint, b bigint")
 
 
-def near_equal_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per text: ``doc_id, text_key, n_shingles, component_id``.
+def _with_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per text: ``doc_id, text_key, n_shingles, first``.
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links, the
-    text's own included. Words are split at ASCII white space and compared with
-    A-Z in lower case. A null or wordless text has no shingles and no links;
-    repeated rows link like other equal texts. ``docs`` needs ``doc_id`` and
-    ``text``; further columns are left out.
+    ``first`` is the smallest ``doc_id`` and ``text_key`` reachable over links,
+    with null ids last; it is null where a text has no shingles.
     """
     texts = documents.keyed(docs)
     sets = documents.stored(_beginnings(texts, size, percent), "shingle-beginnings")
@@ -199,12 +196,25 @@ def near_equal_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     documents.discard(ordered)
     linked = linked.withColumnsRenamed({"node": "set_key", "component": "linked"})
 
-    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(row).alias("first"))
     classes = classes.join(linked, "set_key", "left").withColumn("linked", F.coalesce("linked", "set_key"))
-    smallest = classes.groupBy("linked").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(smallest, "linked").select("set_key", "component_id")
-    return (sets.join(named, "set_key", "left")
-            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    smallest = classes.groupBy("linked").agg(F.min("first").alias("first"))
+    named = classes.drop("first").join(smallest, "linked").select("set_key", "first")
+    return sets.join(named, "set_key", "left").select("doc_id", "text_key", "n_shingles", "first")
+
+
+def near_equal_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per text: ``doc_id, text_key, n_shingles, component_id``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links, the
+    text's own included. Words are split at ASCII white space and compared with
+    A-Z in lower case. A null or wordless text has no shingles and no links;
+    repeated rows link like other equal texts. ``docs`` needs ``doc_id`` and
+    ``text``; further columns are left out.
+    """
+    return _with_first(docs, size, percent).select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,8 +224,20 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that link, directly or over others, with one of a smaller ``doc_id``."""
+    """One document of each group that links, directly or over others: that of the smallest ``doc_id``.
+
+    Ids need not be unique: of several texts with that id one stays, and rows
+    equal in id and text count as one document, wordless ones too. A document
+    without an id stays only if none of its group has one.
+    """
     own = docs.columns
-    spare = near_equal_groups(docs).where("doc_id != component_id").select("doc_id", "text_key").distinct()
+    stays = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                                       & (F.col("text_key") == F.col("first.text_key")))
+    changed = documents.stored(
+        _with_first(docs).groupBy("doc_id", "text_key", stays.alias("stays"))
+        .agg(F.count("*").alias("rows")).where("not stays or rows > 1"), "copied-texts")
     rows = docs.withColumn("text_key", documents.text_key())
-    return documents.join_rows(rows, spare, "left_anti").select(*own)
+    # Only texts of repeated rows are moved to be compared with each other.
+    repeated = documents.join_rows(rows, changed.where("stays").select("doc_id", "text_key"), "left_semi")
+    return (documents.join_rows(rows, changed.select("doc_id", "text_key"), "left_anti")
+            .unionByName(repeated.dropDuplicates(["doc_id", "text_key"])).select(*own))

@@ -69,6 +69,18 @@ def test_near_equal_groups_match_all_pairs(docs, rows, nothing):
     assert shingle_join.near_equal_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
+    kept = [(1, one, "x"), (4, three, "x"), (None, four, "x"), (6, "", "x"), (7, "", "x"), (8, "alone", "x")]
+    texts = [*kept, (1, one, "x"), (2, one + " more", "x"), (None, one, "x"), (3, two, "x"), (3, two + " more", "x"),
+             (4, three, "x"), (None, four, "x"), (None, four + " more", "x"), (6, "", "x"), (8, "alone", "x")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string").repartition(3)
+    found = shingle_join.one_of_each_group(docs)
+    assert found.columns == docs.columns
+    found = [(r["doc_id"], r["text"].removesuffix(" more"), r["lang"]) for r in found.collect()]
+    assert sorted(found, key=str) == sorted([*kept, (3, two, "x")], key=str)
+
+
 def test_large_groups_are_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 300)
     base = [f"w{i}" for i in range(60)]
