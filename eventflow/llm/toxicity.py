@@ -171,19 +171,18 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1; others are left out).
 
     A fifth of the labelled texts is set apart and, with its own share of toxic
-    ones, sets the score's weights. Of the rest, both classes give as many texts
-    to the counts. Without texts of both classes no word tells them apart, and
-    all texts score alike.
+    ones, sets the score's weights. Of the rest, each class gives up to
+    ``SAMPLE_TEXTS`` to the counts, however few the other has: ratios are taken
+    of each class's own total. Without texts of both classes no word tells them
+    apart, and all texts score alike.
     """
     order = F.xxhash64("doc_id")
     apart = F.pmod(F.xxhash64("doc_id", F.lit("weights")), F.lit(5)) == 0
     labels = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("bigint").alias("toxic"),
                            apart.alias("apart")).where("toxic in (0, 1)")
-    sizes = dict(labels.where("not apart").groupBy("toxic").count().collect())
-    each = min(SAMPLE_TEXTS, sizes.get(0, 0), sizes.get(1, 0))
     chosen = labels.where("apart").orderBy(order, "doc_id").limit(SAMPLE_TEXTS)
     for label in (0, 1):
-        own = labels.where(f"not apart and toxic = {label}").orderBy(order, "doc_id").limit(each)
+        own = labels.where(f"not apart and toxic = {label}").orderBy(order, "doc_id").limit(SAMPLE_TEXTS)
         chosen = chosen.unionByName(own)
     sample = documents.stored(documents.keyed(docs).join(F.broadcast(chosen), "doc_id").dropDuplicates(["text_key"]),
                               "labelled-texts")  # the broadcast side has at most 3 * SAMPLE_TEXTS rows

@@ -187,6 +187,20 @@ def test_toxic_words_are_learned(spark, nothing):
     assert toxicity.without_toxic(nothing, labels).count() == 0
 
 
+def test_ordinary_texts_are_counted_however_few_are_toxic(spark, monkeypatch):
+    counted, count = {}, toxicity._counts
+
+    def watched(texts):
+        counted.update(texts.groupBy("toxic").count().collect())
+        return count(texts)
+
+    monkeypatch.setattr(toxicity, "_counts", watched)
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 100)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(400)], "doc_id bigint, text string")
+    toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 20 = 0) toxic"))
+    assert counted[0] == 100 and 0 < counted[1] <= 20
+
+
 def test_fingerprints_follow_edits(docs, nothing):
     ranks = digests.level_ranks(documents.keyed(docs))
     draw = random.Random(4)
