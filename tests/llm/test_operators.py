@@ -251,6 +251,25 @@ def test_licences_come_from_the_nearest_directory(spark):
                      "a/b/c/y.py": ("CC-BY-4.0", "a/b"), "a/b/z.py": ("Apache-2.0", "a/b/z.py"), None: (None, None)}
 
 
+def test_licence_texts_and_headers_of_several_lines_are_found(spark):
+    def text(name):
+        return (licenses.TEXTS / f"{name}.txt").read_text("utf-8")
+
+    def comment(name):
+        return "".join(f"# {line}\n" for line in text(name).splitlines())
+
+    code = "".join(f"value_{i} = compute(value_{i - 1}, {i})\n" for i in range(300))
+    names = ["GPL-3.0-only", "GPL-2.0-only", "LGPL-2.1-only", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC"]
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some One\n\n{text(name)}", name) for name in names]
+    files += [("h/gpl.py", comment("GPL-3.0-or-later.header") + code, "GPL-3.0-or-later"),
+              ("h/mit.py", code + comment("MIT") + code, "MIT"), ("h/code.py", code, None), ("MIT/a/b.py", code, "MIT"),
+              ("h/line.md", "This page and all of its pictures are ours. Licensed under CC BY 4.0. Write to us for more.",
+               "CC-BY-4.0"), ("h/prose.md", "Some people think that the MIT license is a short one to read.", None),
+              ("h/mit.txt", "one two mit mit mit mit six seven eight nine ten eleven twelve more words than that", None)]
+    found = licenses.scan_licences(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {path: name for path, _, name in files}
+
+
 def test_text_scores_count_every_token(docs, rows, monkeypatch):
     monkeypatch.setattr(text_scores, "FREQUENT_WORDS", 20)
     monkeypatch.setattr(text_scores.AttentionModel, "train", lambda self, windows: None)
