@@ -104,12 +104,13 @@ class AttentionModel:
         return np.log10(out + np.float32(1e-30)), np.log10(first + np.float32(1e-30))
 
     def train(self, windows: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.03, seed: int = 1) -> None:
-        """Adam on the mean log-likelihood of random windows of ``WINDOW`` + 1 ids each."""
+        """Adam on the mean log-likelihood of windows of ``WINDOW`` + 1 ids each; all are used before any is again."""
         rng, w = np.random.default_rng(seed), self.w
+        order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-steps * batch // len(windows)))])
         first = {name: np.zeros_like(x) for name, x in w.items()}
         second = {name: np.zeros_like(x) for name, x in w.items()}
         for step in range(1, steps + 1):
-            own = windows[rng.integers(len(windows), size=batch)]
+            own = windows[order[(step - 1) * batch:step * batch]]
             now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
             for name, slope in self._slopes(own[:, :-1], own[:, 1:]).items():
                 first[name] += 0.1 * (slope - first[name])

@@ -24,9 +24,13 @@ from eventflow.llm.text_arrays import (NOT_SPACE, as_lists, lower_ascii, pieces,
 
 #: Words whose counts every task knows; those of other words come by a join.
 FREQUENT_WORDS = 200_000
-#: Texts and windows of ids that the attention model learns from, at most; both are chosen by hash.
-SAMPLE_TEXTS = 4_000
-SAMPLE_WINDOWS = 40_000
+#: Windows of ids that the attention model learns from in one task, about.
+TASK_WINDOWS = 40_000
+#: Windows a step, and the rate of steps, when tasks go on from weights that are trained already.
+BATCH = 96
+LATER_RATE = 0.005
+#: Weights in one row, when those of all tasks are averaged.
+_ROW_WEIGHTS = 1 << 14
 SMOOTHING = 0.1
 #: What the attention model's chance of a word weighs against the word's share of the counts.
 CONTEXT_WEIGHT = 0.6
@@ -94,7 +98,12 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def train_attention(texts: DataFrame, table: PieceTable) -> AttentionModel:
-    """A model fitted on the driver to at most ``SAMPLE_WINDOWS`` windows from ``SAMPLE_TEXTS`` of the texts."""
+    """A model that learned from all windows of the texts.
+
+    The driver trains on one share of about ``TASK_WINDOWS``. If there are more,
+    tasks go on from its weights, each through a share of its own, and the mean
+    of their weights is the model. What reaches the driver does not grow.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(astuple(table))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +117,53 @@ def train_attention(texts: DataFrame, table: PieceTable) -> AttentionModel:
                 yield pa.RecordBatch.from_arrays([as_lists(windows.ravel(), np.arange(count + 1) * (WINDOW + 1),
                                                            pa.int32())], ["ids"])
 
-    chosen = texts.select("doc_id", "text_key").orderBy(F.xxhash64("doc_id", "text_key")).limit(SAMPLE_TEXTS)
-    sample = documents.join_rows(texts, F.broadcast(chosen), "inner").select("text")  # a bounded number of keys
-    windows = sample.mapInArrow(cut, "ids array<int>").orderBy(F.xxhash64("ids")).limit(SAMPLE_WINDOWS).toPandas()
-    windows = np.array(windows["ids"].tolist(), np.int64).reshape(-1, WINDOW + 1)
-    model = AttentionModel.start(np.bincount(windows.ravel(), minlength=len(table.scores)))
-    if len(windows):
-        model.train(windows)
+    windows = documents.stored(texts.select("text").mapInArrow(cut, "ids array<int>").withColumn(
+        "place", F.xxhash64(F.monotonically_increasing_id())), "id-windows")
+    shares = max(1, -(-windows.count() // TASK_WINDOWS))
+    windows = windows.withColumn("share", F.pmod("place", F.lit(shares)))
+    first = _window_array(windows.where("share = 0").toArrow())
+    model = AttentionModel.start(np.bincount(first.ravel(), minlength=len(table.scores)))
+    if len(first):
+        model.train(first)
+    if shares > 1:
+        model = _trained_further(model, windows)
+    documents.discard(windows)
     return model
 
 
+def _window_array(rows: pa.Table) -> np.ndarray:
+    ids = rows.sort_by("place")["ids"].combine_chunks()
+    return ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, WINDOW + 1)
+
+
+def _trained_further(model: AttentionModel, windows: DataFrame) -> AttentionModel:
+    """The mean of models that went on from ``model``, one through each ``share`` of the windows."""
+    start = windows.sparkSession.sparkContext.broadcast(model.w)
+
+    def learn(share: pa.Table) -> pa.Table:
+        own = AttentionModel({name: x.copy() for name, x in start.value.items()})
+        ids = _window_array(share)
+        own.train(ids, steps=-(-len(ids) // BATCH), batch=BATCH, rate=LATER_RATE)
+        flat = np.concatenate([x.ravel() for x in own.w.values()]).astype(np.float32)
+        offsets = np.append(np.arange(0, len(flat), _ROW_WEIGHTS), len(flat))
+        return pa.table({"part": pa.array(np.arange(len(offsets) - 1), pa.int32()), "n": np.full(len(offsets) - 1, len(ids)),
+                         "weights": as_lists(flat, offsets, pa.float32())})
+
+    def average(part: pa.Table) -> pa.Table:
+        n = part["n"].to_numpy()
+        weights = part["weights"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        mean = (n / n.sum()) @ weights
+        return pa.table({"part": part["part"][:1], "weights": as_lists(mean.astype(np.float32), np.array([0, len(mean)]),
+                                                                       pa.float32())})
+
+    learned = windows.groupBy("share").applyInArrow(learn, "part int, n bigint, weights array<float>")
+    parts = learned.groupBy("part").applyInArrow(average, "part int, weights array<float>").toArrow().sort_by("part")
+    flat = parts["weights"].combine_chunks().flatten().to_numpy()
+    ends = np.cumsum([x.size for x in model.w.values()])
+    return AttentionModel({name: x.reshape(model.w[name].shape).copy()
+                           for name, x in zip(model.w, np.split(flat, ends[:-1]), strict=True)})
+
+
 def score_texts(docs: DataFrame, training: Column, table: PieceTable) -> DataFrame:
     """``doc_id, text_key, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 

@@ -287,3 +287,18 @@ def test_text_scores_count_every_token(docs, rows, monkeypatch):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(c > 0 for c in own), total)
         assert r["base_score"] == pytest.approx(sum(np.log10((c + 0.1) / (total + 0.1 * (distinct + 1))) for c in own))
         assert r["score"] < 0
+
+
+def test_attention_learns_from_all_windows(docs, monkeypatch):
+    monkeypatch.setattr(text_scores, "TASK_WINDOWS", 100)
+    train = text_scores.AttentionModel.train  # the first share is left out, which takes long
+
+    monkeypatch.setattr(text_scores.AttentionModel, "train",
+                        lambda self, windows, **more: train(self, windows, **more) if more else None)
+    table = piece_encoding.PieceTable.from_file(piece_encoding.model_path())
+    texts = documents.keyed(docs)
+    model = text_scores.train_attention(texts, table)
+    before = text_scores.AttentionModel.start(np.ones(len(table.scores))).w["embed"]
+    learned = set(np.flatnonzero((model.w["embed"] != before).any(axis=1)).tolist())
+    ids, _ = piece_encoding.Encoder(table).encode(pa.array([" ".join(r["text"].lower().split()) for r in texts.collect()]))
+    assert len(set(ids.tolist()) - learned) < 0.05 * len(set(ids.tolist()))  # ends of streams fill no window
