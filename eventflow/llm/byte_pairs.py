@@ -19,6 +19,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,9 @@ ROLLING_BYTES = 16
 CHUNK_BYTES = 1024
 #: A cut less than this behind another place that the hash picks is left out.
 LEAST_BYTES = 64
+#: Distinct words are encoded in texts of about so many bytes, so many texts at a time.
+ROW_BYTES = 1 << 14
+ROWS = 16
 #: Texts that share a chunk are dealt over so many tasks when they get its ids.
 SHARES = 64
 
@@ -72,14 +76,26 @@ def token_bytes(definition: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
+def _after_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is surely no white space."""
+    last, second, third = (data[np.maximum(at - k, 0)].astype(np.int32) for k in (1, 2, 3))
+    plain = (last > 0x20) & (last < 0x7F)
+    wide = (last >= 0x80) & (second != 0xC2) & ~np.isin(third << 8 | second, _WIDE_SPACES)
+    return (at > 0) & (plain | wide)
+
+
+def _places(size: int, *places: np.ndarray) -> np.ndarray:
+    """All the places below ``size``, in order."""
+    marks = np.zeros(size, bool)
+    for some in places:
+        marks[some] = True
+    return np.flatnonzero(marks)
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where words start: at every text, and at white space that follows a character which is none."""
     at = np.flatnonzero(_WHITE[data])
-    at = at[at > 0]
-    last, second, third = (data[np.maximum(at - k, 0)].astype(np.int64) for k in (1, 2, 3))
-    plain = (last > 0x20) & (last < 0x7F)
-    wide = (last >= 0x80) & (second != 0xC2) & ~np.isin(third << 8 | second, _WIDE_SPACES)
-    return np.union1d(at[plain | wide], offsets[:-1][np.diff(offsets) > 0])
+    return _places(len(data), at[_after_word(data, at)], offsets[:-1][np.diff(offsets) > 0])
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
@@ -91,7 +107,7 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK
     begin = texts[np.searchsorted(texts, picked, "right") - 1] if len(picked) else picked
     picked = picked[picked - begin >= ROLLING_BYTES]  # the hash has seen this text alone
     alone = np.diff(picked, prepend=-LEAST_BYTES) >= LEAST_BYTES
-    return np.union1d(texts, picked[alone & (data[picked] & 0xC0 != 0x80)])
+    return _places(len(data), texts, picked[alone & (data[picked] & 0xC0 != 0x80)])
 
 
 @lru_cache(maxsize=1)
@@ -105,6 +121,7 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -125,15 +142,19 @@ class Encoder:
         one = np.append(one, np.flatnonzero(differs))
 
         # Words that begin with white space and end without can stand one after the other in a single text.
-        inner = _WHITE[data[starts[one]]] & (data[ends[one] - 1] > 0x20) & (data[ends[one] - 1] < 0x7F)
+        inner = _WHITE[data[starts[one]]] & _after_word(data, ends[one])
         order = np.argsort(~inner, kind="stable")
         first, last = starts[one][order], ends[one][order]
-        row = data[take_runs(first[:inner.sum()], (last - first)[:inner.sum()])].tobytes().decode()
-        alone = [data[a:b].tobytes().decode() for a, b in zip(first[inner.sum():], last[inner.sum():], strict=True)]
-        ids = np.concatenate([np.array(e.ids, np.int64)
-                              for e in self.tokenizer.encode_batch([row, *alone], add_special_tokens=False)])
-        reached = np.append(0, np.cumsum(self.lengths[ids]))
-        offsets = np.searchsorted(reached, np.append(0, np.cumsum(last - first)))
+        text = np.where(inner[order], np.cumsum(last - first) // ROW_BYTES, len(data) + np.arange(len(order)))
+        begins = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+        row, reached = data[take_runs(first, last - first)].tobytes(), np.append(0, np.cumsum(last - first))
+        bounds = np.append(reached[begins], len(row)).tolist()
+        ids = []
+        for k in range(0, len(begins), ROWS):  # what the tokenizer returns takes far more memory than the ids
+            texts = [row[a:b].decode() for a, b in pairwise(bounds[k:k + ROWS + 1])]
+            ids += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        offsets = np.searchsorted(np.append(0, np.cumsum(self.lengths[ids])), reached)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         word = place[word]
