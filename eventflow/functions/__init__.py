@@ -5,6 +5,7 @@ from eventflow.functions.text import (
     CONTROL_AND_SPACE,
     epoch_seconds_to_ts,
     field,
+    folder_of,
     parse_datetime,
     split_fields,
     strict_amount,
@@ -20,6 +21,7 @@ __all__ = [
     "epoch_seconds_to_ts",
     "field",
     "floor_to",
+    "folder_of",
     "micros",
     "parse_datetime",
     "split_fields",

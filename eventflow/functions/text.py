@@ -49,6 +49,11 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
+def folder_of(path: Column | str) -> Column:
+    """What stands before the last '/' of a path; empty without one."""
+    return F.regexp_replace(col_of(path), r"/?[^/]*\z", "")
+
+
 def trim_control(text: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 from both ends."""
     return F.btrim(col_of(text), F.lit(CONTROL_AND_SPACE))

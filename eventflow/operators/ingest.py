@@ -36,6 +36,8 @@ ACCESS_LOG_COLUMNS = ["file_name", "line_no", "ip", "user_id", "ts", "method", "
 AD_CLICK_COLUMNS = ["file_name", "line_no", "user_id", "ad_id", "province", "city", "ts"]
 LOGIN_COLUMNS = ["received_at", "host", "user_id", "ip", "outcome", "ts"]
 ORDER_AMOUNT_COLUMNS = ["file_name", "line_no", "day", "ts", "amount"]
+ORDER_FIELDS = ["order_no", "user_id", "channel"]
+PAYMENT_COLUMNS = ["order_id", "amount"]
 ORDER_ITEM_COLUMNS = ["file_name", "line_no", "order_id", "product_name", "price"]
 ORDER_SHIPPING_COLUMNS = ["file_name", "line_no", "order_id", "order_date", "address"]
 
@@ -172,7 +174,11 @@ def parse_logins(log: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse_order_amounts(lines: DataFrame, line_col: str = "line", zone: str = ORDER_ZONE) -> DataFrame:
-    """Tab-separated order lines: field 1 is the amount, field 6 the local time."""
+    """Tab-separated order lines: field 1 is the amount, field 6 the local time.
+
+    ``order_no``, ``user_id`` and ``channel`` (fields 0, 2 and 4) come as written
+    and never reject a line; a user that is no 64-bit integer is null.
+    """
     lines = _with_fields(lines, F.col(line_col), "\t")
     f = F.col("_f")
     time_text = _trimmed(f, 6)
@@ -183,6 +189,7 @@ def parse_order_amounts(lines: DataFrame, line_col: str = "line", zone: str = OR
         strict_amount(_trimmed(f, 1)).alias("amount"),
         ts.alias("ts"),
         F.when(ts.isNotNull(), written_date(time_text, ORDER_TIME_PATTERN, (1, 2, 3))).alias("day"),
+        _trimmed(f, 0).alias("order_no"), strict_long(_trimmed(f, 2)).alias("user_id"), _trimmed(f, 4).alias("channel"),
     )
     reason = _first_failure(
         (F.col("_n") < 7, "fewer than 7 fields"),
@@ -192,6 +199,13 @@ def parse_order_amounts(lines: DataFrame, line_col: str = "line", zone: str = OR
     return parsed.withColumn(REASON, reason).drop("_n")
 
 
+def parse_payments(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Payment lines: written like order lines, but field 0 must be the ``order_id`` of the items paid for."""
+    parsed = parse_order_amounts(lines, line_col).withColumn("order_id", strict_long("order_no"))
+    return parsed.withColumn(REASON, F.coalesce(
+        F.col(REASON), F.when(F.col("order_id").isNull(), "order_id is not a 64-bit integer")))
+
+
 def parse_order_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Untrimmed ``order_id,product_name,price``; an empty line is an all-null item."""
     text = F.col(line_col)

@@ -1,4 +1,4 @@
-"""Order items joined to their order's current shipping record."""
+"""Order items joined to their order's current shipping record and compared with its payments."""
 
 from __future__ import annotations
 
@@ -26,3 +26,19 @@ def items_with_shipping(items: DataFrame, shipping: DataFrame) -> DataFrame:
     return (items.where(F.col("order_id").isNotNull())
             .join(current_shipping(shipping), "order_id", "left")
             .select("file_name", "line_no", "order_id", "product_name", "price", "order_date", "address"))
+
+
+def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """``order_id, items_total, paid_total, difference`` of every order with items or payments.
+
+    Payment lines of equal text (``raw``) are one payment sent again. A side
+    that has nothing for an order is null and counts as 0 in the difference.
+    Both sides are summed up before they meet, so no order gathers in one task.
+    """
+    price = (items.where(F.col("order_id").isNotNull()).groupBy("order_id")
+             .agg(F.sum("price").cast("decimal(18,2)").alias("items_total")))
+    paid = (payments.groupBy("order_id", "raw").agg(F.first("amount").alias("amount")).groupBy("order_id")
+            .agg(F.sum("amount").cast("decimal(18,2)").alias("paid_total")))
+    zero = F.lit(0).cast("decimal(18,2)")
+    return price.join(paid, "order_id", "full").withColumn(
+        "difference", (F.coalesce("paid_total", zero) - F.coalesce("items_total", zero)).cast("decimal(18,2)"))

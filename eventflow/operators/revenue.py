@@ -15,6 +15,15 @@ def daily_order_total(orders: DataFrame) -> DataFrame:
     return orders.groupBy("day").agg(F.sum("amount").cast("decimal(18,2)").alias("total"))
 
 
+def revenue_by_channel(orders: DataFrame) -> DataFrame:
+    """Per local day and sales channel: ``sales``, ``refunds`` (amounts below 0) and ``net``, all exact."""
+    refund = F.col("amount") < 0
+    sales, refunds = (F.sum(F.when(own, F.col("amount")).otherwise(0)) for own in (~refund, refund))
+    return orders.groupBy("day", "channel").agg(
+        sales.cast("decimal(18,2)").alias("sales"), refunds.cast("decimal(18,2)").alias("refunds"),
+        F.sum("amount").cast("decimal(18,2)").alias("net"))
+
+
 def running_daily_total(orders: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """The day's total so far at the end of every tick holding one of its orders.
 

@@ -78,13 +78,14 @@ def pane_counts(df: DataFrame, ts_col: str, slide_seconds: int, keys: Sequence[s
             .groupBy("pane", *keys).agg(F.count(F.lit(1)).alias("n")))
 
 
-def sliding_from_panes(panes: DataFrame, size_seconds: int, slide_seconds: int,
-                       keys: Sequence[str] = (), count_col: str = "count",
-                       block_seconds: int | None = None, value_col: str = "n") -> DataFrame:
-    """Sliding-window sums from pane sums, output-sensitive (see module notes).
-
-    ``panes`` holds ``pane`` (epoch micros of the pane start), the keys and
-    ``value_col``. Windows whose sum is zero are not emitted.
+def sliding_segments(panes: DataFrame, size_seconds: int, slide_seconds: int, keys: Sequence[str] = (),
+                     count_col: str = "count", block_seconds: int | None = None, value_col: str = "n") -> DataFrame:
+    """Stretches of neighbouring sliding windows with equal sums: ``*keys, first_end, next_end, count``.
+
+    ``first_end`` is the end of the stretch's first window and ``next_end`` that
+    of the first window after it, in epoch micros. ``panes`` holds ``pane``
+    (epoch micros of the pane start), the keys and ``value_col``. Windows whose
+    sum is zero are left out. A stretch never crosses the border of a block.
     """
     _check(size_seconds, slide_seconds)
     size = size_seconds * MICROS
@@ -94,7 +95,7 @@ def sliding_from_panes(panes: DataFrame, size_seconds: int, slide_seconds: int,
         raise ValueError("block must be a multiple of the slide and at least the window size")
     first_end = F.col("pane") + F.lit(slide)
     last_end = F.col("pane") + F.lit(size)
-    blocks = F.sequence(_floor_div(first_end, block_len), _floor_div(last_end, block_len))
+    blocks = F.sequence(floor_div(first_end, block_len), floor_div(last_end, block_len))
     in_block = panes.select(*keys, "pane", F.col(value_col).alias("_v"), F.explode(blocks).alias("_block"))
     block_start = F.col("_block") * F.lit(block_len)
     block_end = block_start + F.lit(block_len)
@@ -113,12 +114,21 @@ def sliding_from_panes(panes: DataFrame, size_seconds: int, slide_seconds: int,
     segments = (events.select(*keys, "_block", "e", running.alias("_total"), next_e.alias("_next"))
                 .where(((F.col("_next") != F.col("e")) | F.col("_next").isNull()) & (F.col("_total") != 0)))
     seg_end = F.coalesce(F.col("_next"), (F.col("_block") + 1) * F.lit(block_len))
-    ends = F.sequence(F.col("e"), seg_end - F.lit(slide), F.lit(slide))
-    return (segments.select(F.explode(ends).alias("_end"), *keys, F.col("_total").alias(count_col))
+    return segments.select(*keys, F.col("e").alias("first_end"), seg_end.alias("next_end"), F.col("_total").alias(count_col))
+
+
+def sliding_from_panes(panes: DataFrame, size_seconds: int, slide_seconds: int,
+                       keys: Sequence[str] = (), count_col: str = "count",
+                       block_seconds: int | None = None, value_col: str = "n") -> DataFrame:
+    """Sliding-window sums from pane sums (see module notes); windows whose sum is zero are not emitted."""
+    segments = sliding_segments(panes, size_seconds, slide_seconds, keys, count_col, block_seconds, value_col)
+    slide = F.lit(slide_seconds * MICROS)
+    ends = F.sequence(F.col("first_end"), F.col("next_end") - slide, slide)
+    return (segments.select(F.explode(ends).alias("_end"), *keys, count_col)
             .select(F.timestamp_micros("_end").alias("window_end"), *keys, count_col))
 
 
-def _floor_div(value: Column, divisor: int) -> Column:
+def floor_div(value: Column, divisor: int) -> Column:
     """Exact floor division of a bigint by a positive constant."""
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 

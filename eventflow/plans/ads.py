@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.operators import fraud
+from eventflow.operators import fraud, spikes
 from eventflow.operators.ingest import file_locator, rejected
+from eventflow.operators.windows import pane_counts, sliding_segments
 from eventflow.plans.ingestion import ingest_ad_clicks, parsed_ad_clicks
 from eventflow.sinks.tables import replace_table
 
@@ -49,3 +50,9 @@ def run_ad_click_job(spark: SparkSession, tables_dir: str, output_dir: str) -> N
     replace_table(rejected(parsed_ad_clicks(spark, tables_dir), "ad_click_log", file_locator()),
                   f"{output_dir}/rejected")
 
+
+def province_click_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times when a province's hourly clicks rise above five times their median of the past day."""
+    panes = pane_counts(ingest_ad_clicks(spark, tables_dir), "ts", fraud.PROVINCE_SLIDE_SECONDS, ["province"])
+    segments = sliding_segments(panes, fraud.PROVINCE_WINDOW_SECONDS, fraud.PROVINCE_SLIDE_SECONDS, ["province"])
+    return spikes.spikes(segments, ["province"], fraud.PROVINCE_SLIDE_SECONDS).withColumnRenamed("peak", "peak_clicks")

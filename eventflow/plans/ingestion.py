@@ -39,6 +39,15 @@ def parsed_order_shipping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_order_shipping(read_table(spark, tables_dir, "order_ship_lines"))
 
 
+def parsed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of visits that share a session id, written like the behaviour log."""
+    return ingest.parse_user_behavior(read_table(spark, tables_dir, "session_log"))
+
+
+def parsed_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_payments(read_table(spark, tables_dir, "payment_log"))
+
+
 def parsed_score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_messages(read_table(spark, tables_dir, "score_messages"))
 

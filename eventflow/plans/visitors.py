@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions import utc_date
-from eventflow.operators import visitors
-from eventflow.plans.ingestion import ingest_user_behavior
+from eventflow.operators import ingest, lateness, visitors
+from eventflow.plans.ingestion import ingest_user_behavior, parsed_user_behavior
 from eventflow.session import new_work_dir
-from eventflow.sinks.tables import upsert_rows
+from eventflow.sinks.tables import replace_table, upsert_rows
 
 
 def filter_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +80,26 @@ def unique_visitors_bitmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "visitor_slots")
     store_window_counts(spark, counts.withColumn("update_order", F.lit(0)), path)
     return read_window_counts(spark, path)
+
+
+def visits_with_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visiting rows with their UTC hour, and whether they came after a live stream had closed it."""
+    rows = ingest.accepted(parsed_user_behavior(spark, tables_dir), ["file_name", "line_no", "user_id", "behavior", "ts"])
+    return visitors.filter_behavior(lateness.with_lateness(rows, visitors.HOUR))
+
+
+def run_visitors_with_late_rows(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Hourly visitors as a live stream counts them in ``result``, the rows it misses in ``late_rows``."""
+    visits = visits_with_lateness(spark, tables_dir)
+    replace_table(lateness.visitors_and_late_rows(visits), f"{output_dir}/result")
+    replace_table(visits.where("late").select("file_name", "line_no", "user_id", "window_end"), f"{output_dir}/late_rows")
+    replace_table(ingest.rejected(parsed_user_behavior(spark, tables_dir), "behavior_log", ingest.file_locator()),
+                  f"{output_dir}/rejected")
+
+
+def unique_visitors_hourly_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors per UTC hour with late rows reported apart; runs the job and reads its result."""
+    output = new_work_dir(spark, "visitors_and_late_rows")
+    run_visitors_with_late_rows(spark, tables_dir, output)
+    return spark.read.schema("window_end timestamp, uv bigint, late_rows bigint, late_only_visitors bigint") \
+        .parquet(f"{output}/result")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import SparkContext
 
 
@@ -39,3 +41,31 @@ def remove_own_folder(uri: str) -> None:
     """Delete a folder that the calling job created in the same run."""
     files, path = _hadoop(uri)
     files.delete(path, True)
+
+
+def file_names(folder: str) -> list[str]:
+    """Names of the files in a folder; none if it does not exist."""
+    files, path = _hadoop(folder)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def create_text(uri: str, text: str) -> bool:
+    """Create a text file that appears with its whole content; false if there is one already."""
+    files, path = _hadoop(uri)
+    _, draft = _hadoop(f"{uri}.{uuid.uuid4().hex}")
+    stream = files.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not files.exists(path) and files.rename(draft, path):
+        return True
+    files.delete(draft, False)
+    return False
+
+
+def read_text(uri: str) -> str:
+    files, path = _hadoop(uri)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "order_amount_log": FILE_LINES_SCHEMA,
     "order_item_lines": FILE_LINES_SCHEMA,
     "order_ship_lines": FILE_LINES_SCHEMA,
+    "session_log": FILE_LINES_SCHEMA,
+    "payment_log": FILE_LINES_SCHEMA,
     "login_log": LOGIN_LOG_SCHEMA,
     "score_messages": TOPIC_SCHEMA,
     "word_lines": TOPIC_SCHEMA,
