@@ -29,14 +29,16 @@ ALERT_MESSAGE = "blacklisted: clicked the same ad more than {cap} times in one d
 PASS, ALERT, DROP = "pass", "alert", "drop"
 
 
-def tag_clicks(clicks: DataFrame, cap: int = CLICK_CAP, chunk_seconds: int = 1) -> DataFrame:
+def tag_clicks(clicks: DataFrame, cap: int = CLICK_CAP, chunk_seconds: int = 1,
+               start: DataFrame | None = None) -> DataFrame:
     """Number each click in its user, ad and UTC day and tag it pass, alert or drop.
 
-    Keeps all click columns and adds ``day, click_no, status``.
+    Keeps all click columns and adds ``day, click_no, status``. ``start`` has
+    the clicks (``carried``) that a user, ad and day have before these.
     """
     dated = clicks.withColumn("day", utc_date("ts"))
     numbered = row_numbers(dated, ["user_id", "ad_id", "day"], ["ts", "file_name", "line_no"],
-                           time_chunk("ts", chunk_seconds), "click_no")
+                           time_chunk("ts", chunk_seconds), "click_no", start)
     status = (F.when(F.col("click_no") <= cap, PASS)
               .when(F.col("click_no") == cap + 1, ALERT).otherwise(DROP))
     return numbered.withColumn("status", status)

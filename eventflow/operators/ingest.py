@@ -252,6 +252,22 @@ def parse_order_shipping(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .drop("_n", "_empty"))
 
 
+def delivered_at(file_name: str = "file_name") -> Column:
+    """End of the day named in the path (``dt=yyyy-mm-dd``) by which a line had arrived, or now without one."""
+    day = F.regexp_extract(file_name, "dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    return F.coalesce(F.timestamp_seconds((F.unix_date(day) + 1) * F.lit(86_400)), F.current_timestamp())
+
+
+def rejecting_ahead(parsed: DataFrame, arrival: Column | None = None) -> DataFrame:
+    """Also reject records whose ``ts`` lies more than a day after they arrived.
+
+    For streams with a watermark: one time written in milliseconds would move it
+    thousands of years on, and all later rows would count as late.
+    """
+    latest = (delivered_at() if arrival is None else arrival) + F.make_dt_interval(days=F.lit(1))
+    return parsed.withColumn(REASON, F.coalesce(F.col(REASON), F.when(F.col("ts") > latest, "time lies after the delivery")))
+
+
 def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
     """The accepted records of a parsed table, with the given columns.
 

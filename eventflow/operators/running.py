@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from eventflow.functions.time import MICROS, micros
 
 DEFAULT_SEQ_CHUNK = 1 << 16
+RUN_LENGTH = 3
+CONCAT_PREFIX = "Contains_"
+_BEFORE_ALL = -(1 << 63)  # the chunk of what came before these rows
 
 
 def seq_chunk(seq_col: str, rows: int = DEFAULT_SEQ_CHUNK) -> Column:
@@ -48,16 +51,19 @@ def _chunk_offsets(chunk_totals: DataFrame, keys: Sequence[str], total_col: str)
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
-                  value: Column | None = None, out: str = "running") -> DataFrame:
+                  value: Column | None = None, out: str = "running", start: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` (or the row count) over the key's rows
     up to and including this one in ``order``. Nulls add nothing.
 
     ``chunk`` must not decrease along ``order`` within a key, and ``order``
     must be a total order within a key. Key columns must not be null.
+    ``start`` has the sums (``carried``) that keys have before these rows.
     """
     v = F.lit(1).cast("bigint") if value is None else value
     d = df.withColumn("_chunk", chunk).withColumn("_v", v)
     totals = d.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_t"))
+    if start is not None:
+        totals = totals.unionByName(start.select(*keys, F.lit(_BEFORE_ALL).alias("_chunk"), F.col("carried").alias("_t")))
     offsets = _chunk_offsets(totals, keys, "_t")
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                            Window.currentRow)
@@ -66,24 +72,36 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
             .drop("_chunk", "_v", "_offset"))
 
 
+def totals_after(df: DataFrame, keys: Sequence[str], value: Column | None = None,
+                 start: DataFrame | None = None) -> DataFrame:
+    """``carried``: each key's sum after these rows, to start later ones from."""
+    v = F.lit(1).cast("bigint") if value is None else value
+    totals = df.groupBy(*keys).agg(F.coalesce(F.sum(v), F.lit(0)).alias("carried"))
+    if start is None:
+        return totals
+    return totals.unionByName(start.select(*keys, "carried")).groupBy(*keys).agg(F.sum("carried").alias("carried"))
+
+
 def running_sum(df: DataFrame, key: str, order_col: str, value_col: str, out: str = "running_sum",
-                chunk_rows: int = DEFAULT_SEQ_CHUNK) -> DataFrame:
+                chunk_rows: int = DEFAULT_SEQ_CHUNK, start: DataFrame | None = None) -> DataFrame:
     """Cumulative sum of ``value_col`` per key in ``order_col`` order (a unique sequence)."""
     return running_total(df, [key], [order_col], seq_chunk(order_col, chunk_rows),
-                         F.col(value_col), out).withColumn(out, F.col(out).cast("bigint"))
+                         F.col(value_col), out, start).withColumn(out, F.col(out).cast("bigint"))
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
-                out: str = "row_no") -> DataFrame:
+                out: str = "row_no", start: DataFrame | None = None) -> DataFrame:
     """1-based position of each row within its key under ``order``."""
-    return running_total(df, keys, order, chunk, None, out).withColumn(out, F.col(out).cast("bigint"))
+    return running_total(df, keys, order, chunk, None, out, start).withColumn(out, F.col(out).cast("bigint"))
 
 
-def running_concat(df: DataFrame, key: str, order_col: str, value_col: str, prefix: str = "Contains_",
+def running_concat(df: DataFrame, key: str, order_col: str, value_col: str, prefix: str = CONCAT_PREFIX,
                    separator: str = " _ ", out: str = "contents",
-                   chunk_rows: int = DEFAULT_SEQ_CHUNK) -> DataFrame:
+                   chunk_rows: int = DEFAULT_SEQ_CHUNK, start: DataFrame | None = None) -> DataFrame:
     """``prefix`` plus the key's non-null values so far, in order, joined by ``separator``.
 
+    ``start`` has the texts (``carried``) that keys have before these rows.
+
     The text of every earlier chunk is built once per chunk, so a hot key's
     rows are spread over many tasks; the output itself grows with the
     square of the rows per key.
@@ -95,6 +113,8 @@ def running_concat(df: DataFrame, key: str, order_col: str, value_col: str, pref
     chunk_text = (d.groupBy(key, "_chunk")
                   .agg(F.array_join(F.transform(pieces, lambda s: s["v"].cast("string")), separator)
                        .alias("_text")))
+    if start is not None:
+        chunk_text = chunk_text.unionByName(start.select(key, F.lit(_BEFORE_ALL).alias("_chunk"), F.col("carried").alias("_text")))
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_text.select(
         key, "_chunk",
@@ -109,17 +129,26 @@ def running_concat(df: DataFrame, key: str, order_col: str, value_col: str, pref
             .drop("_chunk", "_before"))
 
 
-def count_window_average(df: DataFrame, key: str, order_col: str, value_col: str, run_length: int = 3,
+def run_parts(df: DataFrame, key: str, order_col: str, value_col: str, run_length: int = RUN_LENGTH,
+              chunk_rows: int = DEFAULT_SEQ_CHUNK, start: DataFrame | None = None) -> DataFrame:
+    """Runs of ``run_length`` non-null values per key as far as these rows have them.
+
+    ``key, run_no, run_rows, run_sum, last_seq``. ``start`` has the number of values
+    (``carried``) that keys have before these rows; their open runs go on.
+    """
+    numbered = row_numbers(df.where(F.col(value_col).isNotNull()), [key], [order_col],
+                           seq_chunk(order_col, chunk_rows), "_pos", start)
+    runs = numbered.withColumn("run_no", F.floor((F.col("_pos") - 1) / run_length).cast("bigint") + 1)
+    return runs.groupBy(key, "run_no").agg(F.count(F.lit(1)).alias("run_rows"), F.sum(value_col).alias("run_sum"),
+                                           F.max(order_col).alias("last_seq"))
+
+
+def count_window_average(df: DataFrame, key: str, order_col: str, value_col: str, run_length: int = RUN_LENGTH,
                          chunk_rows: int = DEFAULT_SEQ_CHUNK) -> DataFrame:
     """Mean of each complete run of ``run_length`` non-null values per key.
 
     Returns ``key, run_no, last_seq, avg``; a trailing partial run gives nothing.
     """
-    numbered = row_numbers(df.where(F.col(value_col).isNotNull()), [key], [order_col],
-                           seq_chunk(order_col, chunk_rows), "_pos")
-    runs = numbered.withColumn("run_no", F.floor((F.col("_pos") - 1) / run_length).cast("bigint") + 1)
-    return (runs.groupBy(key, "run_no")
-            .agg(F.count(F.lit(1)).alias("_rows"), F.max(order_col).alias("last_seq"),
-                 F.avg(F.col(value_col).cast("double")).alias("avg"))
-            .where(F.col("_rows") == run_length)
-            .select(key, "run_no", "last_seq", "avg"))
+    runs = run_parts(df, key, order_col, value_col, run_length, chunk_rows)
+    return (runs.where(F.col("run_rows") == run_length)
+            .select(key, "run_no", "last_seq", (F.col("run_sum") / run_length).alias("avg")))

@@ -32,15 +32,16 @@ def word_count(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(tokens: DataFrame, chunk_seconds: int = 1) -> DataFrame:
+def running_word_count(tokens: DataFrame, chunk_seconds: int = 1, start: DataFrame | None = None) -> DataFrame:
     """Every occurrence with its word's count so far.
 
     Order: ``kafka_ts, kafka_partition, kafka_offset, pos``. Returns
-    ``kafka_partition, kafka_offset, pos, word, count``.
+    ``kafka_partition, kafka_offset, pos, word, count``. ``start`` has the
+    counts (``carried``) that words have before these tokens.
     """
     words = tokens.withColumnRenamed("token", "word")
     counted = row_numbers(words, ["word"], ["kafka_ts", "kafka_partition", "kafka_offset", "pos"],
-                          time_chunk("kafka_ts", chunk_seconds), "count")
+                          time_chunk("kafka_ts", chunk_seconds), "count", start)
     return counted.select("kafka_partition", "kafka_offset", "pos", "word", "count")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import enrich
 from eventflow.session import new_work_dir
-from eventflow.sinks.tables import read_latest
+from eventflow.sinks.tables import append_batch, read_latest
 from eventflow.sources.lookup import RefreshingLookup
 from eventflow.sources.tables import read_table, read_table_stream, table_path
 from eventflow.streaming import jobs
@@ -34,6 +34,11 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table_stream(spark, table_path(tables_dir, name) + "*", name)
 
 
+def _read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """All rows that a stream stored by batch id."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(output).drop("batch_id")
+
+
 def page_views_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly page views from the behaviour log read as a stream."""
     out = _run(jobs.start_page_views, spark, "page_views", _stream(spark, tables_dir, "behavior_log"))
@@ -75,26 +80,25 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed running sums with each key's sum held in state across micro-batches."""
     out = _run(jobs.start_running_sum, spark, "running_sum", _stream(spark, tables_dir, "keyed_values"))
-    return spark.read.schema("seq bigint, key bigint, running_sum bigint").parquet(out)
+    return _read_batches(spark, out, "seq bigint, key bigint, running_sum bigint")
 
 
 def running_concat_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running value texts per key from keyed_values read as a stream."""
     out = _run(jobs.start_running_concat, spark, "running_concat", _stream(spark, tables_dir, "keyed_values"))
-    return spark.read.schema("seq bigint, key bigint, contents string").parquet(out)
+    return _read_batches(spark, out, "seq bigint, key bigint, contents string")
 
 
 def count_window_avg_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Averages of complete runs of three values per key from keyed_values read as a stream."""
     out = _run(jobs.start_run_averages, spark, "run_averages", _stream(spark, tables_dir, "keyed_values"))
-    return spark.read.schema("key bigint, run_no bigint, last_seq bigint, avg double").parquet(out)
+    return _read_batches(spark, out, "key bigint, run_no bigint, last_seq bigint, avg double")
 
 
 def running_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence with its word's count so far, from word_lines read as a stream."""
     out = _run(jobs.start_running_word_count, spark, "running_words", _stream(spark, tables_dir, "word_lines"))
-    return spark.read.schema("kafka_partition int, kafka_offset bigint, pos int, word string, count bigint") \
-        .parquet(out)
+    return _read_batches(spark, out, "kafka_partition int, kafka_offset bigint, pos int, word string, count bigint")
 
 
 def running_daily_total_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,18 +110,14 @@ def running_daily_total_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def click_cap_filter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks tagged by the daily cap with per-user-and-ad counts in state."""
     out = _run(jobs.start_click_tagging, spark, "click_tags", _stream(spark, tables_dir, "ad_click_log"))
-    return (spark.read.schema(jobs.TAGGED_SCHEMA).parquet(out)
+    return (_read_batches(spark, out, jobs.TAGGED_SCHEMA)
             .select("file_name", "line_no", "user_id", "ad_id", "day", "click_no", "status"))
 
 
 def ad_click_fraud_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ad job as streams: tagged clicks stored, then province counts and alerts from them."""
-    tagged_out = _run(jobs.start_click_tagging, spark, "click_tags", _stream(spark, tables_dir, "ad_click_log"))
-    tagged = spark.readStream.schema(jobs.TAGGED_SCHEMA).parquet(tagged_out)
-    counts_out = _run(jobs.start_province_counts, spark, "province_counts", tagged)
-    _run(jobs.start_alerts, spark, "alerts", spark.readStream.schema(jobs.TAGGED_SCHEMA).parquet(tagged_out))
-    stored = spark.read.schema("window_end timestamp, province string, clicks bigint, batch_id bigint").parquet(counts_out)
-    return jobs.read_province_counts(stored)
+    """The whole ad job as one stream; the province counts of its passed clicks."""
+    out = _run(jobs.start_ad_job, spark, "ad_job", _stream(spark, tables_dir, "ad_click_log"))
+    return jobs.read_province_counts(spark, f"{out}/province_counts")
 
 
 def consecutive_login_failures_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,3 +155,16 @@ def etl_enrich_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (spark.read.schema("kafka_partition int, kafka_offset bigint, element_index int, value string, "
                               "batch_id bigint").parquet(out).drop("batch_id"))
 
+
+
+def etl_to_topic(spark: SparkSession, tables_dir: str, topic: str = "enriched-scores") -> DataFrame:
+    """The ETL job publishing to a topic that is kept as files here; the records of all batches, each as last written."""
+    work = new_work_dir(spark, "topics")
+    lookup = RefreshingLookup(latest_lookup_reader(spark, tables_dir))
+
+    def write(records: DataFrame, name: str, batch_id: int) -> None:
+        append_batch(records, f"{work}/{name}", batch_id)
+
+    _run(lambda m, o, c, t: jobs.start_topic_etl(m, lookup, topic, write, o, c, t, f"{o}-rejected"), spark, "etl",
+         _stream(spark, tables_dir, "score_messages"))
+    return _read_batches(spark, f"{work}/{topic}", "key binary, value binary")

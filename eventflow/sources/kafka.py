@@ -10,6 +10,8 @@ and :func:`write_topic` wire them to the ``kafka`` format, which needs the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -53,6 +55,14 @@ def write_topic(rows: DataFrame, bootstrap_servers: str, topic: str, checkpoint:
             .option("checkpointLocation", checkpoint))
 
 
+def topic_writer(bootstrap_servers: str) -> Callable[[DataFrame, str, int], None]:
+    """Writes batches of keyless records (``key, value``) to topics of these brokers."""
+    def write(records: DataFrame, topic: str, batch_id: int) -> None:
+        records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+
+    return write
+
+
 def write_topic_batch(rows: DataFrame, bootstrap_servers: str, topic: str, value_col: str = "value") -> None:
     """Write one batch of rows to ``topic`` as keyless records (at-least-once)."""
     (encode_records(rows, value_col).write.format("kafka")

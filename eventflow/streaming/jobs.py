@@ -16,6 +16,8 @@ Sinks are chosen by output mode:
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,26 +27,28 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.functions import utc_text, visitor_slot
 from eventflow.functions.time import MICROS
 from eventflow.operators import enrich, fraud, ingest, traffic, visitors, words
-from eventflow.operators.windows import sliding_from_panes, top_n
-from eventflow.sinks.files import make_folder
+from eventflow.operators.windows import top_n
 from eventflow.sinks.grouped import deliver_in_groups
 from eventflow.sinks.tables import append_batch
+from eventflow.sources.kafka import encode_records
 from eventflow.sources.lookup import RefreshingLookup
-from eventflow.streaming.stateful import (
-    click_cap_stream,
-    login_failure_stream,
-    run_average_stream,
-    running_concat_stream,
-    running_sum_stream,
-    running_word_count_stream,
-)
+from eventflow.streaming import carried
+from eventflow.streaming.carried import start_with_carry
+from eventflow.streaming.logins import login_warnings
+
+log = logging.getLogger(__name__)
 
 WATERMARK_DELAY = "10 seconds"
 LOGIN_WATERMARK_DELAY = "1 minute"
-#: How far ahead of the clock a click's time may take the watermark.
-CLOCK_AHEAD = "1 DAY"
 ARCHIVE_TRIGGER = "5 seconds"
 ETL_TRIGGER = "60 seconds"
+WRITE_ATTEMPTS = 5
+WRITE_WAIT_SECONDS = 2.0
+
+#: Writes keyless records (``key, value``) of one batch to a topic: records, topic, batch id.
+TopicWriter = Callable[[DataFrame, str, int], None]
+
+ELEMENT_SCHEMA = "kafka_partition int, kafka_offset bigint, element_index int, value string, batch_id bigint"
 TAGGED_SCHEMA = ("file_name string, line_no bigint, user_id bigint, ad_id bigint, province string, "
                  "ts timestamp, day date, click_no bigint, status string")
 
@@ -69,7 +73,7 @@ def _batch_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict, mode
 def start_page_views(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                      delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Page views (behaviour exactly P) per hour, each hour emitted when the watermark closes it."""
-    rows = ingest.accepted(ingest.parse_user_behavior(lines), ingest.USER_BEHAVIOR_COLUMNS)
+    rows = ingest.accepted(ingest.rejecting_ahead(ingest.parse_user_behavior(lines)), ingest.USER_BEHAVIOR_COLUMNS)
     counts = (visitors.filter_behavior(rows, ignore_case=False).withWatermark("ts", delay)
               .groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("views"))
               .select(F.col("window.end").alias("window_end"), "views"))
@@ -79,7 +83,7 @@ def start_page_views(lines: DataFrame, output: str, checkpoint: str, trigger: di
 def start_unique_visitors(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                           delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Exact visitors per hour: users deduplicated per window in state, then counted."""
-    rows = visitors.filter_behavior(ingest.accepted(ingest.parse_user_behavior(lines),
+    rows = visitors.filter_behavior(ingest.accepted(ingest.rejecting_ahead(ingest.parse_user_behavior(lines)),
                                                     ingest.USER_BEHAVIOR_COLUMNS))
     counts = (rows.withWatermark("ts", delay).select(F.window("ts", "1 hour").alias("window"), "user_id")
               .dropDuplicates(["window", "user_id"])
@@ -95,7 +99,7 @@ def start_visitor_slots(lines: DataFrame, output: str, checkpoint: str, trigger:
     The state of a window is a set of fixed-size bitmaps (32,768 slots each),
     so it is bounded by the slot space, not by the number of rows.
     """
-    rows = visitors.filter_behavior(ingest.accepted(ingest.parse_user_behavior(lines),
+    rows = visitors.filter_behavior(ingest.accepted(ingest.rejecting_ahead(ingest.parse_user_behavior(lines)),
                                                     ingest.USER_BEHAVIOR_COLUMNS))
     position = visitor_slot("user_id") + 1
     bitmaps = (rows.withWatermark("ts", delay)
@@ -127,7 +131,7 @@ def watermarked_counts(rows: DataFrame, ts_col: str, size: str, slide: str | Non
 def start_url_views(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                     delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Hits per URL in 10 s windows sliding by 5 s; rows for closed windows are dropped."""
-    hits = ingest.accepted(ingest.parse_access_log(lines), ingest.ACCESS_LOG_COLUMNS)
+    hits = ingest.accepted(ingest.rejecting_ahead(ingest.parse_access_log(lines)), ingest.ACCESS_LOG_COLUMNS)
     views = watermarked_counts(hits, "ts", f"{traffic.URL_WINDOW_SECONDS} seconds",
                                f"{traffic.URL_SLIDE_SECONDS} seconds", ["url"], delay, "views")
     return _file_sink(views, output, checkpoint, trigger)
@@ -140,7 +144,7 @@ def start_top_pages(lines: DataFrame, output: str, checkpoint: str, trigger: dic
     URL counts are emitted in append mode, so all rows of a window arrive in
     the same micro-batch; each batch ranks its windows with the batch top-n.
     """
-    hits = ingest.accepted(ingest.parse_access_log(lines), ingest.ACCESS_LOG_COLUMNS)
+    hits = ingest.accepted(ingest.rejecting_ahead(ingest.parse_access_log(lines)), ingest.ACCESS_LOG_COLUMNS)
     views = (hits.withWatermark("ts", delay)
              .groupBy(F.window("ts", f"{traffic.URL_WINDOW_SECONDS} seconds",
                                f"{traffic.URL_SLIDE_SECONDS} seconds"), "url")
@@ -157,29 +161,29 @@ def start_word_count(messages: DataFrame, output: str, checkpoint: str, trigger:
 
 
 def start_running_sum(values: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Keyed running sums with each key's sum held in state."""
-    return _file_sink(running_sum_stream(values), output, checkpoint, trigger)
+    """Keyed running sums each key's sum carried from batch to batch."""
+    return start_with_carry(values, carried.sums, output, checkpoint, trigger)
 
 
 def start_running_concat(values: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Each key's values so far as text after every row, the text held in state."""
-    return _file_sink(running_concat_stream(values), output, checkpoint, trigger)
+    """Each key's values so far as text after every row, the text carried from batch to batch."""
+    return start_with_carry(values, carried.texts, output, checkpoint, trigger)
 
 
 def start_run_averages(values: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Averages of complete runs of three values per key, the open run held in state."""
-    return _file_sink(run_average_stream(values), output, checkpoint, trigger)
+    """Averages of complete runs of three values per key, the open run carried from batch to batch."""
+    return start_with_carry(values, carried.run_averages, output, checkpoint, trigger)
 
 
 def start_running_word_count(messages: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Each token occurrence with its word's count so far, the counts held in state."""
-    return _file_sink(running_word_count_stream(words.tokenize(messages)), output, checkpoint, trigger)
+    """Each token occurrence with its word's count so far, the counts carried on."""
+    return start_with_carry(words.tokenize(messages), carried.word_counts, output, checkpoint, trigger)
 
 
 def start_daily_revenue(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
                         delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Each UTC+8 day's total, updated as order lines arrive."""
-    orders = ingest.accepted(ingest.parse_order_amounts(lines), ingest.ORDER_AMOUNT_COLUMNS)
+    orders = ingest.accepted(ingest.rejecting_ahead(ingest.parse_order_amounts(lines)), ingest.ORDER_AMOUNT_COLUMNS)
     totals = (orders.withWatermark("ts", delay)
               .groupBy(F.window("ts", "1 day", "1 day", "16 hours"))
               .agg(F.sum("amount").cast("decimal(18,2)").alias("total")))
@@ -189,51 +193,24 @@ def start_daily_revenue(lines: DataFrame, output: str, checkpoint: str, trigger:
                        transform=lambda b: b.select(local_day.alias("day"), "total"))
 
 
-def start_click_tagging(lines: DataFrame, output: str, checkpoint: str, trigger: dict,
-                        delay: str = WATERMARK_DELAY, cap: int = fraud.CLICK_CAP) -> StreamingQuery:
-    """Clicks tagged pass, alert or drop by the daily cap, counts held in state."""
+def start_click_tagging(lines: DataFrame, output: str, checkpoint: str, trigger: dict, cap: int = fraud.CLICK_CAP,
+                        then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Clicks tagged pass, alert or drop by the daily cap, with each day's counts carried on."""
     clicks = ingest.accepted(ingest.parse_ad_clicks(lines), ingest.AD_CLICK_COLUMNS)
-    # The click's own time stays in ts_us; a time far ahead of the clock must not move the watermark along.
-    clicks = (clicks.withColumn("ts_us", F.unix_micros("ts"))
-              .withColumn("ts", F.least("ts", F.current_timestamp() + F.expr(f"INTERVAL {CLOCK_AHEAD}"))))
-    tagged = click_cap_stream(clicks.withWatermark("ts", delay), cap)
-    return _file_sink(tagged, output, checkpoint, trigger)
-
-
-def start_province_counts(tagged: DataFrame, output: str, checkpoint: str, trigger: dict,
-                          delay: str = WATERMARK_DELAY) -> StreamingQuery:
-    """Passed clicks per province per sliding hour, from a stream of tagged clicks.
-
-    Passed clicks are counted per 5 s pane in state; each micro-batch turns
-    its closed panes into per-window additions, stored by batch id. A
-    window's count is the sum of its additions over all batches.
-    """
-    passed = tagged.where(F.col("status") == fraud.PASS)
-    panes = (passed.withWatermark("ts", delay)
-             .groupBy(F.window("ts", f"{fraud.PROVINCE_SLIDE_SECONDS} seconds"), "province")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .select(F.unix_micros("window.start").alias("pane"), "province", "n"))
-    return _batch_sink(panes, output, checkpoint, trigger, mode="append", transform=lambda b: sliding_from_panes(
-        b, fraud.PROVINCE_WINDOW_SECONDS, fraud.PROVINCE_SLIDE_SECONDS, ["province"], "clicks"))
-
+    return start_with_carry(clicks, carried.tagged_clicks(cap), output, checkpoint, trigger, then)
 
-def read_province_counts(stored: DataFrame) -> DataFrame:
-    return stored.groupBy("window_end", "province").agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
-
-def start_alerts(tagged: DataFrame, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """The alert rows of a stream of tagged clicks, to their own sink."""
-    alerts = tagged.where(F.col("status") == fraud.ALERT).select(
-        "user_id", "ad_id", "day", "ts", "file_name", "line_no",
-        F.lit(fraud.ALERT_MESSAGE.format(cap=fraud.CLICK_CAP)).alias("message"))
-    return _file_sink(alerts, output, checkpoint, trigger)
+def read_province_counts(spark: SparkSession, stored: str) -> DataFrame:
+    """Passed clicks per province and sliding hour, added up over all batches stored by :func:`start_ad_job`."""
+    additions = spark.read.schema("window_end timestamp, province string, clicks bigint, batch_id bigint").parquet(stored)
+    return additions.groupBy("window_end", "province").agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
 
 def start_login_warnings(log: DataFrame, output: str, checkpoint: str, trigger: dict,
                          delay: str = LOGIN_WATERMARK_DELAY) -> StreamingQuery:
     """Consecutive-failure warnings; each user's events wait until the watermark passes."""
-    events = ingest.accepted(ingest.parse_logins(log), [*ingest.LOGIN_COLUMNS, "raw"])
-    return _file_sink(login_failure_stream(events.withWatermark("ts", delay)), output, checkpoint, trigger)
+    parsed = ingest.rejecting_ahead(ingest.parse_logins(log), F.col("received_at"))
+    return _file_sink(login_warnings(ingest.accepted(parsed, [*ingest.LOGIN_COLUMNS, "raw"]), delay), output, checkpoint, trigger)
 
 
 def start_processing_time_words(messages: DataFrame, output: str, checkpoint: str, trigger: dict,
@@ -301,7 +278,7 @@ def start_enrichment(messages: DataFrame, lookup: RefreshingLookup, output: str,
         country_map = enrich.invert_dimension(lookup.current()).select("country", "area")
         append_batch(enrich.enriched_elements(parsed, country_map), output, batch_id)
         if publish:
-            stored = batch.sparkSession.read.parquet(output).where(F.col("batch_id") == batch_id)
+            stored = batch.sparkSession.read.schema(ELEMENT_SCHEMA).parquet(output).where(F.col("batch_id") == batch_id)
             publish(stored.drop("batch_id"), batch_id)
         if rejects:
             append_batch(ingest.rejected(parsed, "score_messages", ingest.topic_locator()), rejects, batch_id)
@@ -324,22 +301,41 @@ def start_grouped_delivery(rows: DataFrame, target: str, checkpoint: str, trigge
             .foreachBatch(deliver).start())
 
 
-def start_ad_job(spark: SparkSession, lines: DataFrame, output_dir: str, trigger: dict) -> list[StreamingQuery]:
-    """The whole ad job as three concurrent queries sharing one stored table of tagged clicks.
+def start_ad_job(lines: DataFrame, output_dir: str, checkpoint: str, trigger: dict,
+                 cap: int = fraud.CLICK_CAP) -> StreamingQuery:
+    """The whole ad job as one stream: ``tagged`` clicks, ``alerts`` and ``province_counts`` under ``output_dir``.
+
+    Each micro-batch adds the windows of its own passed clicks, stored by batch
+    id; the count of a window is the sum over all batches, so late clicks still
+    count and no watermark is needed.
+    """
+    def write(tagged: DataFrame, batch_id: int) -> None:
+        append_batch(fraud.passed_clicks_by_province(tagged), f"{output_dir}/province_counts", batch_id)
+        append_batch(fraud.blacklist_alerts(tagged, cap), f"{output_dir}/alerts", batch_id)
+
+    return start_click_tagging(lines, f"{output_dir}/tagged", checkpoint, trigger, cap, write)
+
 
-    1. raw click lines -> clicks tagged by the daily cap (state per user and ad);
-    2. tagged clicks -> passed clicks per province per sliding hour;
-    3. tagged clicks -> alerts, in their own sink.
+def start_topic_etl(messages: DataFrame, lookup: RefreshingLookup, topic: str, write: TopicWriter, output: str,
+                    checkpoint: str, trigger: dict | None = None, rejects: str | None = None,
+                    attempts: int = WRITE_ATTEMPTS, wait_seconds: float = WRITE_WAIT_SECONDS) -> StreamingQuery:
+    """The ETL job with its elements published to the topic named ``topic``, at least once each.
 
-    A streaming query has one sink, so the tagged clicks are stored once and
-    read by the two downstream queries as a file stream.
+    ``write`` takes a batch's keyless records, the topic and the batch id, such
+    as :func:`eventflow.sources.kafka.topic_writer`. A write that fails is tried
+    again with the whole batch. After the last attempt the stream fails, and
+    starts from that batch when it is run again.
     """
-    tagged_dir = f"{output_dir}/tagged"
-    tagging = start_click_tagging(lines, tagged_dir, f"{output_dir}/checkpoints/tagged", trigger)
-    make_folder(tagged_dir)
-    tagged = spark.readStream.schema(TAGGED_SCHEMA).parquet(tagged_dir)
-    counts = start_province_counts(tagged, f"{output_dir}/province_counts",
-                                   f"{output_dir}/checkpoints/province_counts", trigger)
-    alerts = start_alerts(spark.readStream.schema(TAGGED_SCHEMA).parquet(tagged_dir), f"{output_dir}/alerts",
-                          f"{output_dir}/checkpoints/alerts", trigger)
-    return [tagging, counts, alerts]
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        records = encode_records(rows)
+        for attempt in range(1, attempts + 1):
+            try:
+                write(records, topic, batch_id)
+                return
+            except Exception:
+                if attempt == attempts:
+                    raise
+                log.warning("batch %s could not be written to %s, attempt %s", batch_id, topic, attempt, exc_info=True)
+                time.sleep(wait_seconds)
+
+    return start_enrichment(messages, lookup, output, checkpoint, trigger, rejects, publish)

@@ -41,6 +41,11 @@ def rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def stored(spark, folder):
+    """The rows that a stream stored by batch id."""
+    return spark.read.parquet(str(folder)).drop("batch_id")
+
+
 def test_running_sum_stream_equals_batch(spark, small_dir, tmp_path):
     values = read_table(spark, small_dir, "keyed_values")
     split_table(values, tmp_path / "in", 4, "seq")
@@ -48,7 +53,7 @@ def test_running_sum_stream_equals_batch(spark, small_dir, tmp_path):
                                    str(tmp_path / "cp"), DRAIN)
     query.awaitTermination()
     assert query.lastProgress["batchId"] >= 3
-    got = spark.read.parquet(str(tmp_path / "out"))
+    got = stored(spark, tmp_path / "out")
     want = running.running_sum(values, "key", "seq", "value").select("seq", "key", "running_sum")
     assert rows(got) == rows(want)
 
@@ -107,8 +112,8 @@ def test_keyed_value_streams_equal_batch(spark, small_dir, tmp_path):
                                        str(tmp_path / "ac"), DRAIN)
     averages.awaitTermination()
     want_concat = running.running_concat(values, "key", "seq", "value").select("seq", "key", "contents")
-    assert rows(spark.read.parquet(str(tmp_path / "c"))) == rows(want_concat)
-    got_avg = spark.read.parquet(str(tmp_path / "a"))
+    assert rows(stored(spark, tmp_path / "c")) == rows(want_concat)
+    got_avg = stored(spark, tmp_path / "a")
     assert rows(got_avg) == rows(running.count_window_average(values, "key", "seq", "value"))
 
 
@@ -119,7 +124,7 @@ def test_running_word_count_stream_equals_batch(spark, small_dir, tmp_path):
                                           str(tmp_path / "cp"), DRAIN)
     query.awaitTermination()
     want = words.running_word_count(words.tokenize(messages))
-    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(want)
+    assert rows(stored(spark, tmp_path / "out")) == rows(want)
 
 
 def test_grouped_delivery_of_a_stream(spark, small_dir, tmp_path):
@@ -157,7 +162,7 @@ def test_click_with_a_time_in_milliseconds_is_tagged_like_others(spark, tmp_path
      .write.parquet(str(tmp_path / "in")))
     jobs.start_click_tagging(stream_of(spark, tmp_path / "in", "ad_click_log"), str(tmp_path / "out"),
                              str(tmp_path / "cp"), DRAIN, cap=1).awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).select("line_no", "click_no", "status")
+    got = stored(spark, tmp_path / "out").select("line_no", "click_no", "status")
     assert rows(got) == Counter([(0, 1, "pass"), (1, 2, "alert"), (2, 1, "pass"), (3, 3, "drop")])
 
 
@@ -186,24 +191,27 @@ def dt_utc(seconds):
     return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).replace(tzinfo=None)
 
 
-def test_concurrent_ad_job(spark, small_dir, tmp_path):
+def test_ad_job_stream_equals_batch(spark, small_dir, tmp_path):
     lines = read_table(spark, small_dir, "ad_click_log")
-    split_table(lines, tmp_path / "in", 2, "line_no")
-    queries = jobs.start_ad_job(spark, stream_of(spark, tmp_path / "in", "ad_click_log"), str(tmp_path / "job"),
-                                {"processingTime": "500 milliseconds"})
-    try:
-        for query in queries:
-            query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
-    tagged = spark.read.parquet(str(tmp_path / "job" / "tagged"))
-    assert tagged.count() == ingest.accepted(ingest.parse_ad_clicks(lines), ingest.AD_CLICK_COLUMNS).count()
-    stored = spark.read.parquet(str(tmp_path / "job" / "province_counts"))
-    passed_panes = stored.agg(F.sum("clicks")).first()[0] or 0
-    assert passed_panes <= 720 * tagged.where("status = 'pass'").count()
-    alerts = spark.read.parquet(str(tmp_path / "job" / "alerts"))
-    assert alerts.count() == tagged.where("status = 'alert'").count()
+    # Half of the made-up clicks are one bot's; another's time is in milliseconds, thousands of years ahead.
+    start = 1_709_600_000
+    bot = [("dt=2024-03-05/bot", n, f"1,2,A,B,{start + n // 9}") for n in range(lines.count())]
+    bot.append(("dt=2024-03-05/bot", -1, f"5,5,A,B,{start}000"))
+    lines = lines.unionByName(spark.createDataFrame(bot, lines.schema))
+    clicks = ingest.accepted(ingest.parse_ad_clicks(lines), ingest.AD_CLICK_COLUMNS)
+    ordered = clicks.select("file_name", "line_no", "ts").join(lines, ["file_name", "line_no"])
+    split_table(ordered.select(*lines.columns, F.least("ts", F.timestamp_seconds(F.lit(start))).alias("ts")),
+                tmp_path / "in", 3, ["ts", "line_no"])
+    jobs.start_ad_job(stream_of(spark, tmp_path / "in", "ad_click_log"), str(tmp_path / "job"), str(tmp_path / "cp"),
+                      DRAIN, cap=5).awaitTermination()
+    tagged = fraud.tag_clicks(clicks, cap=5)
+    statuses = stored(spark, tmp_path / "job" / "tagged")
+    assert statuses.count() == tagged.count()
+    assert rows(statuses.groupBy("status").count()) == rows(tagged.groupBy("status").count())
+    found = jobs.read_province_counts(spark, str(tmp_path / "job" / "province_counts"))
+    bot_windows = found.where("province = 'A'")
+    assert bot_windows.agg(F.max("clicks")).first()[0] == 5
+    assert stored(spark, tmp_path / "job" / "alerts").count() == tagged.where("status = 'alert'").count()
 
 
 def stop_after(query, batches):
@@ -224,7 +232,7 @@ def test_stateful_streams_resume_from_checkpoint(spark, small_dir, tmp_path):
     jobs.start_running_sum(stream_of(spark, tmp_path / "in", "keyed_values"), str(tmp_path / "out"),
                            str(tmp_path / "cp"), DRAIN).awaitTermination()
     want = running.running_sum(values, "key", "seq", "value").select("seq", "key", "running_sum")
-    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(want)
+    assert rows(stored(spark, tmp_path / "out")) == rows(want)
 
     messages = read_table(spark, small_dir, "word_lines")
     split_table(messages, tmp_path / "words", 8, "kafka_ts")
@@ -345,30 +353,23 @@ def test_login_stream_equals_batch_before_the_watermark(spark, small_dir, tmp_pa
     jobs.start_login_warnings(stream_of(spark, tmp_path / "in", "login_log"), str(tmp_path / "out"),
                               str(tmp_path / "cp"), DRAIN, delay="10 seconds").awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out"))
-    horizon = events.agg(F.max(F.unix_seconds("ts"))).first()[0] - 10
-    want = logins.consecutive_failures(events).where(F.col("last_fail_time") < horizon)
+    # Warnings come once the watermark has passed their ten seconds.
+    horizon = (events.agg(F.max(F.unix_seconds("ts"))).first()[0] - 10) // 10 * 10
+    want = logins.consecutive_failures(events)
     assert got.count() > 0
-    assert rows(got.where(F.col("last_fail_time") < horizon)) == rows(want)
-    assert got.where(F.col("last_fail_time") >= horizon).count() == 0
+    assert rows(got.where(F.col("last_fail_time") < horizon)) == rows(want.where(F.col("last_fail_time") < horizon))
+    assert not rows(got) - rows(want)
 
 
-def test_province_stream_equals_batch_for_closed_panes(spark, small_dir, tmp_path):
-    from eventflow.functions.time import floor_to
-
+def test_province_stream_equals_batch(spark, small_dir, tmp_path):
     lines = read_table(spark, small_dir, "ad_click_log")
     clicks = ingest.accepted(ingest.parse_ad_clicks(lines), ingest.AD_CLICK_COLUMNS)
-    # Lines re-ordered by their own click time, so no click is late for the watermark.
     ordered = clicks.select("file_name", "line_no", "ts").join(lines, ["file_name", "line_no"])
     split_table(ordered, tmp_path / "in", 3, "ts")
-    tagged_dir, counts_dir = str(tmp_path / "tagged"), str(tmp_path / "counts")
-    jobs.start_click_tagging(stream_of(spark, tmp_path / "in", "ad_click_log"), tagged_dir, str(tmp_path / "tc"),
-                             DRAIN, cap=2).awaitTermination()
-    tagged = spark.readStream.schema(jobs.TAGGED_SCHEMA).parquet(tagged_dir)
-    jobs.start_province_counts(tagged, counts_dir, str(tmp_path / "cc"), DRAIN).awaitTermination()
-    got = jobs.read_province_counts(spark.read.parquet(counts_dir))
-    watermark_us = clicks.agg(F.max(F.unix_micros("ts"))).first()[0] - 10_000_000
-    closed = fraud.tag_clicks(clicks, cap=2).where((floor_to("ts", 5) + F.lit(5_000_000)) <= F.lit(watermark_us))
-    assert rows(got) == rows(fraud.passed_clicks_by_province(closed))
+    jobs.start_ad_job(stream_of(spark, tmp_path / "in", "ad_click_log"), str(tmp_path / "job"), str(tmp_path / "cp"),
+                      DRAIN, cap=2).awaitTermination()
+    got = jobs.read_province_counts(spark, str(tmp_path / "job" / "province_counts"))
+    assert rows(got) == rows(fraud.passed_clicks_by_province(fraud.tag_clicks(clicks, cap=2)))
 
 
 def test_enrichment_refuses_to_start_without_a_lookup(spark, small_dir, tmp_path):
@@ -381,3 +382,72 @@ def test_enrichment_refuses_to_start_without_a_lookup(spark, small_dir, tmp_path
     with pytest.raises(NoSnapshotError):
         jobs.start_enrichment(stream_of(spark, tmp_path / "in", "score_messages"), empty, str(tmp_path / "out"),
                               str(tmp_path / "cp"), DRAIN)
+
+
+def test_one_hot_key_over_several_batches_and_a_repeated_one(spark, tmp_path):
+    from eventflow.streaming import carried
+
+    values = spark.range(4000).select(F.col("id").alias("seq"), F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(1).alias("key"),
+                                      F.when(F.col("id") % 11 > 0, F.col("id") % 100).alias("value"))
+    batches = [values.where(f"seq >= {a} AND seq < {b}") for a, b in ((0, 1000), (1000, 1001), (1001, 3000), (3000, 4000))]
+    sums, averages = [], []
+    for step, found in ((carried.sums, sums), (carried.run_averages, averages)):
+        left = None
+        for n, batch in enumerate(batches):
+            step(batch, left)[0].collect()  # a first attempt that was lost
+            result, after = step(batch, left)
+            after.write.parquet(str(tmp_path / f"{step.__name__}-{n}"))
+            left = spark.read.parquet(str(tmp_path / f"{step.__name__}-{n}"))
+            found += result.collect()
+    want = running.running_sum(values, "key", "seq", "value").select("seq", "key", "running_sum")
+    assert Counter(map(tuple, sums)) == rows(want)
+    assert Counter(map(tuple, averages)) == rows(running.count_window_average(values, "key", "seq", "value"))
+
+
+def test_a_time_in_milliseconds_changes_no_other_window(spark, tmp_path):
+    # Made-up replay of old lines; the second file has one time in milliseconds.
+    start = 1_709_596_800
+    files = [[start + 60, start + 3700], [(start + 3800) * 1000, start + 3900], [start + 7300], [start + 11_000], [start + 20_000]]
+    for n, times in enumerate(files):
+        lines = [(f"dt=2024-03-05/{n}", k, f"{k},1,1,P,{t},s") for k, t in enumerate(times)]
+        (spark.createDataFrame(lines, "file_name string, line_no bigint, line string").coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "in")))
+        time.sleep(0.05)
+    jobs.start_page_views(stream_of(spark, tmp_path / "in", "behavior_log"), str(tmp_path / "out"), str(tmp_path / "cp"),
+                          DRAIN).awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "out")).orderBy("window_end").collect()
+    assert [r["views"] for r in found] == [1, 2, 1, 1]
+
+
+def test_topic_gets_every_record_when_writes_fail_partway(spark, small_dir, tmp_path):
+    import json
+
+    import pytest
+
+    from eventflow.plans import scores
+    from eventflow.plans.streams import latest_lookup_reader
+    from eventflow.sources.lookup import RefreshingLookup
+
+    split_table(read_table(spark, small_dir, "score_messages"), tmp_path / "in", 3, "kafka_ts")
+    lookup = RefreshingLookup(latest_lookup_reader(spark, small_dir))
+    topic, attempts = {}, []
+
+    def write(records, name, batch_id):
+        rows_ = [json.loads(r["value"].decode()) for r in records.collect()]
+        attempts.append(batch_id)
+        topic.setdefault((name, batch_id), []).append(rows_[:len(rows_) // 2])
+        if attempts.count(batch_id) <= (4 if batch_id == 1 else 1):
+            raise OSError("the broker went away")  # half of the batch has arrived
+        topic[name, batch_id][-1] = rows_
+
+    def start():
+        return jobs.start_topic_etl(stream_of(spark, tmp_path / "in", "score_messages"), lookup, "scores-out", write,
+                                    str(tmp_path / "out"), str(tmp_path / "cp"), DRAIN, attempts=3, wait_seconds=0)
+
+    with pytest.raises(Exception, match="the broker went away"):
+        start().awaitTermination()
+    start().awaitTermination()
+    assert len(topic) == 3 and {name for name, _ in topic} == {"scores-out"} and attempts.count(1) == 5
+    got = Counter(json.dumps(value, sort_keys=True) for tries in topic.values() for value in tries[-1])
+    assert got == Counter(json.dumps(json.loads(r["value"]), sort_keys=True)
+                          for r in scores.etl_enrich_json(spark, small_dir).collect())
