@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm import documents
+from eventflow.llm.flags import flag_table, flagged
 from eventflow.llm.text_arrays import as_lists, pieces, prefix_hashes, span_hashes, take_runs, utf8
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -249,11 +250,28 @@ def encode_texts(docs: DataFrame, definition: str, chunk_bytes: int = CHUNK_BYTE
     needs ``doc_id`` and ``text``; further columns are left out. Every row gives
     one row, repeated rows and rows without an id too, and an empty table none.
     """
-    texts = documents.keyed(docs)
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
-    known = (_chunks(texts, chunk_bytes, with_bytes=False)
-             .join(shared_chunks(texts, definition, chunk_bytes), ["digest", "share"])
-             .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "size", "ids")).alias("known")))
+    context = docs.sparkSession.sparkContext
+    texts, shared = documents.keyed(docs), context.broadcast(definition)
+    known = documents.stored(
+        _chunks(texts, chunk_bytes, with_bytes=False).join(shared_chunks(texts, definition, chunk_bytes), ["digest", "share"])
+        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "size", "ids")).alias("known")), "known-chunks")
+    # Only texts that have, or may have, such chunks are moved to meet them.
+    row = F.xxhash64("doc_id", "text_key").alias("row")
+    flags = context.broadcast(flag_table(known.select(row), "row"))
+
+    def encoded(piece: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("text_key"),
+                                           as_lists(ids.astype(np.int32), offsets, pa.int32())], ["doc_id", "text_key", "ids"])
+
+    def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        for piece in pieces(batches):
+            piece = piece.filter(pa.array(~flagged(flags.value, piece.column("row").to_numpy())))
+            yield encoded(piece, *_whole(encoder, piece.column("text")))
+
+    def with_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield piece.filter(pa.array(flagged(flags.value, piece.column("row").to_numpy()))).drop_columns("row")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
@@ -263,14 +281,14 @@ def encode_texts(docs: DataFrame, definition: str, chunk_bytes: int = CHUNK_BYTE
             chunks = lists.flatten()
             starts = chunks.field("start").to_numpy() + offsets[pc.list_parent_indices(lists).to_numpy()]
             counts = pc.list_value_length(chunks.field("ids")).to_numpy()
-            ids, offsets = encoder.encode(data, offsets, starts, chunks.field("size").to_numpy(),
-                                          chunks.field("ids").flatten().to_numpy().astype(np.int64), counts)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("text_key"),
-                                              as_lists(ids.astype(np.int32), offsets, pa.int32())],
-                                             ["doc_id", "text_key", "ids"])
-
-    return (documents.join_rows(texts, known).withColumn("known", F.coalesce("known", F.array()))
-            .mapInArrow(encode, "doc_id bigint, text_key bigint, ids array<int>"))
+            yield encoded(piece, *encoder.encode(data, offsets, starts, chunks.field("size").to_numpy(),
+                                                 chunks.field("ids").flatten().to_numpy().astype(np.int64), counts))
+
+    schema = "doc_id bigint, text_key bigint, ids array<int>"
+    texts = texts.select("*", row)
+    moved = documents.join_rows(texts.mapInArrow(with_chunks, "doc_id bigint, text_key bigint, text string"), known)
+    return (texts.mapInArrow(encode_alone, schema)
+            .unionByName(moved.withColumn("known", F.coalesce("known", F.array())).mapInArrow(encode, schema)))
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
