@@ -15,8 +15,8 @@ def _folder_path(folder: str) -> str:
 
 def _lines(raw: DataFrame, folder: str) -> DataFrame:
     base = _folder_path(folder)
-    path = F.col("_metadata.file_path")
-    # The file path is reported as a URI; keep what follows the folder.
+    # The file path is reported as a URI, in which a '+' stands for itself; keep what follows the folder.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.substring(path, F.locate(base, path) + F.lit(len(base)), F.lit(1 << 30))
     # A '\r' right before the '\n' belongs to the line terminator.
     line = F.regexp_replace(F.col("value"), "\r\\z", "")

@@ -126,3 +126,14 @@ def test_visitor_table_changes_in_whole_versions(spark, tmp_path, monkeypatch):
     assert visitor_table.add_new_deliveries(spark, second.unionByName(first), b) == 2
     assert visitor_table.add_new_deliveries(spark, second.unionByName(first), b) == 0
     assert counts(b) == counts(a)
+
+
+def test_file_names_come_as_written(spark, tmp_path):
+    from eventflow.sources.text_files import read_text_lines
+
+    folder = tmp_path / "in put"
+    (folder / "a b").mkdir(parents=True)
+    for name in ("a b/x y+1%.txt", "é.txt"):
+        (folder / name).write_text("one\r\ntwo\n")
+    found = read_text_lines(spark, str(folder)).collect()
+    assert sorted(map(tuple, found)) == [(f, line) for f in ("a b/x y+1%.txt", "é.txt") for line in ("one", "two")]
