@@ -9,10 +9,10 @@ of exact visitors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.functions import visitor_slot
+from eventflow.functions import utc_date, visitor_slot
 from eventflow.operators.running import running_total, time_chunk
 from eventflow.operators.windows import with_window_end
 from eventflow.sinks.tables import materialize
@@ -84,6 +84,22 @@ def running_unique_slots(visits: DataFrame, seconds: int = HOUR, chunk_seconds:
             .select("file_name", "line_no", "window_end", F.col("uv_so_far").cast("bigint")))
 
 
+def retention(visits: DataFrame) -> DataFrame:
+    """Visitors by the UTC day they were first seen on and the days until they came back.
+
+    ``cohort_day, days_later, cohort_size, visitors, retention``. A user's rows
+    are reduced to one for each day before they meet.
+    """
+    days = visits.select("user_id", utc_date("ts").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    counts = (days.select(first.alias("cohort_day"), F.date_diff("day", first).alias("days_later"))
+              .groupBy("cohort_day", "days_later").agg(F.count("*").alias("visitors")))
+    # All of a cohort visit on its first day.
+    size = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return counts.select("cohort_day", "days_later", size.alias("cohort_size"), "visitors",
+                         (F.col("visitors") / size).alias("retention"))
+
+
 def hourly_summary(rows: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Per window: exact page views, exact visitors and visitor slots.
 

@@ -62,6 +62,12 @@ def etl_enrich_json(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     latest_country_map(spark, tables_dir))
 
 
+def area_scores_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many scores of each type every area received per day, and how high they were."""
+    return enrich.scores_by_area(enrich.stamped_elements(parsed_score_messages(spark, tables_dir),
+                                                         latest_country_map(spark, tables_dir)))
+
+
 def kafka_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched elements as keyless topic records with UTF-8 values."""
     return encode_records(etl_enrich_json(spark, tables_dir))

@@ -32,6 +32,11 @@ def unique_visitors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.unique_visitors(filter_behavior(spark, tables_dir), visitors.DAY)
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen on a UTC day, how many come back on each later day."""
+    return visitors.retention(filter_behavior(spark, tables_dir))
+
+
 def approx_unique_visitors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded-memory estimate of distinct visitors per UTC hour."""
     return visitors.approx_unique_visitors(filter_behavior(spark, tables_dir), visitors.HOUR)
