@@ -39,6 +39,8 @@ ROLLING_BYTES = 16
 CHUNK_BYTES = 1024
 #: A cut less than this behind another place that the hash picks is left out.
 LEAST_BYTES = 64
+#: Texts are taken in pieces of about so many bytes; an array of numbers takes eight times as much.
+PIECE_BYTES = 1 << 20
 #: Distinct words are encoded in texts of about so many bytes, so many texts at a time.
 ROW_BYTES = 1 << 14
 ROWS = 16
@@ -203,7 +205,7 @@ def _chunks(texts: DataFrame, chunk_bytes: int, with_bytes: bool) -> DataFrame:
               "digest": pa.binary(), **({"chunk": pa.binary()} if with_bytes else {})}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             data, offsets = utf8(piece.column("text"))
             starts = chunk_starts(data, offsets, chunk_bytes)
             ends = np.append(starts[1:], len(data))
@@ -228,7 +230,7 @@ def shared_chunks(texts: DataFrame, definition: str, chunk_bytes: int = CHUNK_BY
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for piece in pieces(batches, "chunk"):
+        for piece in pieces(batches, "chunk", PIECE_BYTES):
             ids, offsets = _whole(encoder, piece.column("chunk"))
             yield pa.RecordBatch.from_arrays([piece.column("digest"), piece.column("shares"),
                                               as_lists(ids.astype(np.int32), offsets, pa.int32())],
@@ -265,17 +267,17 @@ def encode_texts(docs: DataFrame, definition: str, chunk_bytes: int = CHUNK_BYTE
 
     def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             piece = piece.filter(pa.array(~flagged(flags.value, piece.column("row").to_numpy())))
             yield encoded(piece, *_whole(encoder, piece.column("text")))
 
     def with_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             yield piece.filter(pa.array(flagged(flags.value, piece.column("row").to_numpy()))).drop_columns("row")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             data, offsets = utf8(piece.column("text"))
             lists = piece.column("known")
             chunks = lists.flatten()
