@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm import documents
@@ -128,9 +128,10 @@ def _ordered(sets: DataFrame, percent: int) -> DataFrame:
     ``rare`` are those of them to join on.
     """
     shingles = sets.select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count("*").cast("int").alias("n")).where("n > 1")
-    # A set's shingles come from all partitions of the join, so that gathering them before the shuffle would not pay.
-    ranked = (shingles.join(counts, "shingle").repartition("set_key").groupBy("set_key", "size")
+    # Rows are counted where they meet: a join with counts of their own would move every shingle twice.
+    counted = shingles.withColumn("n", F.count("*").over(Window.partitionBy("shingle")).cast("int")).where("n > 1")
+    # A set's shingles come from all partitions, so that gathering them before the shuffle would not pay.
+    ranked = (counted.repartition("set_key").groupBy("set_key", "size")
               .agg(F.sort_array(F.collect_set(F.struct("n", "shingle")), asc=False).alias("ranked")))
     least = F.ceil(F.col("size") * percent / F.lit(100)).cast("int")
     return (ranked.where(F.size("ranked") >= least)
