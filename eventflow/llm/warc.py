@@ -2,7 +2,7 @@
 
 A WARC record is a row: ``headers``, the named fields in their order, and
 ``block``, the bytes they describe. Every response yields a metadata record
-about it and a conversion of its page to text. Both name the response they
+about it and, if it holds text, a conversion to plain text. Both name the response they
 refer to, so that text can be traced to its source, and both carry its headers
 and digest along. Their ids follow from the response's id: a repeated task
 writes the same records.
@@ -15,6 +15,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,10 @@ _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|ul|ol|li|tr|table|article|section|na
 _TAG = re.compile(r"<[^<>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)(?:</title\s*>|<|$)", re.S | re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+#: Types that are text although they are not filed under ``text/``, and those whose tags are left out.
+_TEXT = re.compile(r"text/|application/(?:[\w.-]+\+)?(?:xml|json|javascript)\b", re.I)
+_MARKUP = re.compile(r"(?:text|application)/(?:[\w.-]+\+)?(?:html|xml)\b", re.I)
+_CHUNK = re.compile(rb"\s*([0-9a-f]+)[^\r\n]*\r?\n", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -55,6 +60,49 @@ def _split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, {name.strip().lower(): value.strip() for name, _, value in parts}, body
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """A body sent in chunks, without their sizes; one that was archived already joined stays as it is."""
+    joined, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(joined)
+        joined.append(body[size.end():size.end() + length])
+        at = size.end() + length
+    return b"".join(joined) if joined and at >= len(body) else body
+
+
+def _inflate(body: bytes) -> bytes:
+    """A compressed body unpacked, as far as it is whole; one that was archived already unpacked stays as it is."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a gzip or zlib header, or without one
+        parts, rest = [], body
+        try:
+            while rest:
+                member = zlib.decompressobj(window)
+                part, rest = member.decompress(rest), member.unused_data
+                if window > 0 or member.eof:  # without a header, only an end tells packed bytes from others
+                    parts.append(part)
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def _content(body: bytes, fields: dict[str, str]) -> bytes | None:
+    """The text that a body carries, still as bytes; None if it carries something else or its coding is unknown."""
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        body = _join_chunks(body)
+    for coding in reversed(fields.get("content-encoding", "identity").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = _inflate(body)
+        elif coding.strip() not in ("identity", ""):
+            return None
+    kind = fields.get("content-type")
+    is_text = _TEXT.match(kind) if kind else b"\0" not in body[:1024]
+    return body if is_text else None
+
+
 def _decode(body: bytes, fields: dict[str, str]) -> str:
     named = _CHARSET.search(fields.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
@@ -76,9 +124,11 @@ def _record(kind: str, source: dict[str, str], content_type: str, block: bytes)
 
 
 def derive(headers: dict[str, str], block: bytes) -> list[dict]:
-    """The metadata and the conversion record of one response."""
+    """The metadata record of one response and, if it holds text, the conversion record."""
     status, fields, body = _split_response(block)
-    page = _decode(body, fields)
+    content = _content(body, fields)
+    text = _decode(content or b"", fields)
+    page = text if _MARKUP.match(fields.get("content-type") or "text/html") else ""
     title = _TITLE.search(page)
     about = [("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(body)),
              ("source-block-digest", headers.get("WARC-Block-Digest") or digest(block)), ("http-status", status)]
@@ -86,12 +136,19 @@ def derive(headers: dict[str, str], block: bytes) -> list[dict]:
     about += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
     about += [("outlink", html.unescape(link)) for link in dict.fromkeys(_LINK.findall(page))]
     lines = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in about if value)
-    return [_record("metadata", headers, "application/warc-fields", lines.encode()),
-            _record("conversion", headers, "text/plain; charset=utf-8", page_text(page).encode())]
+    records = [_record("metadata", headers, "application/warc-fields", lines.encode())]
+    if content is not None:
+        plain = page_text(page) if page else text
+        records.append(_record("conversion", headers, "text/plain; charset=utf-8", plain.encode()))
+    return records
 
 
 def derive_records(records: DataFrame) -> DataFrame:
-    """Two records for every response among ``records``; records of other types are left out.
+    """The records derived from every response among ``records``; records of other types are left out.
+
+    Pages become text without their tags, and other texts stay as they are.
+    Images and other binary content, and bodies packed in ways other than gzip
+    and deflate, have a metadata record only.
 
     ``records`` has ``headers`` and ``block``; further columns are left out. A
     null block is empty and gives an empty text; null headers make no response.
