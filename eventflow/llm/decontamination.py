@@ -176,8 +176,6 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
-    own = docs.columns
+    """The documents in which no benchmark window occurs, with all their columns, whatever their names."""
     found = find_benchmark_passages(docs, items).where("n_hit > 0").select("doc_id", "text_key").distinct()
-    rows = docs.withColumn("text_key", documents.text_key())
-    return documents.join_rows(rows, found, "left_anti").select(*own)
+    return documents.join_rows(documents.whole(docs), found, "left_anti").select("row.*")

@@ -31,6 +31,11 @@ def keyed(docs: DataFrame) -> DataFrame:
                        F.coalesce("text", F.lit("")).alias("text"))
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``row``, all columns in one, so that none can clash with those of a later join."""
+    return docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
+
+
 def join_rows(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     """Join what was found out about rows (``right``) to the rows, by ``doc_id`` and ``text_key``; null ids match."""
     right = right.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})

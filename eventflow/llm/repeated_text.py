@@ -243,12 +243,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Every row stays, if need be with an empty text. Of a character that a cut
     runs through, the rest goes too.
     """
-    own = docs.columns
     kept = (remove_repeats(docs, whole_characters=True).where(F.size("removed") > 0).dropDuplicates(_ROW)
             .select(*_ROW, F.col("kept").cast("string").alias("kept")))
-    rows = documents.join_rows(docs.withColumn("text_key", documents.text_key()), kept)
-    rows = rows.withColumn("text", F.coalesce("kept", "text"))
-    if "n_chars" in own:
-        rows = rows.withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars"))
-                               .otherwise(F.char_length("text").cast("bigint")))
-    return rows.select(*own)
+    row = F.col("row").withField("text", F.coalesce("kept", "row.text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("kept").isNull(), F.col("row.n_chars"))
+                            .otherwise(F.char_length("kept").cast("bigint")))
+    return documents.join_rows(documents.whole(docs), kept).select(row.alias("row")).select("row.*")

@@ -231,14 +231,13 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     equal in id and text count as one document, wordless ones too. A document
     without an id stays only if none of its group has one.
     """
-    own = docs.columns
     stays = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                                        & (F.col("text_key") == F.col("first.text_key")))
     changed = documents.stored(
         _with_first(docs).groupBy("doc_id", "text_key", stays.alias("stays"))
         .agg(F.count("*").alias("rows")).where("not stays or rows > 1"), "copied-texts")
-    rows = docs.withColumn("text_key", documents.text_key())
+    rows = documents.whole(docs)
     # Only texts of repeated rows are moved to be compared with each other.
     repeated = documents.join_rows(rows, changed.where("stays").select("doc_id", "text_key"), "left_semi")
     return (documents.join_rows(rows, changed.select("doc_id", "text_key"), "left_anti")
-            .unionByName(repeated.dropDuplicates(["doc_id", "text_key"])).select(*own))
+            .unionByName(repeated.dropDuplicates(["doc_id", "text_key"])).select("row.*"))

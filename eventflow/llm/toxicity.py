@@ -226,7 +226,6 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
-    own = docs.columns
+    """The documents that score below the threshold, with all their columns, whatever their names."""
     toxic = score(docs, train(docs, labels)).where(F.col("score") >= THRESHOLD).select("doc_id", "text_key").distinct()
-    return documents.join_rows(docs.withColumn("text_key", documents.text_key()), toxic, "left_anti").select(*own)
+    return documents.join_rows(documents.whole(docs), toxic, "left_anti").select("row.*")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -50,18 +52,19 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_near_equal_groups_match_all_pairs(docs, rows, nothing):
+@pytest.mark.parametrize(("size", "percent"), [(5, 80), (4, 85)])
+def test_near_equal_groups_match_all_pairs(docs, rows, nothing, size, percent):
     sets = {}
     for i, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
-        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+        sets[i] = {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
     group = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if None not in (a, b) and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                if None not in (a, b) and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    found = shingle_join.near_equal_groups(docs).collect()
+    found = shingle_join.near_equal_groups(docs, size, percent).collect()
     assert len(found) == len(rows)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
         i: (len(sets[i]), group[i]) for i in sets}
@@ -81,6 +84,26 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     assert sorted(found, key=str) == sorted([*kept, (3, two, "x")], key=str)
 
 
+def test_stages_keep_columns_of_any_name(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda docs, labels: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, model: documents.keyed(docs).selectExpr(
+        "doc_id", "text_key", "if(text like 'rude%', 1D, 0D) as score"))
+    passage, item, before, after = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
+    own = (5, 6, "k", "r", "s")
+    texts = [(1, passage, *own), (2, "rude", *own), (3, passage, *own), (4, "x " + item, *own), (5, "fine", *own),
+             (6, f"{before} {passage} {after}", *own), (7, None, *own)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, text_key int, _doc_id int, kept string, row string, "
+                                        "`a.b` string")
+    items = spark.createDataFrame([("i", item)], "item_id string, text string")
+    for stage in (lambda d: toxicity.without_toxic(d, None), shingle_join.one_of_each_group, repeated_text.without_repeats,
+                  lambda d: decontamination.clean_documents(d, items)):
+        docs = stage(docs)
+        assert docs.schema.names == ["doc_id", "text", "text_key", "_doc_id", "kept", "row", "a.b"]
+    found = {r[0]: tuple(r)[1:] for r in docs.collect()}
+    assert {i: texts[1:] for i, texts in found.items()} == dict.fromkeys((1, 5, 6, 7), own)
+    assert found[1][0] == passage and found[6][0] == f"{before}  {after}" and found[7][0] is None
+
+
 def test_large_groups_are_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 300)
     base = [f"w{i}" for i in range(60)]
@@ -242,6 +265,29 @@ def test_pages_keep_their_text_whatever_their_head_leaves_out(head):
     assert warc.page_text(f"<html>{head}<body><header>Top</header><p>All of the page.</p>") == "Top\nAll of the page."
 
 
+PAGE = b"<title>T</title><p>All of</p><p>the page.</p>"
+
+
+@pytest.mark.parametrize(("fields", "body", "text"), [
+    ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(PAGE[:20]) + gzip.compress(PAGE[20:]), "All of\nthe page."),
+    ("Content-Type: text/html\r\nContent-Encoding: deflate", zlib.compress(PAGE), "All of\nthe page."),
+    ("Content-Type: text/html\r\nContent-Encoding: deflate", zlib.compress(PAGE, wbits=-15), "All of\nthe page."),
+    ("Content-Type: text/html\r\nContent-Encoding: gzip", PAGE, "All of\nthe page."),
+    ("Content-Type: text/html\r\nTransfer-Encoding: chunked", b"14\r\n" + PAGE[:20] + b"\r\n19;x=y\r\n" + PAGE[20:] + b"\r\n0\r\n\r\n",
+     "All of\nthe page."),
+    ("Content-Type: text/html\r\nTransfer-Encoding: chunked", PAGE, "All of\nthe page."),
+    ("Content-Type: text/plain", b"if a <b> c:\n  d", "if a <b> c:\n  d"),
+    ("Server: s", PAGE, "All of\nthe page."),
+    ("Server: s", b"\x89PNG\r\n\0\0", None),
+    ("Content-Type: image/png", b"\x89PNG\r\n", None),
+    ("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b\x02\x80", None)])
+def test_text_is_read_however_its_body_was_sent(fields, body, text):
+    block = b"HTTP/1.1 200 OK\r\n" + fields.encode() + b"\r\n\r\n" + body
+    about, *converted = warc.derive({"WARC-Type": "response"}, block)
+    assert f"source-payload-digest: {warc.digest(body)}\r\n".encode() in about["block"]
+    assert [record["block"].decode() for record in converted] == ([] if text is None else [text])
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = [("LICENSE", "The MIT License (MIT)\n..."), ("a/b/COPYING", "Licensed under CC BY 4.0."), ("a/x.py", "code"),
              ("a/b/c/y.py", None), ("a/b/z.py", "# Licensed under the Apache License, Version 2.0.\ncode"), (None, "text")]
