@@ -106,18 +106,20 @@ def _whole_sets(texts: DataFrame, candidates: DataFrame, size: int) -> DataFrame
     return documents.join_rows(sets, candidates, "inner").select("set_key", "shingles")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _classes(sets: DataFrame) -> DataFrame:
+    """One row for each different set, however many texts have it; ``text`` is the smallest of them."""
+    return sets.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("text"), F.first("first").alias("first"))
+
+
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Texts (``doc_id, text_key``), one for each set that may link with another by its counted beginning."""
-    shingles = sets.where("n_shingles > 0").select("set_key", F.explode("first").alias("shingle"))
-    shared = (shingles.groupBy("shingle").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b"))
-              .where("a != b").select("shingle"))
-    met = shingles.join(shared, "shingle").groupBy("set_key").agg(F.count("*").alias("met"))
-    classes = sets.groupBy("set_key", "n_shingles").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key")).alias("text"))
+    shingles = classes.select("set_key", F.explode("first").alias("shingle"))
+    sets = F.count("*").over(Window.partitionBy("shingle"))
+    met = shingles.withColumn("sets", sets).where("sets > 1").groupBy("set_key").agg(F.count("*").alias("met"))
     # A partner has at least percent / 100 of the shingles, and its beginning a margin in proportion.
     needed = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * (MARGIN * percent) / 10_000))
-    return (classes.join(met, "set_key").where(F.col("met") >= needed * F.col("copies"))
-            .select("set_key", "text.*"))
+    return classes.join(met, "set_key").where(F.col("met") >= needed).select("set_key", "text.*")
 
 
 def _ordered(sets: DataFrame, percent: int) -> DataFrame:
@@ -186,13 +188,13 @@ def _with_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     with null ids last; it is null where a text has no shingles.
     """
     texts = documents.keyed(docs)
-    sets = documents.stored(_beginnings(texts, size, percent), "shingle-beginnings")
-    candidates = documents.stored(_candidates(sets, percent), "shingle-candidates")
-    beginnings, sets = sets, documents.stored(sets.drop("first"), "shingle-set-keys")
+    beginnings = documents.stored(_beginnings(texts, size, percent), "shingle-beginnings")
+    sets = documents.stored(beginnings.drop("first"), "shingle-set-keys")
+    classes = documents.stored(_classes(beginnings), "shingle-classes")
     documents.discard(beginnings)
-    whole = documents.stored(_whole_sets(texts, candidates, size), "shingle-sets")
-    ordered = documents.stored(_ordered(whole, percent), "ordered-shingles")
-    documents.discard(whole)
+    candidates = documents.stored(_candidates(classes, percent), "shingle-candidates")
+    documents.discard(classes)
+    ordered = documents.stored(_ordered(_whole_sets(texts, candidates, size), percent), "ordered-shingles")
     linked = connected_components(_links(_grouped(ordered), percent))
     documents.discard(ordered)
     linked = linked.withColumnsRenamed({"node": "set_key", "component": "linked"})
