@@ -1,14 +1,21 @@
 """Encoding texts as ids of SentencePiece pieces, and back.
 
-The best segmentation of a word is the one whose pieces have the highest summed
-log-probability. Distinct words of a batch are segmented once, and words of
-equal length move through the Viterbi recursion together. Which substrings are
-pieces is found beforehand, by hashes of all substrings that probe the sorted
-hashes of the pieces.
-
-A space belongs to the word after it, a text starts with one, and bytes that no
-piece covers have ids of their own, so that decoding returns every text as it
-was.
+The ids are those that the model's own encoder gives. It merges neighbours, the
+best-ranked piece first, until none can be merged. A segmentation is the result
+of that just if each two neighbours in it would be left as they are by
+themselves, and every beginning of a text has exactly one. So a Viterbi
+recursion finds it: the last piece of each beginning is the one that may stand
+behind the last piece of what is before it.
+
+Distinct words of a batch are segmented once, and words of equal length move
+through the recursion together. Which substrings are pieces is found
+beforehand, by hashes of all substrings that probe the sorted hashes of the
+pieces.
+
+A space belongs to the word after it, a text starts with one, and bytes of
+characters that no piece covers have ids of their own, so that decoding returns
+every text as it was. This goes for the sign U+2581 too, which the model's own
+encoder takes for a space.
 """
 
 from __future__ import annotations
@@ -28,14 +35,16 @@ from eventflow.llm.text_arrays import as_lists, pieces, prefix_hashes, span_hash
 
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
+#: Pieces whose neighbours are looked up at once.
+_AT_ONCE = 1 << 18
 
 
 @dataclass
 class PieceTable:
-    """Pieces in the order of their ids: ``data`` has their bytes, ``scores`` their log-probabilities.
+    """Pieces in the order of their ids: ``data`` has their bytes, ``scores`` say which are merged first.
 
     ``byte_ids`` has the id that stands for each single byte. Pieces of score
-    minus infinity are never chosen but can be decoded.
+    minus infinity are never merged but can be decoded.
     """
 
     data: np.ndarray
@@ -45,11 +54,7 @@ class PieceTable:
 
     @classmethod
     def from_file(cls, path: str) -> PieceTable:
-        """Read a SentencePiece model with byte fallback.
-
-        A BPE model ranks its pieces by frequency but has no probabilities;
-        they are taken to fall with the rank, by Zipf's law.
-        """
+        """Read a SentencePiece BPE model with byte fallback."""
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -66,7 +71,7 @@ class PieceTable:
             else:
                 texts.append(piece.replace(_SPACE, " ").encode())
                 if " " not in texts[-1].decode()[1:]:
-                    scores[i] = -np.log(i + 1.0)
+                    scores[i] = model.get_score(i)
         return cls(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), scores, byte_ids)
 
     def first_pieces(self) -> np.ndarray:
@@ -74,23 +79,132 @@ class PieceTable:
         first = np.append(self.data, np.uint8(0))[self.offsets[:-1]] == 0x20
         return first & (np.diff(self.offsets) > 0)
 
-    def probes(self) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length of pieces: the length, their sorted hashes, and the scores and ids in that order."""
-        lengths = np.diff(self.offsets)
-        hashes = span_hashes(prefix_hashes(self.data), self.offsets[:-1], self.offsets[1:])
-        out = []
-        for length in np.unique(lengths[np.isfinite(self.scores)]).tolist():
-            own = np.flatnonzero((lengths == length) & np.isfinite(self.scores))
+    def space_runs(self) -> dict[int, int]:
+        """The ids of pieces that consist of spaces only, by their length."""
+        texts = {i: self.data[self.offsets[i]:self.offsets[i + 1]] for i in np.flatnonzero(self.first_pieces()).tolist()}
+        return {len(text): i for i, text in texts.items() if (text == 0x20).all() and i != self.byte_ids[0x20]}
+
+
+class Probes:
+    """The sorted hashes of pieces by length, behind a table of flags that turns most other hashes away."""
+
+    def __init__(self, table: PieceTable, wanted: np.ndarray):
+        lengths = np.diff(table.offsets)
+        hashes = span_hashes(prefix_hashes(table.data), table.offsets[:-1], table.offsets[1:])
+        self.flags, self.by_length = np.zeros(1 << 20, bool), []
+        self.flags[hashes[wanted] >> np.uint64(44)] = True
+        for length in np.unique(lengths[wanted]).tolist():
+            own = np.flatnonzero((lengths == length) & wanted)
             own = own[np.argsort(hashes[own])]
-            out.append((length, hashes[own], self.scores[own], own))
+            self.by_length.append((length, hashes[own], own))
+        self.longest = int(lengths[wanted].max(initial=1))
+
+    def find(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and id of every piece in the bytes; ``left`` has how many bytes may follow each start."""
+        prefixes, found = prefix_hashes(data), [(np.zeros(0, np.int64),) * 3]
+        begins = np.flatnonzero((data & 0xC0) != 0x80)
+        for length, hashes, ids in self.by_length:
+            begins = begins[left[begins] >= length]
+            wanted = span_hashes(prefixes, begins, begins + length)
+            likely = self.flags[wanted >> np.uint64(44)]
+            at, wanted = begins[likely], wanted[likely]
+            place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+            hit = hashes[place] == wanted
+            found.append((at[hit], np.full(np.count_nonzero(hit), length), ids[place[hit]]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+class Merges:
+    """How pieces come about by merging, and which of them are left side by side.
+
+    ``last[i]`` lists what stands at the end of piece ``i`` while it grows: its
+    last character, then ever longer pieces up to itself; ``first[i]`` does so
+    for its beginning. Both are filled up with -1.
+    """
+
+    def __init__(self, table: PieceTable):
+        self.size = len(table.scores)
+        lengths = np.diff(table.offsets)
+        self.rank = np.empty(self.size + 1, np.int64)
+        self.rank[np.argsort(-table.scores, kind="stable")] = np.arange(self.size)
+        self.rank[-1] = self.size  # of no piece
+        owner = np.repeat(np.arange(self.size), lengths)
+        probes = Probes(table, np.isfinite(table.scores))
+        start, length, part = probes.find(table.data, table.offsets[owner + 1] - np.arange(len(owner)))
+        whole = owner[start]
+        usable = np.isfinite(table.scores[whole])
+        start, length, part, whole = (x[usable] for x in (start, length, part, whole))
+        head = (start == table.offsets[whole]) & (length < lengths[whole])
+        tail = (start > table.offsets[whole]) & (start + length == table.offsets[whole + 1])
+        tails = dict(zip(start[tail].tolist(), part[tail].tolist(), strict=True))
+        right = np.array([tails.get(cut, -1) for cut in (start + length)[head].tolist()], np.int64)
+        left, whole = part[head][right >= 0], whole[head][right >= 0]
+        right = right[right >= 0]
+        order = np.argsort(left * self.size + right)
+        self.keys, self.wholes = (left * self.size + right)[order], whole[order]
+
+        characters = np.add.reduceat(np.append((table.data & 0xC0) != 0x80, False), table.offsets[:-1]) * (lengths > 0)
+        self.last = np.full((self.size, characters.max(initial=1) + 1), -1, np.int64)
+        self.first = self.last.copy()
+        single = np.isfinite(table.scores) & (characters == 1)
+        self.last[single, 0] = self.first[single, 0] = np.flatnonzero(single)
+        self.formed = single
+        for count in range(2, self.last.shape[1]):
+            own = np.flatnonzero((characters[whole] == count) & self.formed[left] & self.formed[right])
+            own = own[self.meet(left[own], right[own])]
+            for line, part in ((self.last, right), (self.first, left)):
+                line[whole[own]] = line[part[own]]
+                line[whole[own], (line[part[own]] >= 0).sum(axis=1)] = whole[own]
+            self.formed[whole[own]] = True
+        self.known, self.answers = np.full(1 << 21, -1), np.zeros(1 << 21, bool)
+
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that two pieces make together, or -1."""
+        if not len(self.keys):
+            return np.full(len(left), -1)
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.wholes[at], -1)
+
+    def meet(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether both pieces are complete before anything is merged across the border between them."""
+        out = np.zeros(len(left), bool)
+        open_, i, j = np.arange(len(left)), np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
+        while len(open_):
+            a, b = left[open_], right[open_]
+            x, y = self.last[a, i], self.first[b, j]
+            done = (x == a) & (y == b)
+            out[open_[done]] = True
+            across = self.rank[self.merged(x, y)]
+            next_left = np.where(x == a, self.size, self.rank[self.last[a, i + 1]])
+            next_right = np.where(y == b, self.size, self.rank[self.first[b, j + 1]])
+            # of equal pieces the one further left is merged first
+            go = ~done & ((next_left <= across) | (next_right < across))
+            step = next_left <= next_right
+            open_, i, j = open_[go], (i + step)[go], (j + ~step)[go]
+        return out
+
+    def stand(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the two pieces are left side by side. Pairs asked for lately are remembered."""
+        pairs = left * self.size + right
+        slots = (pairs * 0x9E3779B97F4A7C1 >> 40) & (len(self.known) - 1)
+        out = self.answers[slots]
+        new = np.flatnonzero(self.known[slots] != pairs)
+        pairs, own = np.unique(pairs[new], return_inverse=True)
+        left, right = np.divmod(pairs, self.size)
+        answers = self.merged(left, right) < 0
+        answers[answers] = self.meet(left[answers], right[answers])
+        out[new] = answers[own]
+        _, one = np.unique(slots[new], return_index=True)  # one pair for each slot
+        self.known[slots[new[one]]], self.answers[slots[new[one]]] = pairs[own[one]], out[new[one]]
         return out
 
 
 class Encoder:
     def __init__(self, table: PieceTable):
-        self.table, self.probes = table, table.probes()
-        self.longest = max((length for length, *_ in self.probes), default=1)
-        self.byte_score = min((scores.min() for _, _, scores, _ in self.probes), default=0.0) - 10
+        self.table, self.merges = table, Merges(table)
+        self.probes = Probes(table, self.merges.formed)
+        self.spaces = table.space_runs()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text's ids. An empty text has none."""
@@ -101,7 +215,32 @@ class Encoder:
         if not len(starts):
             return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
         ids, first = self.encode_words(data, starts, np.append(starts[1:], len(data)))
-        return ids, first[np.searchsorted(starts, offsets)]
+        return self._join_spaces(ids, first[np.searchsorted(starts, offsets)])
+
+    def _join_spaces(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge spaces that no word took; they come last, from left to right."""
+        bare = ids == self.spaces.get(1, -1)
+        begins = bare.copy()
+        begins[1:] &= ~bare[:-1]
+        inner = offsets[offsets < len(ids)]
+        begins[inner] = bare[inner]
+        starts = np.flatnonzero(begins)
+        borders = np.sort(np.concatenate([starts, np.flatnonzero(~bare), [len(ids)]]))
+        lengths = borders[np.searchsorted(borders, starts, "right")] - starts
+        keep, ids = np.ones(len(ids), bool), ids.copy()
+        for length in np.unique(lengths[lengths > 1]).tolist():
+            run, own = self._space_run(length), starts[lengths == length]
+            ids[own[:, None] + np.arange(len(run))] = run
+            keep[own[:, None] + np.arange(len(run), length)] = False
+        return ids[keep], np.append(0, np.cumsum(keep))[offsets]
+
+    def _space_run(self, length: int) -> list[int]:
+        sizes: list[int] = []
+        for _ in range(length):
+            sizes.append(1)
+            while len(sizes) > 1 and sizes[-2] + sizes[-1] in self.spaces:
+                sizes[-2:] = [sizes[-2] + sizes[-1]]
+        return [self.spaces[size] for size in sizes]
 
     def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words in a row, and the offset of each word's ids; equal words are segmented once."""
@@ -110,50 +249,66 @@ class Encoder:
         counts = np.diff(first)[word]
         return ids[take_runs(first[word], counts)], np.append(0, np.cumsum(counts))
 
+    def _followers(self, data: np.ndarray, begins: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pieces may end where, and the id of each, both by end and by length less 1.
+
+        Bit ``k`` of the first is set if the piece may follow one of ``k + 1`` bytes.
+        """
+        start, length, ids = self.probes.find(data, left)
+        found = np.full((len(data) + 1, self.probes.longest), -1, np.int32)
+        found[start + length, length - 1] = ids
+        one = self.merges.first[ids, 0] == ids
+        lone = np.ones(len(data), bool)  # bytes of characters that are no pieces
+        lone[take_runs(start[one], length[one])] = False
+        found[1:][lone, 0] = self.table.byte_ids[data[lone]]
+        at = np.flatnonzero(found >= 0)
+        end, length = np.divmod(at, self.probes.longest)
+        ids, start = found.ravel()[at].astype(np.int64), end - length - 1
+        single = np.append(False, lone)[end]
+        before = np.append(0, np.cumsum(np.bincount(end, minlength=len(data) + 1)))  # pieces that end before each place
+
+        may = np.zeros(found.size, np.uint32)
+        opening = np.zeros(len(data) + 1, bool)
+        opening[begins] = True
+        may[at[opening[start]]] = 0xFFFFFFFF
+        later = np.flatnonzero(~opening[start])
+        for own in np.array_split(later, len(later) // _AT_ONCE + 1):
+            counts = before[start[own] + 1] - before[start[own]]
+            own, counts = own[counts > 0], counts[counts > 0]
+            if len(own):
+                previous, piece = take_runs(before[start[own]], counts), np.repeat(own, counts)
+                stands = single[previous] | single[piece]
+                pairs = np.flatnonzero(~stands)
+                stands[pairs] = self.merges.stand(ids[previous[pairs]], ids[piece[pairs]])
+                bits = stands.astype(np.uint32) << length[previous].astype(np.uint32)
+                may[at[own]] = np.bitwise_or.reduceat(bits, np.cumsum(counts) - counts)
+        return may.reshape(found.shape), found
+
     def _segment(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words in a row and the offset of each word's ids."""
         lengths = ends - starts
         data = data[take_runs(starts, lengths)]
         begins = np.cumsum(lengths) - lengths
         left = np.repeat(begins + lengths, lengths) - np.arange(len(data))  # bytes to the end of the word
-        prefixes = prefix_hashes(data)
-        # score[k, e]: of the piece of k + 1 bytes that ends before byte e
-        score = np.full((self.longest, len(data) + 1), -np.inf, np.float32)
-        score[0, 1:] = self.byte_score
-        for length, hashes, scores, _ in self.probes:
-            at = np.flatnonzero(left >= length)
-            found = span_hashes(prefixes, at, at + length)
-            place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-            hit = hashes[place] == found
-            score[length - 1, at[hit] + length] = scores[place[hit]]
+        may, found = self._followers(data, begins, left)
 
         cut = np.zeros(len(data) + 1, bool)
         cut[begins] = True
         for length in np.unique(lengths).tolist():
             own = begins[lengths == length]
-            reach = min(self.longest, length)
-            best = np.full((length + reach, len(own)), -np.inf, np.float32)
-            best[reach - 1] = 0
-            back = np.zeros((length + 1, len(own)), np.int32)
+            reach = min(self.probes.longest, length)
+            back = np.zeros((len(own), length + reach), np.uint8)  # of each beginning, its last piece's length less 1
             for end in range(1, length + 1):
-                total = best[end - 1:end - 1 + reach][::-1] + score[:reach, own + end]
-                back[end] = total.argmax(axis=0)
-                best[end + reach - 1] = np.take_along_axis(total, back[end][None], 0)[0]
+                fits = (may[own + end, :reach] >> back[:, end - 1:end - 1 + reach][:, ::-1]) & 1
+                back[:, end + reach - 1] = fits.argmax(axis=1)
             at, column = np.full(len(own), length), np.arange(len(own))
             while len(column):
-                at = at - back[at, column] - 1
+                at = at - back[column, at + reach - 1] - 1
                 cut[own[column] + at] = True
                 column, at = column[at > 0], at[at > 0]
         first = np.flatnonzero(cut[:-1])
-        sizes = np.diff(np.append(first, len(data)))
-        ids = self.table.byte_ids[data[first]]
-        for length, hashes, _, own in self.probes:
-            at = np.flatnonzero(sizes == length)
-            found = span_hashes(prefixes, first[at], first[at] + length)
-            place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-            hit = hashes[place] == found
-            ids[at[hit]] = own[place[hit]]
-        return ids, np.append(np.searchsorted(first, begins), len(first))
+        last = np.append(first[1:], len(data))
+        return found[last, last - first - 1].astype(np.int64), np.append(np.searchsorted(first, begins), len(first))
 
 
 def model_path(folder: str | None = None) -> str:

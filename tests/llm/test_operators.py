@@ -159,19 +159,21 @@ def test_pieces_restore_every_text(docs, rows):
     assert all(not r["pieces"] for r in restored if not r["text"])
 
 
-def test_piece_segmentation_has_the_best_score():
-    table = piece_encoding.PieceTable.from_file(piece_encoding.model_path())
-    encoder = piece_encoding.Encoder(table)
-    known = {table.data[a:b].tobytes(): s for a, b, s in zip(table.offsets, table.offsets[1:], table.scores, strict=False)
-             if np.isfinite(s)}
-    for word in ("unbelievable", "schönheit", "zzzqq"):
-        data, best = b" " + word.encode(), [0.0]
-        for end in range(1, len(data) + 1):
-            best.append(max(best[k] + known.get(data[k:end], encoder.byte_score if end - k == 1 else -np.inf)
-                            for k in range(end)))
-        ids, _ = encoder.encode(pa.array([word]))
-        score = sum(table.scores[i] if np.isfinite(table.scores[i]) else encoder.byte_score for i in ids)
-        assert score == pytest.approx(best[-1], rel=1e-4)
+def test_pieces_are_those_of_the_models_own_encoder(rows):
+    from sentencepiece import SentencePieceProcessor
+
+    path = piece_encoding.model_path()
+    table, model = piece_encoding.PieceTable.from_file(path), SentencePieceProcessor(model_file=path)
+    encoder, chance = piece_encoding.Encoder(table), random.Random(5)
+    texts = ["", " ", "a  b", "\u2460 \u2460  x", "\x00\n\r\t", "sch\u00f6nheit \u4f60\u597d", *[t or "" for _, t, *_ in rows]]
+    texts = [t for t in texts if "\u2581" not in t]  # the model's own encoder takes it for a space and loses it
+    texts += [fill * n for n in range(40) for fill in (" ", "a", "ab", "=", "x  ", "\u00e9")]
+    texts += [" " * n + "word" + " " * n for n in range(40)]
+    whole = [model.id_to_piece(i).replace("\u2581", " ") for i in range(300, model.get_piece_size())]
+    texts += whole + ["".join(chance.choices(whole, k=4)) for _ in range(5000)]
+    texts += ["".join(chance.choices("aeinorst", k=chance.randint(1, 30))) for _ in range(5000)]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)] == model.encode(texts)
 
 
 def test_shards_are_stable_and_slots_have_no_gaps(docs, rows, nothing):
