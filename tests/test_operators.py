@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions import split_fields, visitor_slot, visitor_slot_py
 from eventflow.operators import fraud, logins, running, traffic, windows, words
-from eventflow.operators.enrich import enriched_elements, invert_dimension, parse_messages
+from eventflow.operators.enrich import enriched_elements, flatten_json_records, invert_dimension, parse_messages
 
 UTC = dt.timezone.utc
 
@@ -204,3 +205,16 @@ def test_text_lines_keep_inner_cr_and_empty_lines(spark, tmp_path):
     got = sorted((r.file, r.line) for r in read_text_lines(spark, str(folder)).collect())
     assert got == sorted([("a/one.csv", "x\ry"), ("a/one.csv", ""), ("a/one.csv", "z"), ("a/one.csv", ""),
                           ("two.txt", "café\tné")])
+
+
+def test_elements_keep_long_numbers_and_repeated_keys(spark):
+    digits = "123456789" * 5
+    values = ['{"dt": "a", "data": [{"n": %s, "é": 1.5}, {"x": 1, "x": 2}], "dt": "b"}' % digits, '{"data": []}',
+              '{"data": ["{}"]}', '{"data": [{}, null]}', '{"data": [{"x": NaN}]}', "{'data': [{}]}", '{"data": [{}]', None]
+    messages = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)],
+                                     "kafka_partition int, kafka_offset bigint, value string")
+    parsed = parse_messages(messages)
+    found = flatten_json_records(parsed).orderBy("kafka_offset", "element_index").collect()
+    assert [(r["kafka_offset"], r["element_index"], r["dt"], json.loads(r["element"])) for r in found] == [
+        (0, 0, "b", {"n": int(digits), "é": 1.5}), (0, 1, "b", {"x": 2})]
+    assert {r["kafka_offset"] for r in parsed.where("reject_reason is not null").collect()} == {2, 3, 4, 5, 6, 7}
