@@ -35,6 +35,8 @@ from eventflow.llm.text_arrays import as_lists, pieces, prefix_hashes, span_hash
 
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
+#: Bytes of words that are segmented at once; a longer word is segmented alone.
+_BLOCK_BYTES = 1 << 15
 #: Pieces whose neighbours are looked up at once.
 _AT_ONCE = 1 << 18
 
@@ -245,8 +247,10 @@ class Encoder:
     def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words in a row, and the offset of each word's ids; equal words are segmented once."""
         _, one, word = np.unique(span_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
-        ids, first = self._segment(data, starts[one], ends[one])
-        counts = np.diff(first)[word]
+        blocks = np.cumsum(ends[one] - starts[one]) // _BLOCK_BYTES
+        parts = [self._segment(data, starts[own], ends[own]) for own in np.split(one, np.flatnonzero(np.diff(blocks)) + 1)]
+        ids, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        first, counts = np.cumsum(sizes) - sizes, sizes[word]
         return ids[take_runs(first[word], counts)], np.append(0, np.cumsum(counts))
 
     def _followers(self, data: np.ndarray, begins: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -285,7 +289,7 @@ class Encoder:
         return may.reshape(found.shape), found
 
     def _segment(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words in a row and the offset of each word's ids."""
+        """The ids of words in a row and the number of each word's ids."""
         lengths = ends - starts
         data = data[take_runs(starts, lengths)]
         begins = np.cumsum(lengths) - lengths
@@ -308,7 +312,7 @@ class Encoder:
                 column, at = column[at > 0], at[at > 0]
         first = np.flatnonzero(cut[:-1])
         last = np.append(first[1:], len(data))
-        return found[last, last - first - 1].astype(np.int64), np.append(np.searchsorted(first, begins), len(first))
+        return found[last, last - first - 1].astype(np.int64), np.diff(np.searchsorted(first, begins), append=len(first))
 
 
 def model_path(folder: str | None = None) -> str:
