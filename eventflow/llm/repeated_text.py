@@ -10,8 +10,11 @@ hash: equal windows have equal anchors, and neighbouring windows mostly share
 one. Windows under an anchor that occurs once are unique. For the others:
 
 * Runs of windows with the same bytes as an earlier run are repeats as a whole.
-* The rest, where a repeated passage meets different surroundings, goes through
-  a suffix sort among the windows of the same anchor.
+* Of the rest, windows are filed again under the anchor with what lies beside it,
+  about twice as long. In a large corpus many anchors occur more than once by
+  chance, hardly any with their surroundings; those that do not leave here.
+* Windows that remain, where a repeated passage meets different surroundings, go
+  through a suffix sort among those filed together.
 """
 
 from __future__ import annotations
@@ -38,15 +41,21 @@ _PLACE_BITS = 32
 _ROW = ["doc_id", "text_key"]
 
 
+def _reach(length: int) -> int:
+    """How many bytes beside its anchor every window has on one side at least."""
+    return (length - ANCHOR_BYTES) // 2
+
+
 def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows that have the same anchor.
 
     Returns for each run: the anchor's hash, the hash of all bytes of the run's
-    windows, the text, the first window's start, the number of windows, and how
-    far the anchor lies behind the first start.
+    windows, the text, the first window's start, the number of windows, how far
+    the anchor lies behind the first start, and short hashes of the anchor with
+    the bytes before it (upper half) and with those after it (lower half).
     """
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, np.int64) for _ in range(7))
     prefixes = prefix_hashes(data)
     at = np.arange(len(data) - ANCHOR_BYTES + 1)
     low = np.uint64((1 << _PLACE_BITS) - 1)
@@ -66,22 +75,42 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     count = np.diff(np.append(first, len(starts)))
     start, anchor, text = starts[first], anchors[first], texts[first]
     whole = span_hashes(prefixes, start, start + count - 1 + length)
+    # Where these bytes would leave the text, no window of the run has them and the hash is not used.
+    before = span_hashes(prefixes, np.maximum(anchor - _reach(length), 0), anchor + ANCHOR_BYTES)
+    after = span_hashes(prefixes, anchor, np.minimum(anchor + ANCHOR_BYTES + _reach(length), len(data)))
+    beside = (before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)).astype(np.uint32)
     return (span_hashes(prefixes, anchor, anchor + ANCHOR_BYTES), whole + (anchor - start).astype(np.uint64),
-            text, start - offsets[text], count, anchor - start)
+            text, start - offsets[text], count, anchor - start, beside)
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            anchor, whole, text, start, count, behind = _anchor_runs(*utf8(piece.column("text")), length)
+            anchor, whole, text, start, count, behind, beside = _anchor_runs(*utf8(piece.column("text")), length)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), piece.column("doc_id").take(text),
                  piece.column("text_key").take(text), pa.array(start), pa.array(count, pa.int32()),
-                 pa.array(behind, pa.int32())],
-                ["anchor", "whole", *_ROW, "start", "windows", "behind"])
+                 pa.array(behind, pa.int32()), pa.array(beside.view(np.int32))],
+                ["anchor", "whole", *_ROW, "start", "windows", "behind", "beside"])
 
     return texts.mapInArrow(cut, "anchor bigint, whole bigint, doc_id bigint, text_key bigint, start bigint, "
-                                 "windows int, behind int")
+                                 "windows int, behind int, beside int")
+
+
+def _sides(runs: DataFrame, length: int) -> DataFrame:
+    """Runs cut where their windows reach less far before the anchor than after it.
+
+    Each part's ``anchor`` stands for the old one and the bytes on the far side,
+    which all windows of the part have. Equal windows lie equally around their
+    anchor, so that they stay together.
+    """
+    early = F.greatest(F.lit(0), F.least("windows", F.col("behind") - _reach(length) + 1))
+    sides = F.array(*[F.struct(skip.alias("skip"), count.alias("count"), near.alias("near")) for skip, count, near in (
+        (F.lit(0), early, F.shiftright("beside", 16)),
+        (early, F.col("windows") - early, F.col("beside").bitwiseAND(0xFFFF) + (1 << 16)))])
+    return (runs.select("*", F.inline(sides)).where("count > 0")
+            .select(F.xxhash64("anchor", "near").alias("anchor"), *_ROW, (F.col("start") + F.col("skip")).alias("start"),
+                    F.col("count").alias("windows"), (F.col("behind") - F.col("skip")).alias("behind")))
 
 
 def _split(runs: DataFrame, length: int) -> DataFrame:
@@ -162,13 +191,13 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     place = F.struct(*_ROW, "start")
     earliest = documents.stored(runs.groupBy("anchor", "whole").agg(
-        F.min(F.struct(*_ROW, "start", "windows", "behind")).alias("first"), F.count("*").alias("runs")), "first-runs")
+        F.min(F.struct(*_ROW, "start", "windows", "behind", "beside")).alias("first"), F.count("*").alias("runs")), "first-runs")
     again = earliest.where("runs > 1").select("anchor", "whole", F.struct(*[f"first.{c}" for c in (*_ROW, "start")])
                                               .alias("first"))
     copies = (runs.join(again, ["anchor", "whole"]).where(~place.eqNullSafe(F.col("first")))
               .select(*_ROW, "start", (F.col("start") + F.col("windows") - 1 + length).alias("end")))
 
-    edges = _split(earliest.select("anchor", "first.*"), length)
+    edges = _split(_sides(earliest.select("anchor", "first.*"), length), length)
     own = edges.groupBy(*_ROW).agg(F.collect_list(F.struct("anchor", "band", "start", "windows", "behind"))
                                    .alias("runs"))
     taken = F.transform("runs", lambda r: F.struct(

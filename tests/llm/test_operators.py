@@ -129,6 +129,22 @@ def test_repeats_match_a_scan_of_all_windows(docs, rows, nothing):
     assert repeated_text.without_repeats(docs).columns == docs.columns
 
 
+def test_phrases_shorter_than_a_repeat_are_not_sorted(spark, monkeypatch):
+    sorted_runs, sort = [], repeated_text._repeated_windows
+
+    def counted(runs, length):
+        sorted_runs.append(runs.count())
+        return sort(runs, length)
+
+    monkeypatch.setattr(repeated_text, "_repeated_windows", counted)
+    draw = random.Random(3)
+    phrase = "a phrase that many texts have, each in surroundings of its own"
+    texts = [(i, f" {phrase} ".join("".join(draw.choices("abcdefgh ", k=200)) for _ in range(3))) for i in range(20)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found} == dict(texts)
+    assert sorted_runs == [0]
+
+
 def test_suffixes_sort_as_bytes_do():
     data = np.frombuffer(bytes(random.Random(2).choices(b"ab", k=600)), np.uint8)
     starts = np.arange(0, 560, 3)
