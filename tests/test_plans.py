@@ -24,6 +24,13 @@ def test_running_sum_splits_each_key_into_chunks(spark, small_dir, capsys):
     assert per_key and all(re.match(r"key#\d+L?, _chunk#\d+L? ASC", s) for s in per_key)
 
 
+def test_running_texts_are_not_sorted(spark, small_dir, capsys):
+    plan = plan_of(keyed.running_concat(spark, small_dir), capsys).partition("== Optimized Logical Plan ==")[2]
+    # Texts are gathered by chunk; windows in the order of the rows sum up lengths only.
+    row_level = [line for line in plan.splitlines() if "Window [" in line and "seq#" in line]
+    assert row_level and not any("collect_list" in line for line in row_level)
+
+
 def test_top_pages_limits_before_the_shuffle(spark, small_dir, capsys):
     plan = plan_of(traffic.top_pages(spark, small_dir), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan
