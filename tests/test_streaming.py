@@ -117,6 +117,19 @@ def test_keyed_value_streams_equal_batch(spark, small_dir, tmp_path):
     assert rows(got_avg) == rows(running.count_window_average(values, "key", "seq", "value"))
 
 
+def test_growing_texts_are_stored_once(spark, tmp_path):
+    values = spark.range(6000).selectExpr("id as seq", "1L as key", "hash(id) as value", "timestamp_seconds(id) as arrived_at")
+    values = values.withColumn("value", values["value"].cast("bigint"))
+    split_table(values, tmp_path / "in", 2, "seq")
+    query = jobs.start_running_concat(stream_of(spark, tmp_path / "in", "keyed_values"), str(tmp_path / "out"),
+                                      str(tmp_path / "cp"), DRAIN)
+    query.awaitTermination()
+    texts = stored(spark, tmp_path / "out")
+    size = texts.selectExpr("sum(octet_length(contents)) as n").first().n
+    assert texts.count() == 6000 and size > 200_000_000
+    assert sum(f.stat().st_size for f in (tmp_path / "out").rglob("*.parquet")) < size / 50
+
+
 def test_running_word_count_stream_equals_batch(spark, small_dir, tmp_path):
     messages = read_table(spark, small_dir, "word_lines")
     split_table(messages, tmp_path / "in", 3, "kafka_ts")
