@@ -8,9 +8,10 @@ overlap enough. The join is exact and never lists the pairs of a group:
    in any order common to all. In the order of their hashes, a short beginning
    of each set is counted over the corpus; sets in which too few of these
    shingles occur elsewhere cannot link and leave here, most of the corpus.
-3. The whole sets of the rest are ordered from frequent to rare shingles. Sets
-   that share one of the rare ones that a link cannot do without form a
-   candidate group.
+3. The whole sets of the rest are ordered from frequent to rare shingles. Linked
+   sets differ in so few of them that they have several rare ones in a row in
+   common; sets that share such a run form a candidate group. One shingle in
+   common would not do: the larger the corpus, the more groups it joins by chance.
 4. Each group goes through a prefix tree, which yields the links that join up
    its components. A large group is dealt into blocks, and every pair of blocks
    is a task of bounded size.
@@ -69,6 +70,19 @@ def _least_overlap(sizes, percent: int):
     return -(-sizes * percent // 100)
 
 
+def _run_length(percent: int) -> int:
+    """How many shingles in a row, up to 3, any two sets that link share in an order common to all.
+
+    Shingles of only one of the sets cut the shared ones into runs, one more than there are of them.
+    """
+    def certain(run: int) -> bool:
+        unions = np.arange(1, 1000)
+        shared = _least_overlap(unions, percent)
+        return bool(((shared == unions) | (shared > (run - 1) * (unions - shared + 1))).all())
+
+    return max(run for run in (1, 2, 3) if certain(run))
+
+
 def _beginnings(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Each text's set: its number of shingles, a key equal for equal sets, and its first shingles by hash."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +141,6 @@ def _ordered(sets: DataFrame, percent: int) -> DataFrame:
 
     ``size`` counts all shingles of a set, and ``shingles`` lists the shared
     ones from frequent to rare with how often each occurs (``counts``).
-    ``rare`` are those of them to join on.
     """
     shingles = sets.select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     # Rows are counted where they meet: a join with counts of their own would move every shingle twice.
@@ -137,17 +150,29 @@ def _ordered(sets: DataFrame, percent: int) -> DataFrame:
               .agg(F.sort_array(F.collect_set(F.struct("n", "shingle")), asc=False).alias("ranked")))
     least = F.ceil(F.col("size") * percent / F.lit(100)).cast("int")
     return (ranked.where(F.size("ranked") >= least)
-            .select("set_key", "size", F.col("ranked.n").alias("counts"), F.col("ranked.shingle").alias("shingles"),
-                    F.slice("ranked.shingle", least, F.col("size")).alias("rare")))
+            .select("set_key", "size", F.col("ranked.n").alias("counts"), F.col("ranked.shingle").alias("shingles")))
+
+
+def _rare_runs(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_key, run``: hashes of the runs of rare shingles of which linked sets share one at least.
+
+    A set and one that it links with have at most ``apart`` shingles that are not
+    in both. So the rarest ``length * (apart + 1)`` of their union hold a shared run.
+    """
+    length = _run_length(percent)
+    apart = F.floor(F.floor(F.col("size") * 100 / percent) * (100 - percent) / 100)
+    first = F.greatest(F.lit(0), F.col("size") - length * (apart + 1)).cast("int")
+    last = F.size("shingles") - length
+    runs = F.transform(F.sequence(first, last), lambda i: F.xxhash64(*[F.get("shingles", i + k) for k in range(length)]))
+    return sets.where(first <= last).select("set_key", F.explode(runs).alias("run"))
 
 
-def _grouped(sets: DataFrame) -> DataFrame:
+def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     """The sets with their candidate ``group``, and the pair of blocks (``left``, ``right``) each copy is for."""
-    rare = sets.select("set_key", F.explode("rare").alias("shingle"))
-    first = rare.groupBy("shingle").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a != b")
-    links = rare.join(first, "shingle").select("a", F.col("set_key").alias("b")).distinct()
+    first = F.min("set_key").over(Window.partitionBy("run"))
+    links = _rare_runs(sets, percent).select(first.alias("a"), F.col("set_key").alias("b")).where("a != b").distinct()
     groups = documents.stored(connected_components(links), "candidate-groups")
-    members = (sets.drop("rare").join(groups, sets["set_key"] == groups["node"])
+    members = (sets.join(groups, sets["set_key"] == groups["node"])
                .select("set_key", "size", "counts", "shingles", F.col("component").alias("group")))
     blocks = (members.groupBy("group").agg(F.sum("size").alias("n"))
               .select("group", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("blocks")))
@@ -195,7 +220,7 @@ def _with_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     candidates = documents.stored(_candidates(classes, percent), "shingle-candidates")
     documents.discard(classes)
     ordered = documents.stored(_ordered(_whole_sets(texts, candidates, size), percent), "ordered-shingles")
-    linked = connected_components(_links(_grouped(ordered), percent))
+    linked = connected_components(_links(_grouped(ordered, percent), percent))
     documents.discard(ordered)
     linked = linked.withColumnsRenamed({"node": "set_key", "component": "linked"})
 

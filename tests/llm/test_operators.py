@@ -72,6 +72,35 @@ def test_near_equal_groups_match_all_pairs(docs, rows, nothing, size, percent):
     assert shingle_join.near_equal_groups(nothing).count() == 0
 
 
+def test_one_shingle_in_common_joins_no_candidate_groups(spark):
+    # Made-up sets: 10 groups of near copies; one set of each group has a rare shingle in common with one of the next.
+    sets = [(10 * group + copy, [1000 * group + k for k in range(100) if k != copy] + [-group - copy] * (copy < 2))
+            for group in range(10) for copy in range(4)]
+    ordered = shingle_join._ordered(spark.createDataFrame(sets, "set_key bigint, shingles array<bigint>"), 85)
+    groups = {}
+    for r in shingle_join._grouped(ordered, 85).select("set_key", "group").collect():
+        groups.setdefault(r["group"], set()).add(r["set_key"])
+    assert sorted(map(sorted, groups.values())) == [[10 * group + copy for copy in range(4)] for group in range(10)]
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_linked_sets_share_a_run_of_rare_shingles(spark, percent):
+    draw, sets, pairs = random.Random(percent), [], []
+    while len(pairs) < 150:  # made-up sets, as different as a link allows
+        union = draw.sample(range(10_000), draw.randint(2, 60))
+        shared = -(-len(union) * percent // 100)
+        border = draw.randint(shared, len(union))
+        if shared < len(union):
+            pairs.append((len(sets), len(sets) + 1))
+            sets += [(len(sets), sorted(union[:border])), (len(sets) + 1, sorted(union[:shared] + union[border:]))]
+    rows = [(key, len(own), own) for key, own in sets]
+    found = shingle_join._rare_runs(spark.createDataFrame(rows, "set_key bigint, size int, shingles array<bigint>"), percent)
+    runs = {}
+    for r in found.collect():
+        runs.setdefault(r["set_key"], set()).add(r["run"])
+    assert all(runs[a] & runs[b] for a, b in pairs)
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     one, two, three, four = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
     kept = [(1, one, "x"), (4, three, "x"), (None, four, "x"), (6, "", "x"), (7, "", "x"), (8, "alone", "x")]
