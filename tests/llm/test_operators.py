@@ -395,3 +395,22 @@ def test_attention_learns_from_all_windows(docs, monkeypatch):
     learned = set(np.flatnonzero((model.w["embed"] != before).any(axis=1)).tolist())
     ids, _ = piece_encoding.Encoder(table).encode(pa.array([" ".join(r["text"].lower().split()) for r in texts.collect()]))
     assert len(set(ids.tolist()) - learned) < 0.05 * len(set(ids.tolist()))  # ends of streams fill no window
+
+
+def test_attention_learns_where_texts_end(docs, monkeypatch):
+    seen = []
+    monkeypatch.setattr(text_scores.AttentionModel, "train", lambda self, windows: seen.append(windows))
+    table = piece_encoding.PieceTable.from_file(piece_encoding.model_path())
+    text_scores.train_attention(documents.keyed(docs), table)
+    assert np.count_nonzero(seen[0][:, 1:] == 2) > 0.5 * docs.count()  # </s>
+    assert not (seen[0] == 1).any()  # <s> is never to be expected
+
+
+def test_words_are_cut_as_the_encoder_does(spark):
+    words = ["one", "naïve", "a▁b", "▁", "\x00x", "漢字漢字", "🙂🙂", "one", "ﬁne", "é", "½"]  # made up for the test
+    table = piece_encoding.PieceTable.from_file(piece_encoding.model_path())
+    texts = spark.createDataFrame([(1, "  ".join(words)), (2, ""), (3, "one\ttwo")], "doc_id int, text string").coalesce(1)
+    rows = {r["doc_id"]: np.frombuffer(r["ids"], np.uint16) for r in text_scores.cut_texts(texts, table).collect()}
+    encoder = piece_encoding.Encoder(table)
+    for i, text in [(1, " ".join(words)), (2, ""), (3, "one two")]:
+        assert rows[i].tolist() == [*encoder.encode(pa.array([text]))[0].tolist(), 2]
