@@ -23,19 +23,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm import documents
 from eventflow.llm.suffix_sort import Suffixes
-from eventflow.llm.text_arrays import pieces, prefix_hashes, span_hashes, take_runs, utf8
+from eventflow.llm.text_arrays import all_span_hashes, pieces, prefix_hashes, span_hashes, take_runs, utf8
 
 LENGTH = 100
 ANCHOR_BYTES = 32
 #: Runs of windows of one anchor that one task sorts; more are split by the windows' place around the anchor.
 GROUP_RUNS = 20_000
-#: Bytes of text sorted at once.
-SORT_BYTES = 1 << 20
+#: Bytes of text in which anchors are looked for at once, few enough for the processor's cache.
+CUT_BYTES = 1 << 16
+#: Bytes of text sorted at once, few enough for the cache as well; one group is never divided.
+SORT_BYTES = 1 << 17
 
 _PLACE_BITS = 32
 _ROW = ["doc_id", "text_key"]
@@ -57,44 +59,47 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(7))
     prefixes = prefix_hashes(data)
-    at = np.arange(len(data) - ANCHOR_BYTES + 1)
     low = np.uint64((1 << _PLACE_BITS) - 1)
     # The least hash in a window and, of equal ones, the leftmost: hash and place in one number.
-    least = (span_hashes(prefixes, at, at + ANCHOR_BYTES) & ~low) | at.astype(np.uint64)
+    least = all_span_hashes(prefixes, ANCHOR_BYTES)
+    least &= ~low
+    least |= np.arange(len(least), dtype=np.uint64)
     width, size = length - ANCHOR_BYTES + 1, 1
     while size * 2 <= width:
         least, size = np.minimum(least[:-size], least[size:]), size * 2
     if size < width:
         least = np.minimum(least[:size - width], least[width - size:])
-    starts = take_runs(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
-    texts = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - length + 1, 0))
-    anchors = (least[starts] & low).astype(np.int64)
-    new = np.ones(len(starts), bool)
-    new[1:] = (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1])
+    new = np.ones(len(least) + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:-1])
+    new[offsets[offsets < len(new)]] = True
     first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(starts)))
-    start, anchor, text = starts[first], anchors[first], texts[first]
+    start, end = first[:-1], first[1:]
+    text = np.searchsorted(offsets, start, "right") - 1
+    count = np.minimum(end, offsets[text + 1] - length + 1) - start
+    inside = count > 0  # the other windows would reach into the next text
+    start, text, count = start[inside], text[inside], count[inside]
+    anchor = (least[start] & low).astype(np.int64)
     whole = span_hashes(prefixes, start, start + count - 1 + length)
     # Where these bytes would leave the text, no window of the run has them and the hash is not used.
     before = span_hashes(prefixes, np.maximum(anchor - _reach(length), 0), anchor + ANCHOR_BYTES)
     after = span_hashes(prefixes, anchor, np.minimum(anchor + ANCHOR_BYTES + _reach(length), len(data)))
-    beside = (before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)).astype(np.uint32)
+    beside = before >> np.uint64(32) << np.uint64(32) | after >> np.uint64(32)
     return (span_hashes(prefixes, anchor, anchor + ANCHOR_BYTES), whole + (anchor - start).astype(np.uint64),
             text, start - offsets[text], count, anchor - start, beside)
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=CUT_BYTES):
             anchor, whole, text, start, count, behind, beside = _anchor_runs(*utf8(piece.column("text")), length)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), piece.column("doc_id").take(text),
                  piece.column("text_key").take(text), pa.array(start), pa.array(count, pa.int32()),
-                 pa.array(behind, pa.int32()), pa.array(beside.view(np.int32))],
+                 pa.array(behind, pa.int32()), pa.array(beside.view(np.int64))],
                 ["anchor", "whole", *_ROW, "start", "windows", "behind", "beside"])
 
     return texts.mapInArrow(cut, "anchor bigint, whole bigint, doc_id bigint, text_key bigint, start bigint, "
-                                 "windows int, behind int, beside int")
+                                 "windows int, behind int, beside bigint")
 
 
 def _sides(runs: DataFrame, length: int) -> DataFrame:
@@ -106,8 +111,8 @@ def _sides(runs: DataFrame, length: int) -> DataFrame:
     """
     early = F.greatest(F.lit(0), F.least("windows", F.col("behind") - _reach(length) + 1))
     sides = F.array(*[F.struct(skip.alias("skip"), count.alias("count"), near.alias("near")) for skip, count, near in (
-        (F.lit(0), early, F.shiftright("beside", 16)),
-        (early, F.col("windows") - early, F.col("beside").bitwiseAND(0xFFFF) + (1 << 16)))])
+        (F.lit(0), early, F.shiftright("beside", 32)),
+        (early, F.col("windows") - early, F.col("beside").bitwiseAND(0xFFFFFFFF) + (1 << 32)))])
     return (runs.select("*", F.inline(sides)).where("count > 0")
             .select(F.xxhash64("anchor", "near").alias("anchor"), *_ROW, (F.col("start") + F.col("skip")).alias("start"),
                     F.col("count").alias("windows"), (F.col("behind") - F.col("skip")).alias("behind")))
@@ -186,8 +191,9 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be from {ANCHOR_BYTES} to 1000")
     texts = documents.keyed(docs)
     runs = _runs(texts, length)
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = documents.stored(runs.join(shared, "anchor"), "shared-anchors")
+    # Counted where the runs of an anchor meet, so that the texts are cut once and nothing else has to be moved.
+    shared = runs.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1").drop("n")
+    runs = documents.stored(shared, "shared-anchors")
 
     place = F.struct(*_ROW, "start")
     earliest = documents.stored(runs.groupBy("anchor", "whole").agg(

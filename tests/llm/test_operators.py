@@ -174,6 +174,28 @@ def test_phrases_shorter_than_a_repeat_are_not_sorted(spark, monkeypatch):
     assert sorted_runs == [0]
 
 
+def test_texts_are_cut_into_runs_once(spark):
+    cuts = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            cuts.add(batch.num_rows)
+            yield batch
+
+    texts = spark.createDataFrame([(i, f"{i} " * 200) for i in range(30)], "doc_id bigint, text string")
+    repeated_text.repeated_stretches(texts.mapInArrow(counted, texts.schema)).count()
+    assert cuts.value == 2 * 30  # once for the runs, once for the bytes of those that are sorted
+
+
+def test_common_phrases_differ_by_their_surroundings(spark):
+    phrase, draw = "a phrase of many texts, 40 bytes or more", random.Random(5)
+    texts = [(i, "".join(draw.choices("abcdefgh ", k=80)) + phrase + "".join(draw.choices("abcdefgh ", k=80)))
+             for i in range(3000)]
+    runs = repeated_text._runs(documents.keyed(spark.createDataFrame(texts, "doc_id bigint, text string")), 100)
+    filed = repeated_text._sides(runs, 100).groupBy("anchor").count()
+    assert filed.where("count > 1").count() == 0
+
+
 def test_suffixes_sort_as_bytes_do():
     data = np.frombuffer(bytes(random.Random(2).choices(b"ab", k=600)), np.uint8)
     starts = np.arange(0, 560, 3)
