@@ -419,6 +419,28 @@ def test_attention_learns_from_all_windows(docs, monkeypatch):
     assert len(set(ids.tolist()) - learned) < 0.05 * len(set(ids.tolist()))  # ends of streams fill no window
 
 
+def test_further_training_costs_what_its_windows_hold():
+    draw = np.random.default_rng(4)
+    starts = draw.integers(0, 50, (600, 1))
+    windows = (starts + np.arange(33)) % 50  # every id is followed by the next one
+    model = text_scores.AttentionModel.start(np.bincount(windows.ravel(), minlength=80))
+    before, distributions = {name: x.copy() for name, x in model.w.items()}, model.distributions()
+
+    def likelihood():
+        ids = windows[:50].ravel()
+        texts = np.repeat(np.arange(50), 33)
+        return model.log10_chances(ids[:-1], ids[1:], texts[:-1], model.distributions(), np.ones(80, bool))[0].mean()
+
+    first = likelihood()
+    shares = model.train_further(windows, distributions, 10, 0.01)
+    assert shares.sum(axis=1) == pytest.approx(np.bincount(windows[:, 1:].ravel(), minlength=80), rel=1e-3)
+    assert (model.w["embed"][50:] == before["embed"][50:]).all()
+    assert (model.w["embed"][:50] != before["embed"][:50]).any(axis=1).all()
+    model.learn_distributions(shares)
+    assert np.isfinite(model.w["logits"]).all()
+    assert likelihood() > first + 0.02
+
+
 def test_attention_learns_where_texts_end(docs, monkeypatch):
     seen = []
     monkeypatch.setattr(text_scores.AttentionModel, "train", lambda self, windows: seen.append(windows))
